@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_DIRS: dict[str, str] = {}
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "churnkit") -> SparkSession:
@@ -36,10 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     session uses it.  The Spark context's checkpoint folder is aligned with it
     so that ``DataFrame.checkpoint()`` writes to the same place.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
+        path = _LOCAL_DIRS.get(spark.sparkContext.applicationId)
+    if not path:
+        # Only reached where the setting is absent, as in a local run: the
+        # setting is fixed at start-up, so the folder is remembered here.
         path = tempfile.mkdtemp(prefix="churnkit-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        _LOCAL_DIRS[spark.sparkContext.applicationId] = path
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
