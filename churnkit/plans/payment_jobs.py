@@ -73,6 +73,20 @@ SELECT a.user_id, a.date AS payment_date,
 FROM pairs a
 """
 
+CHURN_LABELS_SQL = """
+WITH win AS (SELECT max(date) - INTERVAL 768 HOUR AS cutoff FROM payments),
+valid AS (SELECT user_id, date FROM payments WHERE user_id IS NOT NULL AND date IS NOT NULL),
+pairs AS (SELECT DISTINCT v.user_id, v.date FROM valid v, win WHERE v.date <= win.cutoff),
+lab AS (
+  SELECT p.user_id, p.date, CASE WHEN EXISTS (SELECT 1 FROM valid b WHERE b.user_id = p.user_id
+      AND b.date > p.date AND b.date <= p.date + INTERVAL 768 HOUR) THEN 0 ELSE 1 END AS is_churn
+  FROM pairs p
+)
+SELECT user_id, date AS payment_date, CAST(is_churn AS BIGINT) AS is_churn,
+       CASE WHEN is_churn = 1 THEN 'churned' ELSE 'active' END AS status
+FROM lab
+"""
+
 NORMALIZE_TIMESTAMPS_SQL = """
 SELECT payment_id, make_timestamp(epoch_us(date)) AS payment_date,
        make_timestamp(epoch_us(loaded_at)) AS loaded_at_utc
