@@ -24,8 +24,10 @@ Scoring is an Arrow-batched pandas UDF that walks all trees with NumPy.
 
 from __future__ import annotations
 
+import contextlib
 import json
 import math
+import threading
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -55,7 +57,7 @@ class BoostParams:
     seed: int = 42
     max_bins: int = 256
     max_cat_to_onehot: int = 4
-    checkpoint_every: int = 10
+    checkpoint_every: int = 1
 
     def check(self) -> None:
         if not 0 < self.learning_rate <= 1:
@@ -336,73 +338,38 @@ class _Trainer:
                     best = Split(node, f, kind, thr, codes, dl, float(cand[i]), (float(GL[i]), float(HL[i])), (float(GR[i]), float(HR[i])))
         return best
 
-    # Trees are passed to Spark as array literals and walked with one generic
-    # higher-order expression, so every level and round runs the same
-    # generated code and nothing is recompiled per tree.
-    def tree_arrays(self, splits: dict[int, Split], leaves: dict[int, float], depth: int) -> dict[str, str]:
-        size = 2 ** (depth + 1) - 1
-        k = self.code_width
-        feat, thr, dleft, value = [-1] * size, [-1] * size, [False] * size, [0.0] * size
-        cat_left = [False] * (size * k)
-        for n, sp in splits.items():
-            feat[n], dleft[n] = sp.feature, sp.default_left
-            if sp.kind == "num":
-                thr[n] = sp.threshold_bin
-            else:
-                for c in sp.left_codes:
-                    cat_left[n * k + c] = True
-        for n, v in leaves.items():
-            value[n] = v
-        return {
-            "FEAT": _sql_array(feat),
-            "THR": _sql_array(thr),
-            "DL": _sql_array(dleft),
-            "VAL": _sql_array(value),
-            "CATL": _sql_array(cat_left),
-        }
-
-    def _go_left(self, a: dict[str, str]) -> str:
-        f = f"element_at({a['FEAT']}, nd + 1)"
-        b = f"element_at(_bins, {f} + 1)"
-        return (
-            f"IF({b} < 0, element_at({a['DL']}, nd + 1), "
-            f"IF({f} < {len(self.numeric)}, {b} <= element_at({a['THR']}, nd + 1), "
-            f"element_at({a['CATL']}, nd * {self.code_width} + {b} + 1)))"
-        )
-
-    def node_expr(self, splits: dict[int, Split], depth: int, max_depth: int) -> Column:
-        """Heap id of each row's node at ``depth``; -1 when it stopped at a leaf above."""
-        if depth == 0:
-            return F.lit(0)
-        a = self.tree_arrays(splits, {}, max_depth)
-        step = (
-            f"IF(nd < 0, -1, IF(element_at({a['FEAT']}, nd + 1) < 0, -1, "
-            f"IF({self._go_left(a)}, 2 * nd + 1, 2 * nd + 2)))"
-        )
-        return F.expr(f"aggregate(sequence(1, {depth}), 0, (nd, i) -> {step})")
-
-    def leaf_expr(self, splits: dict[int, Split], leaves: dict[int, float], max_depth: int) -> Column:
-        """Output of the tree for each row."""
-        a = self.tree_arrays(splits, leaves, max_depth)
-        step = f"IF(element_at({a['FEAT']}, nd + 1) < 0, nd, IF({self._go_left(a)}, 2 * nd + 1, 2 * nd + 2))"
-        return F.expr(f"element_at({a['VAL']}, aggregate(sequence(1, {max_depth}), 0, (nd, i) -> {step}) + 1)")
 
+def _row_uniform(seed: int) -> Column:
+    # The round comes from the data (``_round``), so every round runs the
+    # same generated code.
+    h = F.xxhash64(F.col("_rowhash"), F.lit(seed), F.col("_round"))
+    return (F.abs(h % F.lit(1 << 30))).cast("double") / F.lit(float(1 << 30))
 
-def _sql_array(values: list) -> str:
-    def lit(v):
-        if isinstance(v, bool):
-            return "true" if v else "false"
-        if isinstance(v, float):
-            r = repr(v)
-            return r if ("e" in r or "E" in r) else r + "D"
-        return str(int(v))
 
-    return "array(" + ", ".join(lit(v) for v in values) + ")"
+def _split_row(sp: Split) -> tuple:
+    mask = sum(1 << c for c in sp.left_codes) if sp.kind == "cat" else 0
+    return (int(sp.node), int(sp.feature), int(sp.threshold_bin), bool(sp.default_left), int(mask))
 
 
-def _row_uniform(seed: int, round_: int) -> Column:
-    h = F.xxhash64(F.col("_rowhash"), F.lit(seed), F.lit(round_))
-    return (F.abs(h % F.lit(1 << 30))).cast("double") / F.lit(float(1 << 30))
+def _route(rows: DataFrame, level_splits: DataFrame, n_numeric: int) -> DataFrame:
+    """Move rows of split nodes to a child; the split table has one row per node split."""
+    joined = rows.join(F.broadcast(level_splits), "_node", "left")
+    b = F.element_at(F.col("_bins"), F.col("_sf") + 1)
+    go_left = (
+        F.when(b < 0, F.col("_sdl"))
+        .when(F.col("_sf") < F.lit(n_numeric), b <= F.col("_st"))
+        .otherwise(F.getbit(F.col("_smask"), b) == 1)
+    )
+    # Rows whose node did not split at this level have reached their leaf;
+    # they are marked ``-(node + 1)`` and take no further part.
+    node = F.col("_node")
+    child = (
+        F.when(node < 0, node)
+        .when(F.col("_sf").isNull(), -node - 1)
+        .when(go_left, 2 * node + 1)
+        .otherwise(2 * node + 2)
+    )
+    return joined.withColumn("_node", child.cast("int")).drop("_sf", "_st", "_sdl", "_smask")
 
 
 def prepare(
@@ -432,6 +399,37 @@ def prepare(
     return out, edges, categories
 
 
+_CONF_LOCK = threading.Lock()
+_CONF_USERS = [0]
+# Settings for the many small histogram jobs of training: adaptive
+# re-planning adds latency to every job and has nothing to balance in a
+# bounded histogram aggregation.
+TRAINING_CONF = {"spark.sql.adaptive.enabled": "false"}
+
+
+@contextlib.contextmanager
+def training_settings(spark: SparkSession):
+    """Apply ``TRAINING_CONF`` while any fit runs in this session, then restore it."""
+    with _CONF_LOCK:
+        if _CONF_USERS[0] == 0:
+            _CONF_USERS.append({k: spark.conf.get(k, None) for k in TRAINING_CONF})
+            for k, v in TRAINING_CONF.items():
+                spark.conf.set(k, v)
+        _CONF_USERS[0] += 1
+    try:
+        yield
+    finally:
+        with _CONF_LOCK:
+            _CONF_USERS[0] -= 1
+            if _CONF_USERS[0] == 0:
+                saved = _CONF_USERS.pop()
+                for k, v in saved.items():
+                    if v is None:
+                        spark.conf.unset(k)
+                    else:
+                        spark.conf.set(k, v)
+
+
 def train_boosted_trees(
     rows: DataFrame,
     params: BoostParams,
@@ -443,6 +441,24 @@ def train_boosted_trees(
 ) -> BoostedTreesModel:
     """Fit on rows whose ``split`` is ``train``; ``val`` rows drive early stopping.
 
+    ``history`` records ``val_ap`` (and ``train_ap`` with ``eval_train``) per
+    round; ``best_round`` is the first round with the highest ``val_ap``.
+    """
+    with training_settings(rows.sparkSession):
+        return _train(rows, params, scale_pos_weight, numeric, categorical, label, eval_train)
+
+
+def _train(
+    rows: DataFrame,
+    params: BoostParams,
+    scale_pos_weight: float,
+    numeric: list[str] | None = None,
+    categorical: list[str] | None = None,
+    label: str = "is_churn",
+    eval_train: bool = False,
+) -> BoostedTreesModel:
+    """Fit on rows whose ``split`` is ``train``; ``val`` rows drive early stopping.
+
     ``history`` records ``val_ap`` (and ``train_ap`` with ``eval_train``) per
     round; ``best_round`` is the first round with the highest ``val_ap``.
     """
@@ -464,7 +480,7 @@ def train_boosted_trees(
     pos, neg = float(tw["pos"] or 0.0), float(tw["neg"] or 0.0)
     base = math.log(pos / neg) if pos > 0 and neg > 0 else 0.0
     keep = ["_bins", "_y", "_w", "_rowhash", "split"]
-    state = prepared.select(*keep).withColumn("_m", F.lit(base))
+    state = prepared.select(*keep).withColumn("_m", F.lit(base)).withColumn("_round", F.lit(0))
     state = checkpointed(state)
 
     n_feat = len(trainer.features)
@@ -474,18 +490,16 @@ def train_boosted_trees(
     patience = params.early_stopping_rounds
     n_cols = max(1, int(params.colsample_bytree * n_feat))
     previous = None
+    split_schema = "_node int, _sf int, _st int, _sdl boolean, _smask long"
+    leaf_schema = "_node int, _lv double"
     for rnd in range(params.num_boost_round):
         rng = np.random.default_rng([params.seed, rnd])
         cols = sorted(int(c) for c in rng.choice(n_feat, size=n_cols, replace=False))
         prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
-        gh = state.where(F.col("split") == "train").select(
-            "_bins",
-            (F.col("_w") * (prob - F.col("_y"))).alias("_g"),
-            (F.col("_w") * prob * (F.lit(1.0) - prob)).alias("_h"),
-            "_rowhash",
-        )
+        routed = state.withColumn("_node", F.lit(0))
+        in_sample = F.col("split") == "train"
         if params.subsample < 1.0:
-            gh = gh.where(_row_uniform(params.seed, rnd) < F.lit(params.subsample))
+            in_sample = in_sample & (_row_uniform(params.seed) < F.lit(params.subsample))
         splits: dict[int, Split] = {}
         leaves: dict[int, float] = {}
         frontier = {0}
@@ -493,23 +507,21 @@ def train_boosted_trees(
         for depth in range(params.max_depth + 1):
             if not frontier:
                 break
-            node_col = trainer.node_expr(splits, depth, params.max_depth).alias("_node")
-            at_level = gh.select(node_col, "_g", "_h", "_bins").where(F.col("_node") >= 0)
             if depth == params.max_depth:
-                if depth == 0:
-                    agg = at_level.groupBy("_node").agg(F.sum("_g").alias("G"), F.sum("_h").alias("H")).collect()
-                    for r in agg:
-                        totals[int(r["_node"])] = (float(r["G"]), float(r["H"]))
                 for node in frontier:
-                    g, h = totals.get(node, (0.0, 0.0))
-                    leaves[node] = _leaf_value(g, h, params)
+                    leaves[node] = _leaf_value(*totals.get(node, (0.0, 0.0)), params)
                 break
-            long = at_level.select("_node", "_g", "_h", F.posexplode("_bins").alias("_f", "_bin")).where(
-                F.expr(f"array_contains({_sql_array(cols)}, _f)")
+            level = routed.where(in_sample & (F.col("_node") >= 0)).select(
+                "_node",
+                (F.col("_w") * (prob - F.col("_y"))).alias("_g"),
+                (F.col("_w") * prob * (F.lit(1.0) - prob)).alias("_h"),
+                F.posexplode("_bins").alias("_f", "_bin"),
             )
-            hist = long.groupBy("_node", "_f", "_bin").agg(F.sum("_g").alias("G"), F.sum("_h").alias("H")).toPandas()
+            level = level.where(F.array_contains(F.array(*[F.lit(c) for c in cols]), F.col("_f")))
+            hist = level.groupBy("_node", "_f", "_bin").agg(F.sum("_g").alias("G"), F.sum("_h").alias("H")).toPandas()
             next_frontier: set[int] = set()
             by_node = {int(k): v for k, v in hist.groupby("_node")}
+            new_splits: list[Split] = []
             for node in sorted(frontier):
                 hn = by_node.get(node)
                 if hn is None:
@@ -532,23 +544,34 @@ def train_boosted_trees(
                     g = np.bincount(fb[present], weights=fg[present], minlength=nb)[:nb]
                     h = np.bincount(fb[present], weights=fh[present], minlength=nb)[:nb]
                     per_feat[f] = (g, h, float(fg[~present].sum()), float(fh[~present].sum()))
-                s = trainer.best_split(node, per_feat, total)
-                if s is None:
+                sp = trainer.best_split(node, per_feat, total)
+                if sp is None:
                     leaves[node] = _leaf_value(*total, params)
                 else:
-                    splits[node] = s
-                    totals[2 * node + 1] = s.left
-                    totals[2 * node + 2] = s.right
+                    splits[node] = sp
+                    new_splits.append(sp)
+                    totals[2 * node + 1] = sp.left
+                    totals[2 * node + 2] = sp.right
                     next_frontier |= {2 * node + 1, 2 * node + 2}
+            if new_splits:
+                level_splits = spark.createDataFrame([_split_row(sp) for sp in new_splits], split_schema)
+                routed = _route(routed, level_splits, len(numeric))
             frontier = next_frontier
         tree = Tree(
-            {n: {"feature": s.feature, "kind": s.kind, "threshold_bin": s.threshold_bin, "left_codes": s.left_codes,
-                 "default_left": s.default_left, "gain": s.gain} for n, s in splits.items()},
+            {n: {"feature": sp.feature, "kind": sp.kind, "threshold_bin": sp.threshold_bin, "left_codes": sp.left_codes,
+                 "default_left": sp.default_left, "gain": sp.gain} for n, sp in splits.items()},
             leaves,
         )
         trees.append(tree)
-        update = trainer.leaf_expr(splits, leaves, params.max_depth)
-        nxt = state.withColumn("_m", F.col("_m") + update)
+        # Every row ends in a leaf; a broadcast of one row per leaf adds its value.
+        leaf_df = spark.createDataFrame([(int(n), float(v)) for n, v in leaves.items()], leaf_schema)
+        ended = routed.withColumn("_node", F.when(F.col("_node") < 0, -F.col("_node") - 1).otherwise(F.col("_node")))
+        nxt = (
+            ended.join(F.broadcast(leaf_df), "_node", "left")
+            .withColumn("_m", F.col("_m") + F.coalesce(F.col("_lv"), F.lit(0.0)))
+            .withColumn("_round", F.col("_round") + 1)
+            .select(*state.columns)
+        )
         if (rnd + 1) % params.checkpoint_every == 0:
             nxt = checkpointed(nxt)
         else:
