@@ -10,7 +10,7 @@ Trained models are kept in a model store under the shared folder, keyed by
 the input and the settings, so the scoring, explanation and round-trip jobs
 reuse the model that ``train_final_model`` fitted instead of training again.
 
-Run as a batch job with ``spark-submit -m churnkit.plans.training_jobs
+Run as a batch job with ``python -m churnkit.plans.training_jobs
 <tables folder>``.
 """
 
