@@ -16,10 +16,14 @@ Guestrin, KDD 2016):
 Rows never leave the cluster.  Per tree level one aggregation builds the
 histogram ``(node, feature, bin) -> (sum g, sum h)``; its size is bounded by
 nodes x features x bins, whatever the number of rows, and only it reaches the
-driver, where splits are chosen.  Margins live in a persisted DataFrame that
-is checkpointed every few rounds to keep plans short.  Row sampling hashes the
-row's content with the seed and round, so it does not depend on partitioning.
-Scoring is an Arrow-batched pandas UDF that walks all trees with NumPy.
+driver, where splits are chosen.  Rows then move to child nodes through a
+broadcast join with that level's split table (one row per split node), so
+trees are data and every level runs the same generated code.  Margins live
+in a DataFrame checkpointed to the shared folder after every round, which
+keeps plans short and lets a lost executor's work be recomputed from the last
+round only.  Row sampling hashes the row's content with the seed and round,
+so it does not depend on partitioning.  Scoring is an Arrow-batched pandas
+UDF that walks all trees with NumPy.
 """
 
 from __future__ import annotations
@@ -288,12 +292,11 @@ def _leaf_value(g: float, h: float, p: BoostParams) -> float:
 
 
 class _Trainer:
-    def __init__(self, p: BoostParams, numeric: list[str], categorical: list[str], code_width: int = 1):
+    def __init__(self, p: BoostParams, numeric: list[str], categorical: list[str]):
         self.p = p
         self.numeric = numeric
         self.categorical = categorical
         self.features = numeric + categorical
-        self.code_width = code_width
 
     # Best split of one node given its histograms: {feature: (G[bins], H[bins], Gm, Hm)}
     def best_split(self, node: int, hists: dict[int, tuple], total: tuple[float, float]) -> Split | None:
@@ -468,7 +471,7 @@ def _train(
     spark = rows.sparkSession
     shared_dir(spark)
     prepared, edges, categories = prepare(rows.where(F.col("split").isin("train", "val")), numeric, categorical, label, params.max_bins)
-    trainer = _Trainer(params, numeric, categorical, max([len(v) for v in categories.values()] + [1]))
+    trainer = _Trainer(params, numeric, categorical)
     prepared = prepared.withColumn(
         "_w", F.when(F.col("_y") == 1.0, F.lit(float(scale_pos_weight))).otherwise(F.lit(1.0))
     )
