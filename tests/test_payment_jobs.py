@@ -20,6 +20,7 @@ CASES = [
     ("user_churn_summary", pj.USER_CHURN_SUMMARY_SQL),
     ("horizon_sensitivity", pj.HORIZON_SENSITIVITY_SQL),
     ("late_label_revisions", pj.LATE_LABEL_REVISIONS_SQL),
+    ("churn_labels", pj.CHURN_LABELS_SQL),
 ]
 
 
