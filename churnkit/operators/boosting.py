@@ -16,9 +16,13 @@ Guestrin, KDD 2016):
 Rows never leave the cluster.  Per tree level one aggregation builds the
 histogram ``(node, feature, bin) -> (sum g, sum h)``; its size is bounded by
 nodes x features x bins, whatever the number of rows, and only it reaches the
-driver, where splits are chosen.  Rows then move to child nodes through a
-broadcast join with that level's split table (one row per split node), so
-trees are data and every level runs the same generated code.  Margins live
+driver, where splits are chosen.  The tree grown so far travels as one
+broadcast row of node-indexed arrays, joined on the round; each row walks it
+with one projection per level, so trees are data, every job carries a single
+one-row broadcast whatever the depth, and each level's generated code is
+reused by every round.  Histograms at a level also collect rows that already
+sit in shallower leaves (the driver ignores those nodes), because a filter on
+the walked node would be pushed below the walk and copy it.  Margins live
 in a DataFrame checkpointed to the shared folder after every round, which
 keeps plans short and lets a lost executor's work be recomputed from the last
 round only.  Row sampling hashes the row's content with the seed and round,
@@ -349,30 +353,49 @@ def _row_uniform(seed: int) -> Column:
     return (F.abs(h % F.lit(1 << 30))).cast("double") / F.lit(float(1 << 30))
 
 
-def _split_row(sp: Split) -> tuple:
-    mask = sum(1 << c for c in sp.left_codes) if sp.kind == "cat" else 0
-    return (int(sp.node), int(sp.feature), int(sp.threshold_bin), bool(sp.default_left), int(mask))
+def _tree_row(rnd: int, size: int, splits: dict[int, Split], leaves: dict[int, float]) -> tuple:
+    """One row holding a (partial) tree as arrays indexed by node.
 
+    ``_tf`` is the split feature (-1 where the node does not split), ``_tt``
+    the numeric threshold bin, ``_tdl`` the side of missing values, ``_tm``
+    the bit mask of categorical codes going left and ``_tv`` the leaf values.
+    """
+    tf, tt, tdl, tm, tv = [-1] * size, [0] * size, [False] * size, [0] * size, [0.0] * size
+    for node, sp in splits.items():
+        tf[node] = int(sp.feature)
+        tt[node] = int(sp.threshold_bin)
+        tdl[node] = bool(sp.default_left)
+        tm[node] = sum(1 << c for c in sp.left_codes) if sp.kind == "cat" else 0
+    for node, v in leaves.items():
+        tv[node] = float(v)
+    return (int(rnd), tf, tt, tdl, tm, tv)
+
+
+TREE_SCHEMA = "_round int, _tf array<int>, _tt array<int>, _tdl array<boolean>, _tm array<bigint>, _tv array<double>"
 
-def _route(rows: DataFrame, level_splits: DataFrame, n_numeric: int) -> DataFrame:
-    """Move rows of split nodes to a child; the split table has one row per node split."""
-    joined = rows.join(F.broadcast(level_splits), "_node", "left")
-    b = F.element_at(F.col("_bins"), F.col("_sf") + 1)
-    go_left = (
-        F.when(b < 0, F.col("_sdl"))
-        .when(F.col("_sf") < F.lit(n_numeric), b <= F.col("_st"))
-        .otherwise(F.getbit(F.col("_smask"), b) == 1)
-    )
-    # Rows whose node did not split at this level have reached their leaf;
-    # they are marked ``-(node + 1)`` and take no further part.
-    node = F.col("_node")
-    child = (
-        F.when(node < 0, node)
-        .when(F.col("_sf").isNull(), -node - 1)
-        .when(go_left, 2 * node + 1)
-        .otherwise(2 * node + 2)
-    )
-    return joined.withColumn("_node", child.cast("int")).drop("_sf", "_st", "_sdl", "_smask")
+
+def _descend(rows: DataFrame, steps: int, n_numeric: int) -> DataFrame:
+    """Move every row ``steps`` levels down the tree joined to it (``_tf`` ...).
+
+    Rows on a node that does not split stay where they are, so a row ends on
+    its leaf or on a node of the level still being grown.  Each step is one
+    projection over the previous step's node, which keeps the generated code
+    linear in the depth (no filter may refer to ``_node`` afterwards: pushing
+    it below the steps would copy them).
+    """
+    rows = rows.withColumn("_node", F.lit(0))
+    for _ in range(steps):
+        node1 = F.col("_node") + 1
+        rows = rows.withColumn("_sf", F.element_at("_tf", node1))
+        b = F.element_at(F.col("_bins"), F.col("_sf") + 1)
+        go_left = (
+            F.when(b < 0, F.element_at("_tdl", node1))
+            .when(F.col("_sf") < F.lit(n_numeric), b <= F.element_at("_tt", node1))
+            .otherwise(F.getbit(F.element_at("_tm", node1), b) == 1)
+        )
+        child = F.when(F.col("_sf") < 0, F.col("_node")).when(go_left, 2 * F.col("_node") + 1).otherwise(2 * F.col("_node") + 2)
+        rows = rows.withColumn("_node", child.cast("int"))
+    return rows.drop("_sf")
 
 
 def prepare(
@@ -493,13 +516,11 @@ def _train(
     patience = params.early_stopping_rounds
     n_cols = max(1, int(params.colsample_bytree * n_feat))
     previous = None
-    split_schema = "_node int, _sf int, _st int, _sdl boolean, _smask long"
-    leaf_schema = "_node int, _lv double"
+    size = 2 ** (params.max_depth + 1) - 1
     for rnd in range(params.num_boost_round):
         rng = np.random.default_rng([params.seed, rnd])
         cols = sorted(int(c) for c in rng.choice(n_feat, size=n_cols, replace=False))
         prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
-        routed = state.withColumn("_node", F.lit(0))
         in_sample = F.col("split") == "train"
         if params.subsample < 1.0:
             in_sample = in_sample & (_row_uniform(params.seed) < F.lit(params.subsample))
@@ -514,7 +535,14 @@ def _train(
                 for node in frontier:
                     leaves[node] = _leaf_value(*totals.get(node, (0.0, 0.0)), params)
                 break
-            level = routed.where(in_sample & (F.col("_node") >= 0)).select(
+            # The tree grown so far travels as one broadcast row joined on the
+            # round, so every level and round runs the same plan shape.
+            if depth == 0:
+                routed = state.withColumn("_node", F.lit(0))
+            else:
+                grown = spark.createDataFrame([_tree_row(rnd, size, splits, {})], TREE_SCHEMA)
+                routed = _descend(state.join(F.broadcast(grown), "_round"), depth, len(numeric))
+            level = routed.where(in_sample).select(
                 "_node",
                 (F.col("_w") * (prob - F.col("_y"))).alias("_g"),
                 (F.col("_w") * prob * (F.lit(1.0) - prob)).alias("_h"),
@@ -524,7 +552,6 @@ def _train(
             hist = level.groupBy("_node", "_f", "_bin").agg(F.sum("_g").alias("G"), F.sum("_h").alias("H")).toPandas()
             next_frontier: set[int] = set()
             by_node = {int(k): v for k, v in hist.groupby("_node")}
-            new_splits: list[Split] = []
             for node in sorted(frontier):
                 hn = by_node.get(node)
                 if hn is None:
@@ -552,13 +579,9 @@ def _train(
                     leaves[node] = _leaf_value(*total, params)
                 else:
                     splits[node] = sp
-                    new_splits.append(sp)
                     totals[2 * node + 1] = sp.left
                     totals[2 * node + 2] = sp.right
                     next_frontier |= {2 * node + 1, 2 * node + 2}
-            if new_splits:
-                level_splits = spark.createDataFrame([_split_row(sp) for sp in new_splits], split_schema)
-                routed = _route(routed, level_splits, len(numeric))
             frontier = next_frontier
         tree = Tree(
             {n: {"feature": sp.feature, "kind": sp.kind, "threshold_bin": sp.threshold_bin, "left_codes": sp.left_codes,
@@ -566,12 +589,11 @@ def _train(
             leaves,
         )
         trees.append(tree)
-        # Every row ends in a leaf; a broadcast of one row per leaf adds its value.
-        leaf_df = spark.createDataFrame([(int(n), float(v)) for n, v in leaves.items()], leaf_schema)
-        ended = routed.withColumn("_node", F.when(F.col("_node") < 0, -F.col("_node") - 1).otherwise(F.col("_node")))
+        # Every row descends the finished tree to its leaf and adds its value.
+        whole = spark.createDataFrame([_tree_row(rnd, size, splits, leaves)], TREE_SCHEMA)
         nxt = (
-            ended.join(F.broadcast(leaf_df), "_node", "left")
-            .withColumn("_m", F.col("_m") + F.coalesce(F.col("_lv"), F.lit(0.0)))
+            _descend(state.join(F.broadcast(whole), "_round"), params.max_depth, len(numeric))
+            .withColumn("_m", F.col("_m") + F.element_at("_tv", F.col("_node") + 1))
             .withColumn("_round", F.col("_round") + 1)
             .select(*state.columns)
         )
