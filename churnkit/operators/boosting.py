@@ -358,20 +358,21 @@ def _tree_row(rnd: int, size: int, splits: dict[int, Split], leaves: dict[int, f
 
     ``_tf`` is the split feature (-1 where the node does not split), ``_tt``
     the numeric threshold bin, ``_tdl`` the side of missing values, ``_tm``
-    the bit mask of categorical codes going left and ``_tv`` the leaf values.
+    the categorical codes going left and ``_tv`` the leaf values.
     """
-    tf, tt, tdl, tm, tv = [-1] * size, [0] * size, [False] * size, [0] * size, [0.0] * size
+    tf, tt, tdl, tv = [-1] * size, [0] * size, [False] * size, [0.0] * size
+    tm: list[list[int]] = [[] for _ in range(size)]
     for node, sp in splits.items():
         tf[node] = int(sp.feature)
         tt[node] = int(sp.threshold_bin)
         tdl[node] = bool(sp.default_left)
-        tm[node] = sum(1 << c for c in sp.left_codes) if sp.kind == "cat" else 0
+        tm[node] = sorted(int(c) for c in sp.left_codes) if sp.kind == "cat" else []
     for node, v in leaves.items():
         tv[node] = float(v)
     return (int(rnd), tf, tt, tdl, tm, tv)
 
 
-TREE_SCHEMA = "_round int, _tf array<int>, _tt array<int>, _tdl array<boolean>, _tm array<bigint>, _tv array<double>"
+TREE_SCHEMA = "_round int, _tf array<int>, _tt array<int>, _tdl array<boolean>, _tm array<array<int>>, _tv array<double>"
 
 
 def _descend(rows: DataFrame, steps: int, n_numeric: int) -> DataFrame:
@@ -391,7 +392,7 @@ def _descend(rows: DataFrame, steps: int, n_numeric: int) -> DataFrame:
         go_left = (
             F.when(b < 0, F.element_at("_tdl", node1))
             .when(F.col("_sf") < F.lit(n_numeric), b <= F.element_at("_tt", node1))
-            .otherwise(F.getbit(F.element_at("_tm", node1), b) == 1)
+            .otherwise(F.array_contains(F.element_at("_tm", node1), b))
         )
         child = F.when(F.col("_sf") < 0, F.col("_node")).when(go_left, 2 * F.col("_node") + 1).otherwise(2 * F.col("_node") + 2)
         rows = rows.withColumn("_node", child.cast("int"))

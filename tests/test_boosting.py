@@ -114,3 +114,31 @@ def test_histogram_split_matches_brute_force(spark):
         for t in range(9)
     )
     assert split["gain"] == pytest.approx(best, rel=1e-9)
+
+
+def test_many_categories_route_like_the_scorer(spark):
+    """A categorical feature with 150 values, where churn depends on codes far above 64.
+
+    Training walks rows through the trees in Spark; scoring walks them in
+    NumPy.  Validation average precision of the last round must agree.
+    """
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        # Rows made up for the test: churn for every third plan code, with noise.
+        plan = rng.randint(0, 149)
+        label = 1 if plan % 3 == 0 else 0
+        if rng.random() < 0.03:
+            label = 1 - label
+        split = "train" if i % 10 < 7 else ("val" if i % 10 < 8 else "test")
+        rows.append((i, rng.random(), plan, label, split))
+    df = spark.createDataFrame(rows, "user_id long, f_0 double, plan long, is_churn long, split string").cache()
+    params = BoostParams(learning_rate=0.3, max_depth=3, num_boost_round=8, subsample=1.0, colsample_bytree=1.0)
+    model = train_boosted_trees(df, params, 1.0, ["f_0"], ["plan"])
+    high = [c for t in model.trees for s in t.splits.values() if s["kind"] == "cat" for c in s["left_codes"] if c >= 64]
+    assert high, "expected categorical splits that send codes above 64 left"
+    scored = model.transform(df.where("split = 'val'"), n_trees=len(model.trees))
+    ap = metrics.ranking_metrics(scored, ["split"]).first()["average_precision"]
+    assert ap == pytest.approx(model.history[-1]["val_ap"], abs=1e-9)
+    test_auc = metrics.ranking_metrics(model.transform(df.where("split = 'test'")), ["split"]).first()["roc_auc"]
+    assert test_auc > 0.9
