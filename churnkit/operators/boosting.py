@@ -598,10 +598,11 @@ def _train(
             .withColumn("_round", F.col("_round") + 1)
             .select(*state.columns)
         )
+        # The round's state is read once per level: keep it in executor memory,
+        # backed by the checkpoint, from which a lost executor's part is reread.
         if (rnd + 1) % params.checkpoint_every == 0:
             nxt = checkpointed(nxt)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         # Evaluate this round: average precision on validation (and train).
         scored = nxt.select("split", "_y", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))).alias("score"))
         if not eval_train:
