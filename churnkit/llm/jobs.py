@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import licenses, line_dedup, quality_rules, url_rules
+from churnkit.llm import language_id, licenses, line_dedup, near_dedup, quality_rules, sharding, token_files, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +40,36 @@ def repeated_line_digests(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and a quality verdict for every document."""
     return quality_rules.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard of 40 for every document, with nearly equal bytes in each."""
+    shards = sharding.assign_shards(_table(spark, folder, "documents"))
+    return shards.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; the rest can measure the accuracy."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_id.train_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).withColumn("held_out", held_out)
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read them back and describe what was read."""
+    files = token_files.write_token_files(_table(spark, folder, "documents"), default_tokenizer())
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, on sets of word pairs."""
+    return near_dedup.link_near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
