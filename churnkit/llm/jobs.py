@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import language_id, licenses, line_dedup, near_dedup, quality_rules, sharding, token_files, url_rules
+from churnkit.llm import decontamination, language_id, licenses, line_dedup, mixing, near_dedup, quality_rules, sharding, token_files, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,14 +62,38 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as token files, read them back and describe what was read."""
-    files = token_files.write_token_files(_table(spark, folder, "documents"), default_tokenizer())
+def describe_tokens(files: DataFrame) -> DataFrame:
+    """Per document, what token files hold: the place of its ids, their number and their checksum."""
     return token_files.read_token_files(files).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read them back and describe what was read."""
+    return describe_tokens(token_files.write_token_files(_table(spark, folder, "documents"), default_tokenizer()))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, on sets of word pairs."""
     return near_dedup.link_near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.find_benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Target shares of the kept tokens by the kind of document that the labels tell.
+DOMAIN_TARGETS = {"clean": 0.95, "poor": 0.05, "toxic": 0.0}
+
+
+def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, domain``: toxic, poor or clean."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
+    return _table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """A rate for every document, so that clean, poor and toxic text reach their target shares."""
+    return mixing.mix_documents(_table(spark, folder, "documents"), labelled_domains(spark, folder), DOMAIN_TARGETS)

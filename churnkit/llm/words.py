@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 21
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
 
 
 class Texts(NamedTuple):
@@ -67,24 +68,58 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of the factor and of its inverse, kept for the next pieces."""
+    if len(_POWERS[0]) < size:
+        for i, base in enumerate((_FACTOR, np.uint64(pow(int(_FACTOR), -1, 1 << 64)))):
+            _POWERS[i] = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size, base)]))
+    return _POWERS[0], _POWERS[1]
+
+
 def hash_words(texts: Texts, table: np.ndarray) -> Words:
-    """Hash every maximal run of non-separator bytes, as a polynomial in the bytes' table values."""
+    """Hash every maximal run of non-separator bytes, as a polynomial in the bytes' table values.
+
+    Running sums over the whole piece give each word's polynomial times a power
+    of the factor, which its inverse takes off again.
+    """
+    size = len(texts.data)
+    powers, inverse = _powers(size + 1)
     values = table[texts.data]
-    inside = values != 0
-    starts = inside.copy()
+    inside = np.zeros(size + 1, bool)
+    np.not_equal(values, 0, out=inside[:-1])
+    starts, stops = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
-    first_bytes = texts.offsets[:-1][texts.offsets[:-1] < texts.offsets[1:]]
-    starts[first_bytes] = inside[first_bytes]
-    places = np.flatnonzero(starts)
-    if not len(places):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts.offsets), np.int64))
-    kept = np.flatnonzero(inside)
-    firsts = np.searchsorted(kept, places)
-    lengths = np.diff(np.append(firsts, len(kept)))
-    powers = np.multiply.accumulate(np.full(lengths.max(), _FACTOR))
-    within = np.arange(len(kept)) - np.repeat(firsts, lengths)
-    hashes = mix(np.add.reduceat(values[kept] * powers[within], firsts))
-    return Words(hashes, np.searchsorted(places, texts.offsets))
+    stops[:-1] &= ~inside[1:]
+    edges = texts.offsets[1:-1][(texts.offsets[1:-1] > 0) & (texts.offsets[1:-1] < size)]
+    starts[edges], stops[edges - 1] = inside[edges], inside[edges - 1]
+    first, last = np.flatnonzero(starts), np.flatnonzero(stops)
+    np.multiply(values, powers[:size], out=values)
+    before = values[first]
+    np.cumsum(values, out=values)
+    hashes = mix((values[last] - values[first] + before) * inverse[first])
+    return Words(hashes, np.searchsorted(first, texts.offsets))
+
+
+class Lookup:
+    """Finds hashes among sorted distinct ones by their first 20 bits."""
+
+    def __init__(self, terms: np.ndarray):
+        self.terms = terms
+        self.first = np.searchsorted(terms >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64)).astype(np.int32)
+        self.longest = int(np.diff(self.first).max(initial=0))
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the terms, or -1."""
+        found = np.full(len(hashes), -1, np.int32)
+        slots = (hashes >> np.uint64(44)).astype(np.int32)
+        first = self.first[slots]
+        likely = np.flatnonzero(first < self.first[slots + 1])
+        first, wanted = first[likely], hashes[likely]
+        for k in range(self.longest):
+            places = np.minimum(first + k, len(self.terms) - 1)
+            hit = self.terms[places] == wanted
+            found[likely[hit]] = places[hit]
+        return found
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

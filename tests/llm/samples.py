@@ -8,7 +8,7 @@ DOCS_SCHEMA = "doc_id long, text string, lang string, source string, n_chars lon
 def documents(spark, texts, langs=None, extra=False):
     """A documents table; with ``extra`` it has further columns whose names operators might use themselves."""
     rows = [
-        (i, t, langs[i] if langs else "en", f"src{i % 3}", None if t is None else len(t)) for i, t in enumerate(texts)
+        (i, t, langs[i % len(langs)] if langs else "en", f"src{i % 3}", None if t is None else len(t)) for i, t in enumerate(texts)
     ]
     df = spark.createDataFrame(rows, DOCS_SCHEMA)
     if extra:
