@@ -164,7 +164,7 @@ def _candidates(
     whole = known + outside[stop] - outside[start]
     likely = np.flatnonzero(known >= LEAST_SHARE * whole)
     places = np.vstack([vectors[:, 1:], np.zeros((1, vectors.shape[1] - 1), np.float32)])
-    for some in np.array_split(likely, max(1, len(likely) // 4096)):
+    for some in np.array_split(likely, max(1, len(likely) // 1024)):
         within = start[some, None] + np.arange(width)
         chosen = np.where(within < stop[some, None], numbers[np.minimum(within, len(numbers) - 1)], -1)
         window = places[chosen].sum(1)

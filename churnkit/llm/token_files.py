@@ -75,12 +75,16 @@ class Encoder:
         starts = np.concatenate([opens[:-1], len(ids) + np.cumsum([0, *map(len, first_ids)])[:-1]])
         lengths = np.concatenate([np.diff(opens), [len(x) for x in first_ids]])
         ids = np.concatenate([ids, *first_ids])
-        codes = codes.astype(np.int64)
+        codes = codes.copy()
         codes[bounds[:-1]] = len(distinct) + np.searchsorted(firsts, codes[bounds[:-1]])
-        sizes = lengths[codes]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        flat = ids[np.repeat(starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return np.split(flat, ends[bounds[1:-1]])
+        out = []
+        for rows in np.array_split(np.arange(len(texts)), len(codes) // 200_000 + 1):
+            if len(rows):
+                some = codes[bounds[rows[0]] : bounds[rows[-1] + 1]]
+                ends = np.concatenate([[0], np.cumsum(lengths[some])])
+                flat = ids[np.repeat(starts[some] - ends[:-1], lengths[some]) + np.arange(ends[-1])]
+                out += np.split(flat, ends[bounds[rows[1:]] - bounds[rows[0]]])
+        return out
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         texts = pc.fill_null(texts, "")

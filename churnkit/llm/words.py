@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
 
