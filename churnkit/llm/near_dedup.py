@@ -3,10 +3,10 @@
 1. Each document becomes a set of hashed word shingles, of which MinHash takes
    ``SAMPLES`` samples.  Documents with equal sets form one class at once.
 2. Bands of ``ROWS`` samples each put similar classes into common buckets.
-3. The samples of a class are also folded into a parity bitmap, its odd sketch.
-   The number of bits in which two sketches differ tells closely how similar
-   the sets are.  Inside a bucket only the edges of a spanning forest of close
-   sketches are handed on, never all pairs.
+3. The samples of a class are also folded into a parity bitmap, its odd sketch,
+   and so is the whole set.  The number of bits in which two sketches differ tells
+   closely how similar the sets are.  Inside a bucket only the edges of a spanning
+   forest of close sketches are handed on, never all pairs.
 4. These edges are confirmed on the full sets, and confirmed edges form
    components.  Close sketches in one bucket but in different components are
    then confirmed as well, so that no link between components is lost.
@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.text import stored
@@ -28,10 +28,13 @@ from churnkit.llm.words import BY_SPACE, Texts, hash_words, mix, text_pieces
 BANDS, ROWS = 42, 6
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
+WHOLE_BITS = 2048
 #: Sampling errors of this many standard deviations do not lose a link.
 SAFETY = 4.5
 #: Larger buckets are compared in pairs of blocks of about this many members.
 BLOCK = 4096
+#: Marks which documents need their full sets; its size is fixed, and a wrong mark only costs time.
+MARK_BITS = 1 << 25
 
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -65,30 +68,53 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """A bitmap of which bits an odd number of samples falls on."""
-    bits = mix(samples.astype(np.uint64) + _SALTS) % np.uint64(SKETCH_BITS)
-    return np.packbits(np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS).astype(np.uint8) & 1)
+def odd_sketch(values: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap of which bits an odd number of values falls on."""
+    bits = (mix(values) % np.uint64(size)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=size).astype(np.uint8) & 1)
 
 
-def most_differing_bits(similarity: float) -> int:
-    """How many bits the sketches of two sets of at least this similarity differ in, but for very rare errors."""
-    error = math.sqrt(similarity * (1 - similarity) / SAMPLES + 1 / (4 * SKETCH_BITS * 4))
-    differing = 2 * SAMPLES * min(1.0, 1 - similarity + SAFETY * error)
-    return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * differing / SKETCH_BITS)))
+def most_differing_bits(differing: np.ndarray | float, size: int) -> np.ndarray:
+    """How many bits differ between sketches of sets with that many elements of their own, but for very rare errors."""
+    load = np.asarray(differing) / size
+    spread = size / 4 * (1 - np.exp(-4 * load)) - differing * np.exp(-4 * load)
+    return np.ceil(size / 2 * (1 - np.exp(-2 * load)) + SAFETY * np.sqrt(np.maximum(spread, 0)) + 1)
+
+
+class Sketches:
+    """The classes of one bucket, and which of them can be similar enough to a given one."""
+
+    def __init__(self, group: pa.Table, similarity: float):
+        def bitmaps(name: str) -> np.ndarray:
+            return np.frombuffer(b"".join(group.column(name).to_pylist()), np.uint64).reshape(group.num_rows, -1)
+
+        self.sampled, self.whole, self.sizes = bitmaps("sketch"), bitmaps("whole"), group.column("n_shingles").to_numpy()
+        error = math.sqrt(similarity * (1 - similarity) / SAMPLES)
+        self.limit = most_differing_bits(2 * SAMPLES * min(1.0, 1 - similarity + SAFETY * error), SKETCH_BITS)
+        self.apart = (1 - similarity) / (1 + similarity)
+
+    def close(self, node: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``others`` that are close to ``node``, and in how many bits they differ from it."""
+        bits = np.bitwise_count(self.sampled[others] ^ self.sampled[node]).sum(1, dtype=np.int64)
+        near = np.flatnonzero(bits <= self.limit)
+        others, bits = others[near], bits[near]
+        differing = np.bitwise_count(self.whole[others] ^ self.whole[node]).sum(1, dtype=np.int64)
+        near = differing <= most_differing_bits(self.apart * (self.sizes[others] + self.sizes[node]), WHOLE_BITS)
+        return others[near], bits[near]
 
 
 def _sign(length: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_pieces(batch.column("text")):
-                sizes, sums, checks, sketches, bands = [], [], [], [], []
+                sizes, sums, checks, sketches, wholes, bands = [], [], [], [], [], []
                 for shingles in shingle_sets(texts, length):
                     samples = min_hashes(shingles)
                     sizes.append(len(shingles))
                     sums.append(mix(shingles).sum())
                     checks.append(mix(shingles ^ np.uint64(0xA5A5A5A5)).sum())
-                    sketches.append(odd_sketch(samples).tobytes())
+                    sketches.append(odd_sketch(samples.astype(np.uint64) + _SALTS, SKETCH_BITS).tobytes())
+                    wholes.append(odd_sketch(shingles, WHOLE_BITS).tobytes())
                     bands.append(samples)
                 keys = np.arange(BANDS, dtype=np.uint64)[None, :] * np.ones((len(bands), 1), np.uint64)
                 for k in range(ROWS):
@@ -99,9 +125,10 @@ def _sign(length: int) -> Callable:
                     pa.array(np.array(sums, np.uint64).view(np.int64)),
                     pa.array(np.array(checks, np.uint64).view(np.int64)),
                     pa.array(sketches, pa.binary()),
+                    pa.array(wholes, pa.binary()),
                     pa.ListArray.from_arrays(np.arange(len(bands) + 1, dtype=np.int32) * BANDS, pa.array(mix(keys).view(np.int64).ravel())),
                 ]
-                yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_sum", "set_check", "sketch", "bands"])
+                yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_sum", "set_check", "sketch", "whole", "bands"])
 
     return sign
 
@@ -125,43 +152,40 @@ def _grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.
         yield rest
 
 
-def _forest(sketches: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Edges of a spanning forest that joins each sketch to the closest one already in, within ``limit`` bits."""
-    nearest = np.full(len(sketches), SKETCH_BITS + 1)
-    parent, inside, node = np.zeros(len(sketches), np.int64), np.zeros(len(sketches), bool), 0
-    for _ in range(len(sketches) - 1):
-        inside[node] = True
-        differing = np.bitwise_count(sketches ^ sketches[node]).sum(1, dtype=np.int64)
-        closer = ~inside & (differing < nearest)
-        nearest[closer], parent[closer] = differing[closer], node
-        node = int(np.where(inside, SKETCH_BITS + 2, nearest).argmin())
-        if nearest[node] <= limit:
+def _forest(sketches: Sketches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edges of a spanning forest that joins each class to the closest one already in."""
+    size = len(sketches.sizes)
+    nearest, parent = np.full(size, SKETCH_BITS + 1), np.zeros(size, np.int64)
+    outside, node = np.ones(size, bool), 0
+    for _ in range(size - 1):
+        outside[node] = False
+        others, bits = sketches.close(node, np.flatnonzero(outside))
+        closer = bits < nearest[others]
+        nearest[others[closer]], parent[others[closer]] = bits[closer], node
+        node = int(np.where(outside, nearest, SKETCH_BITS + 2).argmin())
+        if nearest[node] <= SKETCH_BITS:
             yield parent[node : node + 1], np.array([node])
 
 
-def _across(sketches: np.ndarray, components: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of close sketches from different components."""
-    if (components == components[0]).all():
-        return
-    for node in range(len(sketches) - 1):
-        others = node + 1 + np.flatnonzero(components[node + 1 :] != components[node])
-        close = others[np.bitwise_count(sketches[others] ^ sketches[node]).sum(1, dtype=np.int64) <= limit]
-        if len(close):
-            yield np.full(len(close), node), close
+def _across(sketches: Sketches, components: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Close pairs from different components."""
+    for node in range(len(components) - 1):
+        others, _ = sketches.close(node, node + 1 + np.flatnonzero(components[node + 1 :] != components[node]))
+        if len(others):
+            yield np.full(len(others), node), others
 
 
 def _close_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs ``a < b`` to confirm, from bucket members with sketches and, if known, components."""
-    limit, split = most_differing_bits(similarity), "component" in members.columns
+    split = "component" in members.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _grouped(batches, ["bucket", "low", "high"]):
             if group.num_rows < 2:
                 continue
             ids = group.column("id").to_numpy()
-            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-            found = _across(sketches, group.column("component").to_numpy(), limit) if split else _forest(sketches, limit)
-            pairs = list(found)
+            sketches = Sketches(group, similarity)
+            pairs = list(_across(sketches, group.column("component").to_numpy()) if split else _forest(sketches))
             if pairs:
                 a, b = (ids[np.concatenate(x)] for x in zip(*pairs, strict=True))
                 yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -222,6 +246,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
+def _slot(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARK_BITS))
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of ``MARK_BITS`` bits with one bit set for each id."""
+    place = _slot(F.col("id")) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((MARK_BITS // (8 * 4096), 4096), np.uint8)
+    for row in parts.collect():
+        marks[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return marks.ravel()
+
+
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -234,13 +272,15 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     are kept.  Repeated rows share a component and are kept or not alike.
     """
     rows = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, set_sum long, set_check long, sketch binary, bands array<long>"
+    schema = "doc_id long, n_shingles long, set_sum long, set_check long, sketch binary, whole binary, bands array<long>"
     signed = stored(rows.mapInArrow(_sign(shingle_words), schema), "signatures")
     same_set = ["n_shingles", "set_sum", "set_check"]
     linkable = signed.where("doc_id is not null and n_shingles > 0")
     classes = stored(linkable.groupBy(*same_set).agg(F.min("doc_id").alias("id")), "set-classes")
     firsts = stored(
-        linkable.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "sketch", "bands"),
+        linkable.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(
+            F.col("doc_id").alias("id"), "n_shingles", "sketch", "whole", "bands"
+        ),
         "class-signatures",
     )
 
@@ -250,19 +290,21 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     )
     # Buckets with the same members are compared once.
     buckets = buckets.where("members > 1").groupBy("members", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "members")
-    members = stored(in_bands.join(buckets, "bucket").join(firsts.select("id", "sketch"), "id"), "bucket-members")
+    members = stored(in_bands.join(buckets, "bucket").join(firsts.drop("bands"), "id"), "bucket-members")
 
     pairs = stored(_close_pairs(members, similarity), "close-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    marks = docs.sparkSession.sparkContext.broadcast(_marked(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_pieces(batch.column("text")):
+            slots = batch.column("slot").to_numpy()
+            wanted = batch.filter(pa.array((marks.value[slots >> 3] >> (slots & 7)) & 1 == 1))
+            for texts in text_pieces(wanted.column("text")):
                 sets = [s.tobytes() for s in shingle_sets(texts, shingle_words)]
-                yield pa.record_batch([batch.column("id").slice(texts.first_row, len(sets)), pa.array(sets, pa.binary())], ["id", "shingles"])
+                yield pa.record_batch([wanted.column("id").slice(texts.first_row, len(sets)), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    texts = rows.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi")
-    sets = stored(texts.mapInArrow(full_sets, "id long, shingles binary"), "shingle-sets")
+    slotted = rows.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text", _slot(F.col("doc_id")).alias("slot"))
+    sets = stored(slotted.mapInArrow(full_sets, "id long, shingles binary"), "shingle-sets")
     links = stored(_confirm(pairs, sets, similarity), "links")
     components = stored(connected_components(links), "components")
 
