@@ -1,7 +1,14 @@
-"""Histogram gradient-boosted trees for binary churn, trained with Spark aggregations.
+"""Histogram gradient-boosted trees for binary churn: many fits at once, one executor task each.
 
-Training follows second-order boosting with logistic loss (Chen and
-Guestrin, KDD 2016):
+Boosting is sequential, and one fit on a bounded number of rows takes
+milliseconds per round in NumPy, so each fit runs inside a single task and
+several settings are fitted side by side.  ``MAX_FIT_ROWS`` bounds the labelled
+rows that a fit may see; above it, whole users are drawn by a hash, with the same
+code at every size.  Everything else (cohorts, class weight, scoring, metrics)
+works on all rows in Spark.
+
+Training follows second-order boosting with logistic loss (Chen and Guestrin,
+KDD 2016):
 
 * per row ``g = w (p - y)`` and ``h = w p (1 - p)``, ``w`` the class weight of
   positives (1 for negatives);
@@ -9,45 +16,29 @@ Guestrin, KDD 2016):
   ``S = T(G)^2 / (H + lambda)``; a split gains ``S(L) + S(R) - S(parent)``
   and needs gain above ``gamma`` and ``H >= min_child_weight`` on both sides;
 * leaves output ``-learning_rate T(G) / (H + lambda)``;
-* each split learns which side missing values take; numeric features split on
-  quantile bin edges, categorical features one-against-rest below
-  ``max_cat_to_onehot`` categories and by ordered category subsets above.
-
-Rows never leave the cluster.  Per tree level one aggregation builds the
-histogram ``(node, feature, bin) -> (sum g, sum h)``; its size is bounded by
-nodes x features x bins, whatever the number of rows, and only it reaches the
-driver, where splits are chosen.  The tree grown so far travels as one
-broadcast row of node-indexed arrays, joined on the round; each row walks it
-with one projection per level, so trees are data, every job carries a single
-one-row broadcast whatever the depth, and each level's generated code is
-reused by every round.  Histograms at a level also collect rows that already
-sit in shallower leaves (the driver ignores those nodes), because a filter on
-the walked node would be pushed below the walk and copy it.  Margins live
-in a DataFrame checkpointed to the shared folder after every round, which
-keeps plans short and lets a lost executor's work be recomputed from the last
-round only.  Row sampling hashes the row's content with the seed and round,
-so it does not depend on partitioning.  Scoring is an Arrow-batched pandas
-UDF that walks all trees with NumPy.
+* each split learns which side missing values take; numeric features split
+  between quantile bins, categorical features between values ordered by ``G / H``.
+
+Rows are sorted before a fit, so that neither partitioning nor task order
+changes the sums, and the same seed gives the same trees.
 """
 
 from __future__ import annotations
 
-import contextlib
 import json
-import math
-import threading
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from churnkit.operators.encoding import CATEGORICAL, NUMERIC, fit_categories
-from churnkit.operators.metrics import ranking_metrics
-from churnkit.session import checkpointed, shared_dir
+from churnkit.operators.encoding import CATEGORICAL, NUMERIC
+
+#: A fit sees at most about this many rows of the train and val cohorts.
+MAX_FIT_ROWS = 100_000
 
 
 @dataclass
@@ -64,8 +55,6 @@ class BoostParams:
     early_stopping_rounds: int | None = None
     seed: int = 42
     max_bins: int = 256
-    max_cat_to_onehot: int = 4
-    checkpoint_every: int = 1
 
     def check(self) -> None:
         if not 0 < self.learning_rate <= 1:
@@ -78,19 +67,6 @@ class BoostParams:
             raise ValueError("early_stopping_rounds must be positive")
 
 
-@dataclass
-class Split:
-    node: int
-    feature: int
-    kind: str  # "num" or "cat"
-    threshold_bin: int  # numeric: left when bin <= threshold_bin
-    left_codes: list[int]  # categorical: codes going left
-    default_left: bool
-    gain: float
-    left: tuple[float, float]
-    right: tuple[float, float]
-
-
 @dataclass
 class Tree:
     """A tree in heap layout: node ``i`` has children ``2i+1`` and ``2i+2``."""
@@ -142,78 +118,68 @@ class BoostedTreesModel:
     def features(self) -> list[str]:
         return self.numeric + self.categorical
 
-    def _arrays(self, n_trees: int):
-        depth = int(self.params["max_depth"])
-        size = 2 ** (depth + 1) - 1
-        n_feat = len(self.features)
-        max_codes = max([len(self.categories[c]) for c in self.categorical] + [1])
-        feat = np.zeros((n_trees, size), dtype=np.int64)
-        thr = np.zeros((n_trees, size))
-        is_leaf = np.ones((n_trees, size), dtype=bool)
-        dleft = np.zeros((n_trees, size), dtype=bool)
-        value = np.zeros((n_trees, size))
-        left_tab = np.zeros((n_trees, size, max_codes + 1), dtype=bool)
-        for ti, tree in enumerate(self.trees[:n_trees]):
+    def _arrays(self, n_trees: int) -> dict[str, np.ndarray]:
+        """The first trees as arrays: per tree and node its feature, leaf value and split, and per split who goes left."""
+        shape = (n_trees, 2 ** (int(self.params["max_depth"]) + 1) - 1)
+        arrays = {"feature": np.zeros(shape, np.int32), "split": np.full(shape, -1, np.int32), "value": np.zeros(shape)}
+        cuts, missing, left = [], [], []
+        codes = max([len(self.categories[c]) for c in self.categorical] + [1])
+        for t, tree in enumerate(self.trees[:n_trees]):
             for node, s in tree.splits.items():
-                is_leaf[ti, node] = False
-                feat[ti, node] = s["feature"]
-                dleft[ti, node] = s["default_left"]
-                if s["kind"] == "num":
-                    cuts = self.edges[self.features[s["feature"]]]
-                    b = s["threshold_bin"]
-                    thr[ti, node] = cuts[b] if b < len(cuts) else np.inf
-                else:
-                    for c in s["left_codes"]:
-                        left_tab[ti, node, c] = True
+                arrays["feature"][t, node], arrays["split"][t, node] = s["feature"], len(cuts)
+                # Past the last edge, all known values go left and only missing ones right.
+                edges = self.edges.get(self.features[s["feature"]], [])
+                cuts.append(edges[s["threshold_bin"]] if s["threshold_bin"] < len(edges) else np.inf)
+                missing.append(s["default_left"])
+                left.append(np.isin(np.arange(codes), s["left_codes"]))
             for node, v in tree.leaves.items():
-                value[ti, node] = v
-        return depth, n_feat, feat, thr, is_leaf, dleft, value, left_tab
-
-    def margin_numpy(self, X: np.ndarray, n_trees: int) -> np.ndarray:
-        """Margins of raw feature rows (NaN = missing) using the first ``n_trees`` trees."""
-        depth, n_feat, feat, thr, is_leaf, dleft, value, left_tab = self._arrays(n_trees)
-        n = X.shape[0]
-        codes = np.full((n, n_feat), -1, dtype=np.int64)
-        for j, name in enumerate(self.categorical):
-            col = len(self.numeric) + j
-            vals = np.asarray(self.categories[name], dtype=float)
-            x = X[:, col]
-            if len(vals):
-                pos = np.clip(np.searchsorted(vals, x), 0, len(vals) - 1)
-                hit = (~np.isnan(x)) & (vals[pos] == x)
-                codes[:, col] = np.where(hit, pos, -1)
-        rows = np.arange(n)
-        out = np.full(n, self.base_margin)
-        for t in range(n_trees):
-            node = np.zeros(n, dtype=np.int64)
-            for _ in range(depth):
-                f = feat[t, node]
+                arrays["value"][t, node] = v
+        return arrays | {"cut": np.array(cuts), "missing": np.array(missing, bool), "left": np.array(left, bool).reshape(-1, codes)}
+
+    def codes(self, x: np.ndarray, name: str) -> np.ndarray:
+        """The place of each value in the feature's category list, or -1."""
+        values = np.asarray(self.categories[name], dtype=float)
+        if not len(values):
+            return np.full(len(x), -1)
+        places = np.clip(np.searchsorted(values, x), 0, len(values) - 1)
+        return np.where(values[places] == x, places, -1)
+
+    def margin_numpy(self, X: np.ndarray, arrays: dict[str, np.ndarray]) -> np.ndarray:
+        """Margins of raw feature rows (NaN = missing) under the trees in ``arrays``."""
+        X = X.copy()
+        for j, name in enumerate(self.categorical, len(self.numeric)):
+            codes = self.codes(X[:, j], name)
+            X[:, j] = np.where(codes < 0, np.nan, codes)
+        rows, out = np.arange(len(X)), np.full(len(X), self.base_margin)
+        for feature, split, value in zip(arrays["feature"], arrays["split"], arrays["value"], strict=True):
+            node = np.zeros(len(X), np.int64)
+            while len(arrays["cut"]):
+                s = split[node]
+                if (s < 0).all():
+                    break
+                f = feature[node]
                 x = X[rows, f]
-                c = codes[rows, f]
-                is_cat = f >= len(self.numeric)
-                missing = np.where(is_cat, c < 0, np.isnan(x))
-                num_left = x <= thr[t, node]
-                cat_left = left_tab[t, node, np.maximum(c, 0)]
-                go_left = np.where(missing, dleft[t, node], np.where(is_cat, cat_left, num_left))
-                nxt = np.where(go_left, 2 * node + 1, 2 * node + 2)
-                node = np.where(is_leaf[t, node], node, nxt)
-            out = out + value[t, node]
+                known = np.nan_to_num(x).astype(np.int64)
+                inside = np.where(f < len(self.numeric), 0, known)
+                left = np.where(f < len(self.numeric), x <= arrays["cut"][s], arrays["left"][s, inside])
+                left = np.where(np.isnan(x), arrays["missing"][s], left)
+                node = np.where(s < 0, node, 2 * node + np.where(left, 1, 2))
+            out = out + value[node]
         return out
 
     def transform(self, df: DataFrame, output: str = "score", n_trees: int | None = None) -> DataFrame:
         """Add the churn probability, using trees up to the best round by default."""
         n_trees = self.best_round + 1 if n_trees is None else n_trees
-        model_json = self.to_json()
-        features = self.features
+        bare = BoostedTreesModel(**{**self.__dict__, "trees": [], "history": []})
+        shared = df.sparkSession.sparkContext.broadcast((bare, self._arrays(n_trees)))
 
-        @F.pandas_udf(T.DoubleType())
-        def _score(*cols: pd.Series) -> pd.Series:
-            model = _model_cache(model_json)
+        @F.pandas_udf("double")
+        def score(*cols: pd.Series) -> pd.Series:
+            model, arrays = shared.value
             X = np.column_stack([c.astype("float64").to_numpy(na_value=np.nan) for c in cols])
-            m = model.margin_numpy(X, n_trees)
-            return pd.Series(1.0 / (1.0 + np.exp(-m)))
+            return pd.Series(1.0 / (1.0 + np.exp(-model.margin_numpy(X, arrays))))
 
-        return df.withColumn(output, _score(*[F.col(c).cast("double") for c in features]))
+        return df.withColumn(output, score(*[F.col(c).cast("double") for c in self.features]))
 
     def importance(self) -> list[tuple[str, float, int]]:
         """(feature, mean gain, splits) over all trees, for features used at least once."""
@@ -224,402 +190,170 @@ class BoostedTreesModel:
         return [(self.features[f], float(np.mean(g)), len(g)) for f, g in sorted(gains.items())]
 
 
-_MODELS: dict[str, BoostedTreesModel] = {}
-
-
-def _model_cache(text: str) -> BoostedTreesModel:
-    """Parse a model once per Python worker."""
-    key = str(hash(text))
-    if key not in _MODELS:
-        _MODELS.clear()
-        _MODELS[key] = BoostedTreesModel.from_json(text)
-    return _MODELS[key]
-
+def average_precision(score: np.ndarray, label: np.ndarray) -> float:
+    """Step-wise average precision with tied scores as one group; 0 without positives."""
+    order = np.argsort(-score, kind="stable")
+    last = np.append(np.flatnonzero(np.diff(score[order])), len(order) - 1)
+    hits = np.cumsum(label[order])[last]
+    return float((np.diff(hits, prepend=0) * hits / (last + 1)).sum() / hits[-1]) if hits[-1] else 0.0
 
-# ----- training --------------------------------------------------------
 
-# Distinct (cohort, score) groups that may be gathered to the driver to rank
-# them there; above this the ranking runs as a distributed job.
-LOCAL_RANKING_LIMIT = 1 << 20
+class _Fit:
+    """One fit on rows held in memory."""
 
-
-def average_precision_by_split(scored: DataFrame, score: str, label: str) -> dict[str, float]:
-    """Average precision per ``split`` of a scored DataFrame.
-
-    Rows are grouped by distinct score first.  When at most
-    ``LOCAL_RANKING_LIMIT`` groups exist they are ranked on the driver in one
-    small job; otherwise the distributed prefix-sum job computes the same
-    numbers.  Boosting evaluates after every round, so the job count matters.
-    """
-    groups = scored.groupBy("split", score).agg(
-        F.count_if(F.col(label) == 1.0).alias("p"), F.count_if(F.col(label) == 0.0).alias("q")
-    )
-    local = groups.limit(LOCAL_RANKING_LIMIT + 1).toPandas()
-    if len(local) > LOCAL_RANKING_LIMIT:
-        return {r["split"]: r["average_precision"] for r in ranking_metrics(scored, ["split"], score, label).collect()}
-    out = {}
-    for name, g in local.groupby("split"):
-        g = g.sort_values(score, ascending=False)
-        p = g["p"].to_numpy(dtype=float)
-        q = g["q"].to_numpy(dtype=float)
-        tp, fp = np.cumsum(p), np.cumsum(q)
-        total = p.sum()
-        out[name] = float((p * tp / (tp + fp)).sum() / total) if total > 0 else 0.0
-    return out
-
-
-
-def _bin_column(name: str, edges: list[float]) -> Column:
-    x = F.col(name).cast("double")
-    arr = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
-    return F.when(x.isNull() | F.isnan(x), F.lit(-1)).otherwise(F.size(F.filter(arr, lambda e: e < x)))
-
-
-def _code_column(name: str, values: list) -> Column:
-    if not values:
-        return F.lit(-1)
-    arr = F.array(*[F.lit(v) for v in values])
-    return (F.array_position(arr, F.col(name)) - 1).cast("int")
-
-
-def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
-    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
-
-
-def _score_fn(g, h, p: BoostParams):
-    t = _soft(g, p.reg_alpha)
-    return t * t / (h + p.reg_lambda)
-
-
-def _leaf_value(g: float, h: float, p: BoostParams) -> float:
-    return float(-p.learning_rate * _soft(np.array([g]), p.reg_alpha)[0] / (h + p.reg_lambda))
-
-
-class _Trainer:
-    def __init__(self, p: BoostParams, numeric: list[str], categorical: list[str]):
-        self.p = p
-        self.numeric = numeric
-        self.categorical = categorical
-        self.features = numeric + categorical
-
-    # Best split of one node given its histograms: {feature: (G[bins], H[bins], Gm, Hm)}
-    def best_split(self, node: int, hists: dict[int, tuple], total: tuple[float, float]) -> Split | None:
-        p = self.p
-        G, H = total
-        parent = _score_fn(np.array([G]), np.array([H]), p)[0]
-        best: Split | None = None
-        for f in sorted(hists):
-            g, h, gm, hm = hists[f]
-            nb = len(g)
-            if nb == 0:
-                continue
-            if f < len(self.numeric) or nb < p.max_cat_to_onehot:
-                if f < len(self.numeric):
-                    order = np.arange(nb)
-                    gl, hl = np.cumsum(g), np.cumsum(h)
-                    sets = None
-                else:
-                    order = None
-                    gl, hl = g.copy(), h.copy()
-                    sets = [[int(c)] for c in range(nb)]
+    def __init__(self, X: np.ndarray, y: np.ndarray, val: np.ndarray, p: BoostParams, weight: float, numeric: list[str], categorical: list[str]):
+        p.check()
+        order = np.lexsort((*np.nan_to_num(X, nan=-np.inf).T, y, val))
+        X, self.y, self.val, self.p = X[order], y[order], val[order], p
+        self.weight = np.where(self.y == 1, weight, 1.0)
+        edges, categories = {}, {}
+        for j, name in enumerate([*numeric, *categorical]):
+            known = np.unique(X[~np.isnan(X[:, j]) & ~self.val, j])
+            if name in categorical:
+                categories[name] = known.tolist()
             else:
-                order = np.argsort(g / (h + p.reg_lambda), kind="stable")
-                gl, hl = np.cumsum(g[order]), np.cumsum(h[order])
-                sets = [[int(c) for c in order[: i + 1]] for i in range(nb)]
-            for dl in (False, True):
-                GL = gl + (gm if dl else 0.0)
-                HL = hl + (hm if dl else 0.0)
-                GR, HR = G - GL, H - HL
-                gain = _score_fn(GL, HL, p) + _score_fn(GR, HR, p) - parent
-                ok = (HL >= p.min_child_weight) & (HR >= p.min_child_weight) & (gain > p.gamma) & (gain > 1e-12)
-                ok &= (HL > 0) & (HR > 0)
-                if not ok.any():
+                if len(known) > p.max_bins:
+                    known = np.unique(np.nanquantile(X[~self.val, j], np.linspace(0, 1, p.max_bins + 1)[1:], method="lower"))
+                edges[name] = known[:-1].tolist()
+        train = ~self.val
+        mean = (self.weight * self.y)[train].sum() / max(self.weight[train].sum(), 1e-9)
+        base = float(np.log(mean / (1 - mean))) if 0 < mean < 1 else 0.0
+        self.model = BoostedTreesModel(numeric, categorical, edges, categories, base, [], 0, asdict(p))
+        self.bins = 1 + max(len(v) for v in [*categories.values(), *([0, *e] for e in edges.values()), [0]])
+        self.codes = np.empty(X.shape, np.int64)  # the last bin holds missing values
+        for j, name in enumerate(self.model.features):
+            bins = self.model.codes(X[:, j], name) if name in categorical else np.searchsorted(edges[name], X[:, j])
+            self.codes[:, j] = np.where(np.isnan(X[:, j]) | (bins < 0), self.bins - 1, bins)
+
+    def strength(self, g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        return np.maximum(np.abs(g) - self.p.reg_alpha, 0) ** 2 / np.maximum(h + self.p.reg_lambda, 1e-12)
+
+    def leaf(self, g: float, h: float) -> float:
+        return float(-self.p.learning_rate * np.sign(g) * max(abs(g) - self.p.reg_alpha, 0) / max(h + self.p.reg_lambda, 1e-12))
+
+    def grow(self, g: np.ndarray, h: np.ndarray, rows: np.ndarray, features: np.ndarray) -> tuple[Tree, np.ndarray]:
+        """A tree grown level by level on ``rows``, and the value it gives to every row."""
+        tree, node, open_nodes = Tree(), np.zeros(len(self.y), np.int64), [0]
+        cells, last = len(features) * self.bins, self.bins - 1
+        categorical = features >= len(self.model.numeric)
+        for depth in range(self.p.max_depth + 1):
+            if not open_nodes:
+                break
+            place = np.full(2 ** (depth + 1) - 1, -1)
+            place[open_nodes] = np.arange(len(open_nodes))
+            at = place[node[rows]]
+            live = rows[at >= 0]
+            index = (at[at >= 0, None] * len(features) + np.arange(len(features))) * self.bins + self.codes[np.ix_(live, features)]
+            shape = (len(open_nodes), len(features), self.bins)
+            G, H = (np.bincount(index.ravel(), np.repeat(v[live], len(features)), len(open_nodes) * cells).reshape(shape) for v in (g, h))
+            total_g, total_h = G[:, 0].sum(-1), H[:, 0].sum(-1)
+            left = np.zeros((len(open_nodes), self.bins), bool)
+            chosen, nodes_below = np.full(len(open_nodes), -1), []
+            if depth < self.p.max_depth:
+                # Categories are ordered by G / H, empty ones last; bins of numbers stay in order.
+                ratio = np.where(H[..., :last] > 0, G[..., :last] / np.maximum(H[..., :last], 1e-12), np.inf)
+                order = np.where(categorical[None, :, None], np.argsort(ratio, -1, kind="stable"), np.arange(last))
+                sums = [np.cumsum(np.take_along_axis(v[..., :last], order, -1), -1)[..., None] for v in (G, H)]
+                lg, lh = (np.concatenate([s, s + v[..., last:, None]], -1) for s, v in zip(sums, (G, H), strict=True))
+                tg, th = total_g[:, None, None, None], total_h[:, None, None, None]
+                gain = self.strength(lg, lh) + self.strength(tg - lg, th - lh) - self.strength(tg, th)
+                enough = max(self.p.min_child_weight, 1e-9)
+                gain = np.where((lh >= enough) & (th - lh >= enough), gain, -np.inf).reshape(len(open_nodes), -1)
+                best = gain.argmax(1)
+            for i, n in enumerate(open_nodes):
+                if depth == self.p.max_depth or not gain[i, best[i]] > max(self.p.gamma, 1e-9):
+                    tree.leaves[n] = self.leaf(total_g[i], total_h[i])
                     continue
-                cand = np.where(ok, gain, -np.inf)
-                i = int(np.argmax(cand))
-                if best is None or cand[i] > best.gain + 1e-12:
-                    if f < len(self.numeric):
-                        kind, thr, codes = "num", int(order[i]), []
-                    else:
-                        kind, thr, codes = "cat", -1, sets[i]
-                    best = Split(node, f, kind, thr, codes, dl, float(cand[i]), (float(GL[i]), float(HL[i])), (float(GR[i]), float(HR[i])))
-        return best
-
-
-def _row_uniform(seed: int) -> Column:
-    # The round comes from the data (``_round``), so every round runs the
-    # same generated code.
-    h = F.xxhash64(F.col("_rowhash"), F.lit(seed), F.col("_round"))
-    return (F.abs(h % F.lit(1 << 30))).cast("double") / F.lit(float(1 << 30))
-
-
-def _tree_row(rnd: int, size: int, splits: dict[int, Split], leaves: dict[int, float]) -> tuple:
-    """One row holding a (partial) tree as arrays indexed by node.
-
-    ``_tf`` is the split feature (-1 where the node does not split), ``_tt``
-    the numeric threshold bin, ``_tdl`` the side of missing values, ``_tm``
-    the categorical codes going left and ``_tv`` the leaf values.
-    """
-    tf, tt, tdl, tv = [-1] * size, [0] * size, [False] * size, [0.0] * size
-    tm: list[list[int]] = [[] for _ in range(size)]
-    for node, sp in splits.items():
-        tf[node] = int(sp.feature)
-        tt[node] = int(sp.threshold_bin)
-        tdl[node] = bool(sp.default_left)
-        tm[node] = sorted(int(c) for c in sp.left_codes) if sp.kind == "cat" else []
-    for node, v in leaves.items():
-        tv[node] = float(v)
-    return (int(rnd), tf, tt, tdl, tm, tv)
-
-
-TREE_SCHEMA = "_round int, _tf array<int>, _tt array<int>, _tdl array<boolean>, _tm array<array<int>>, _tv array<double>"
+                f, cut, missing_left = np.unravel_index(best[i], (len(features), last, 2))
+                bins = order[i, f, : cut + 1]
+                left[i, bins], left[i, last] = True, bool(missing_left)
+                chosen[i] = features[f]
+                tree.splits[n] = {
+                    "feature": int(features[f]), "kind": "cat" if categorical[f] else "num", "threshold_bin": int(cut),
+                    "left_codes": sorted(bins.tolist()) if categorical[f] else [], "default_left": bool(missing_left), "gain": float(gain[i, best[i]]),
+                }
+                nodes_below += [2 * n + 1, 2 * n + 2]
+            at = place[np.minimum(node, len(place) - 1)]
+            moving = np.flatnonzero((at >= 0) & (node < len(place)) & (chosen[at] >= 0))
+            i = at[moving]
+            node[moving] = 2 * node[moving] + np.where(left[i, self.codes[moving, chosen[i]]], 1, 2)
+            open_nodes = nodes_below
+        values = np.zeros(2 ** (self.p.max_depth + 1))
+        values[list(tree.leaves)] = list(tree.leaves.values())
+        return tree, values[node]
+
+    def run(self) -> BoostedTreesModel:
+        p, model = self.p, self.model
+        margin, train = np.full(len(self.y), model.base_margin), np.flatnonzero(~self.val)
+        best = -1.0
+        for number in range(p.num_boost_round):
+            random = np.random.default_rng([p.seed, number])
+            rows = train[random.random(len(train)) < p.subsample]
+            size = max(1, round(p.colsample_bytree * len(model.features)))
+            features = np.sort(random.choice(len(model.features), size, replace=False))
+            chance = 1 / (1 + np.exp(-margin))
+            tree, values = self.grow(self.weight * (chance - self.y), self.weight * chance * (1 - chance), rows, features)
+            model.trees.append(tree)
+            margin = margin + values
+            train_ap = average_precision(margin[train], self.y[train]) if len(train) else 0.0
+            val_ap = average_precision(margin[self.val], self.y[self.val]) if self.val.any() else None
+            model.history.append({"round": number, "train_ap": train_ap, "val_ap": val_ap})
+            if val_ap is None or val_ap > best:
+                best, model.best_round = val_ap or 0.0, number
+            elif p.early_stopping_rounds and number - model.best_round >= p.early_stopping_rounds:
+                break
+        return model
 
 
-def _descend(rows: DataFrame, steps: int, n_numeric: int) -> DataFrame:
-    """Move every row ``steps`` levels down the tree joined to it (``_tf`` ...).
+def fit_many(
+    df: DataFrame,
+    params: list[BoostParams],
+    scale_pos_weight: float,
+    numeric: list[str] = NUMERIC,
+    categorical: list[str] = CATEGORICAL,
+    max_rows: int = MAX_FIT_ROWS,
+    label: str = "is_churn",
+    keep_trees: bool = True,
+) -> list[BoostedTreesModel]:
+    """Fit each of ``params`` on the rows whose ``split`` is ``train``, with patience on ``val``, one task per fit.
 
-    Rows on a node that does not split stay where they are, so a row ends on
-    its leaf or on a node of the level still being grown.  Each step is one
-    projection over the previous step's node, which keeps the generated code
-    linear in the depth (no filter may refer to ``_node`` afterwards: pushing
-    it below the steps would copy them).
+    With ``keep_trees=False`` the models come back with their history only.
     """
-    rows = rows.withColumn("_node", F.lit(0))
-    for _ in range(steps):
-        node1 = F.col("_node") + 1
-        rows = rows.withColumn("_sf", F.element_at("_tf", node1))
-        b = F.element_at(F.col("_bins"), F.col("_sf") + 1)
-        go_left = (
-            F.when(b < 0, F.element_at("_tdl", node1))
-            .when(F.col("_sf") < F.lit(n_numeric), b <= F.element_at("_tt", node1))
-            .otherwise(F.array_contains(F.element_at("_tm", node1), b))
-        )
-        child = F.when(F.col("_sf") < 0, F.col("_node")).when(go_left, 2 * F.col("_node") + 1).otherwise(2 * F.col("_node") + 2)
-        rows = rows.withColumn("_node", child.cast("int"))
-    return rows.drop("_sf")
-
-
-def prepare(
-    rows: DataFrame,
-    numeric: list[str],
-    categorical: list[str],
-    label: str,
-    max_bins: int,
-) -> tuple[DataFrame, dict[str, list[float]], dict[str, list]]:
-    """Fit bin edges (train rows) and category dictionaries; add bin columns."""
-    train = rows.where(F.col("split") == "train")
-    rel_err = 1.0 / (4 * max_bins)
-    probs = [i / max_bins for i in range(1, max_bins)]
-    edges: dict[str, list[float]] = {}
-    if numeric:
-        qs = train.select(*[F.col(c).cast("double").alias(c) for c in numeric]).approxQuantile(numeric, probs, rel_err)
-        for c, q in zip(numeric, qs):
-            edges[c] = sorted({float(v) for v in q if v is not None and not math.isnan(v)})
-    categories = fit_categories(train, categorical)
-    bins = [_bin_column(c, edges[c]) for c in numeric] + [_code_column(c, categories[c]) for c in categorical]
-    out = rows.select(
-        "*",
-        F.array(*[b.cast("int") for b in bins]).alias("_bins"),
-        F.col(label).cast("double").alias("_y"),
-        F.xxhash64(*[F.col(c) for c in rows.columns]).alias("_rowhash"),
+    features = [*numeric, *categorical]
+    rows = df.where(F.col("split").isin("train", "val") & F.col(label).isNotNull())
+    share = int(1_000_000 * min(1.0, max_rows / max(1, rows.count())))
+    rows = rows.where(F.pmod(F.xxhash64("user_id"), F.lit(1_000_000)) < share)
+    table = rows.select(
+        F.explode(F.array(*[F.lit(i) for i in range(len(params))])).alias("fit"),
+        (F.col("split") == "val").alias("val"),
+        F.col(label).cast("double").alias("label"),
+        *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)],
     )
-    return out, edges, categories
-
-
-_CONF_LOCK = threading.Lock()
-_CONF_USERS = [0]
-# Settings for the many small histogram jobs of training: adaptive
-# re-planning adds latency to every job and has nothing to balance in a
-# bounded histogram aggregation.
-TRAINING_CONF = {"spark.sql.adaptive.enabled": "false"}
-
-
-@contextlib.contextmanager
-def training_settings(spark: SparkSession):
-    """Apply ``TRAINING_CONF`` while any fit runs in this session, then restore it."""
-    with _CONF_LOCK:
-        if _CONF_USERS[0] == 0:
-            _CONF_USERS.append({k: spark.conf.get(k, None) for k in TRAINING_CONF})
-            for k, v in TRAINING_CONF.items():
-                spark.conf.set(k, v)
-        _CONF_USERS[0] += 1
-    try:
-        yield
-    finally:
-        with _CONF_LOCK:
-            _CONF_USERS[0] -= 1
-            if _CONF_USERS[0] == 0:
-                saved = _CONF_USERS.pop()
-                for k, v in saved.items():
-                    if v is None:
-                        spark.conf.unset(k)
-                    else:
-                        spark.conf.set(k, v)
 
+    def fit(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data = pa.Table.from_batches(batches).to_pandas()
+        number = key[0].as_py()
+        X = data[[f"x{i}" for i in range(len(features))]].to_numpy(dtype=float, na_value=np.nan)
+        model = _Fit(X, data["label"].to_numpy(), data["val"].to_numpy(dtype=bool), params[number], scale_pos_weight, numeric, categorical).run()
+        if not keep_trees:
+            model.trees = []
+        yield pa.record_batch([pa.array([number], pa.int32()), pa.array([model.to_json()])], ["fit", "model"])
 
-def train_boosted_trees(
-    rows: DataFrame,
-    params: BoostParams,
-    scale_pos_weight: float,
-    numeric: list[str] | None = None,
-    categorical: list[str] | None = None,
-    label: str = "is_churn",
-    eval_train: bool = False,
-) -> BoostedTreesModel:
-    """Fit on rows whose ``split`` is ``train``; ``val`` rows drive early stopping.
-
-    ``history`` records ``val_ap`` (and ``train_ap`` with ``eval_train``) per
-    round; ``best_round`` is the first round with the highest ``val_ap``.
-    """
-    with training_settings(rows.sparkSession):
-        return _train(rows, params, scale_pos_weight, numeric, categorical, label, eval_train)
+    fitted = table.groupBy("fit").applyInArrow(fit, "fit int, model string").collect()
+    models = {r["fit"]: BoostedTreesModel.from_json(r["model"]) for r in fitted}
+    if len(models) < len(params):
+        raise ValueError("no labelled rows to train on")
+    return [models[i] for i in range(len(params))]
 
 
-def _train(
-    rows: DataFrame,
+def train_boosted_trees(
+    df: DataFrame,
     params: BoostParams,
     scale_pos_weight: float,
-    numeric: list[str] | None = None,
-    categorical: list[str] | None = None,
-    label: str = "is_churn",
-    eval_train: bool = False,
+    numeric: list[str] = NUMERIC,
+    categorical: list[str] = CATEGORICAL,
+    max_rows: int = MAX_FIT_ROWS,
 ) -> BoostedTreesModel:
-    """Fit on rows whose ``split`` is ``train``; ``val`` rows drive early stopping.
-
-    ``history`` records ``val_ap`` (and ``train_ap`` with ``eval_train``) per
-    round; ``best_round`` is the first round with the highest ``val_ap``.
-    """
+    """Fit one model; see :func:`fit_many`."""
     params.check()
-    numeric = list(NUMERIC if numeric is None else numeric)
-    categorical = list(CATEGORICAL if categorical is None else categorical)
-    spark = rows.sparkSession
-    shared_dir(spark)
-    prepared, edges, categories = prepare(rows.where(F.col("split").isin("train", "val")), numeric, categorical, label, params.max_bins)
-    trainer = _Trainer(params, numeric, categorical)
-    prepared = prepared.withColumn(
-        "_w", F.when(F.col("_y") == 1.0, F.lit(float(scale_pos_weight))).otherwise(F.lit(1.0))
-    )
-    tw = prepared.where(F.col("split") == "train").agg(
-        F.sum(F.col("_w") * F.col("_y")).alias("pos"), F.sum(F.col("_w") * (1 - F.col("_y"))).alias("neg")
-    ).first()
-    if tw["pos"] is None:
-        raise ValueError("the training cohort is empty")
-    pos, neg = float(tw["pos"] or 0.0), float(tw["neg"] or 0.0)
-    base = math.log(pos / neg) if pos > 0 and neg > 0 else 0.0
-    keep = ["_bins", "_y", "_w", "_rowhash", "split"]
-    state = prepared.select(*keep).withColumn("_m", F.lit(base)).withColumn("_round", F.lit(0))
-    state = checkpointed(state)
-
-    n_feat = len(trainer.features)
-    trees: list[Tree] = []
-    history: list[dict] = []
-    best_round, best_ap = -1, -math.inf
-    patience = params.early_stopping_rounds
-    n_cols = max(1, int(params.colsample_bytree * n_feat))
-    previous = None
-    size = 2 ** (params.max_depth + 1) - 1
-    for rnd in range(params.num_boost_round):
-        rng = np.random.default_rng([params.seed, rnd])
-        cols = sorted(int(c) for c in rng.choice(n_feat, size=n_cols, replace=False))
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
-        in_sample = F.col("split") == "train"
-        if params.subsample < 1.0:
-            in_sample = in_sample & (_row_uniform(params.seed) < F.lit(params.subsample))
-        splits: dict[int, Split] = {}
-        leaves: dict[int, float] = {}
-        frontier = {0}
-        totals: dict[int, tuple[float, float]] = {}
-        for depth in range(params.max_depth + 1):
-            if not frontier:
-                break
-            if depth == params.max_depth:
-                for node in frontier:
-                    leaves[node] = _leaf_value(*totals.get(node, (0.0, 0.0)), params)
-                break
-            # The tree grown so far travels as one broadcast row joined on the
-            # round, so every level and round runs the same plan shape.
-            if depth == 0:
-                routed = state.withColumn("_node", F.lit(0))
-            else:
-                grown = spark.createDataFrame([_tree_row(rnd, size, splits, {})], TREE_SCHEMA)
-                routed = _descend(state.join(F.broadcast(grown), "_round"), depth, len(numeric))
-            level = routed.where(in_sample).select(
-                "_node",
-                (F.col("_w") * (prob - F.col("_y"))).alias("_g"),
-                (F.col("_w") * prob * (F.lit(1.0) - prob)).alias("_h"),
-                F.posexplode("_bins").alias("_f", "_bin"),
-            )
-            level = level.where(F.array_contains(F.array(*[F.lit(c) for c in cols]), F.col("_f")))
-            hist = level.groupBy("_node", "_f", "_bin").agg(F.sum("_g").alias("G"), F.sum("_h").alias("H")).toPandas()
-            next_frontier: set[int] = set()
-            by_node = {int(k): v for k, v in hist.groupby("_node")}
-            for node in sorted(frontier):
-                hn = by_node.get(node)
-                if hn is None:
-                    leaves[node] = _leaf_value(*totals.get(node, (0.0, 0.0)), params)
-                    continue
-                fs = hn["_f"].to_numpy(dtype=int)
-                bs = hn["_bin"].to_numpy(dtype=int)
-                gs = hn["G"].to_numpy(dtype=float)
-                hs = hn["H"].to_numpy(dtype=float)
-                first = fs == fs[0]
-                total = (float(gs[first].sum()), float(hs[first].sum()))
-                totals[node] = total
-                per_feat = {}
-                for f in np.unique(fs):
-                    f = int(f)
-                    nb = len(edges[trainer.features[f]]) + 1 if f < len(numeric) else len(categories[trainer.features[f]])
-                    sel = fs == f
-                    fb, fg, fh = bs[sel], gs[sel], hs[sel]
-                    present = fb >= 0
-                    g = np.bincount(fb[present], weights=fg[present], minlength=nb)[:nb]
-                    h = np.bincount(fb[present], weights=fh[present], minlength=nb)[:nb]
-                    per_feat[f] = (g, h, float(fg[~present].sum()), float(fh[~present].sum()))
-                sp = trainer.best_split(node, per_feat, total)
-                if sp is None:
-                    leaves[node] = _leaf_value(*total, params)
-                else:
-                    splits[node] = sp
-                    totals[2 * node + 1] = sp.left
-                    totals[2 * node + 2] = sp.right
-                    next_frontier |= {2 * node + 1, 2 * node + 2}
-            frontier = next_frontier
-        tree = Tree(
-            {n: {"feature": sp.feature, "kind": sp.kind, "threshold_bin": sp.threshold_bin, "left_codes": sp.left_codes,
-                 "default_left": sp.default_left, "gain": sp.gain} for n, sp in splits.items()},
-            leaves,
-        )
-        trees.append(tree)
-        # Every row descends the finished tree to its leaf and adds its value.
-        whole = spark.createDataFrame([_tree_row(rnd, size, splits, leaves)], TREE_SCHEMA)
-        nxt = (
-            _descend(state.join(F.broadcast(whole), "_round"), params.max_depth, len(numeric))
-            .withColumn("_m", F.col("_m") + F.element_at("_tv", F.col("_node") + 1))
-            .withColumn("_round", F.col("_round") + 1)
-            .select(*state.columns)
-        )
-        # The round's state is read once per level: keep it in executor memory,
-        # backed by the checkpoint, from which a lost executor's part is reread.
-        if (rnd + 1) % params.checkpoint_every == 0:
-            nxt = checkpointed(nxt)
-        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        # Evaluate this round: average precision on validation (and train).
-        scored = nxt.select("split", "_y", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))).alias("score"))
-        if not eval_train:
-            scored = scored.where(F.col("split") == "val")
-        aps = average_precision_by_split(scored, "score", "_y")
-        if previous is not None:
-            previous.unpersist()
-        previous = nxt if nxt.is_cached else None
-        state = nxt
-        val_ap = aps.get("val")
-        history.append({"round": rnd, "train_ap": aps.get("train"), "val_ap": val_ap})
-        if val_ap is not None and val_ap > best_ap:
-            best_ap, best_round = val_ap, rnd
-        if patience is not None and best_round >= 0 and rnd - best_round >= patience:
-            break
-    if previous is not None:
-        previous.unpersist()
-    if best_round < 0:
-        best_round = len(trees) - 1
-    return BoostedTreesModel(numeric, categorical, edges, categories, base, trees, best_round, asdict(params), history)
+    return fit_many(df, [params], scale_pos_weight, numeric, categorical, max_rows)[0]

@@ -1,52 +1,52 @@
 """The training job and the jobs around it: tuning, refit, scoring, importance.
 
-The job loads the stored labelled table (checking its columns), splits users
-by signup into train/val/test, weights positives by negatives/positives of
-train, tunes boosted trees with a seeded search, refits on train with
-validation patience, scores with the trees up to the best round, and reports
-metrics and feature importance.
-
-Trained models are kept in a model store under the shared folder, keyed by
-the input and the settings, so the scoring, explanation and round-trip jobs
-reuse the model that ``train_final_model`` fitted instead of training again.
-
-Run as a batch job with ``python -m churnkit.plans.training_jobs
-<tables folder>``.
+The job loads a labelled table (checking its columns), splits users by signup
+into train/val/test, weights positives by negatives/positives of train, tunes
+boosted trees with a seeded search, refits on train with validation patience,
+scores with the trees up to the best round, and reports metrics and feature
+importance.  Every job trains anew; the same rows and settings give the same model.
+
+Run as a batch job with ``python -m churnkit.plans.training_jobs <tables folder>``.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
-import os
 import sys
-import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators import churn, metrics, splitting, tuning
-from churnkit.operators.boosting import BoostedTreesModel, BoostParams, train_boosted_trees
+from churnkit.operators.boosting import MAX_FIT_ROWS, BoostedTreesModel, BoostParams, train_boosted_trees
 from churnkit.operators.encoding import CATEGORICAL, NUMERIC
-from churnkit.session import shared_dir
+from churnkit.session import scratch_path, shared_dir
 from churnkit.sources.sinks import append_rows, replace_table
 from churnkit.sources.tables import FEATURE_COLUMNS, load_feature_table, read_examples, read_payments, read_profiles, table_path
 
 log = logging.getLogger("churnkit.training")
 
-SEED = 42
-TEST_FRAC, VAL_FRAC = 0.2, 0.1
-N_TRIALS = 5
-MAX_ROUNDS = 1000
-PATIENCE = 50
-FIXED = BoostParams(learning_rate=0.1, max_depth=4, subsample=0.8, colsample_bytree=0.8, num_boost_round=100, seed=SEED)
-REGULARIZED = BoostParams(
-    learning_rate=0.1, max_depth=4, subsample=0.8, colsample_bytree=0.8, min_child_weight=5.0,
-    reg_lambda=2.0, reg_alpha=0.5, gamma=0.5, num_boost_round=100, seed=SEED,
-)
+
+@dataclass(frozen=True)
+class Settings:
+    """What a training run may change; the defaults are those of the standard job."""
+
+    numeric: list[str] = field(default_factory=lambda: list(NUMERIC))
+    categorical: list[str] = field(default_factory=lambda: list(CATEGORICAL))
+    test_frac: float = 0.2
+    val_frac: float = 0.1
+    n_trials: int = 5
+    max_rounds: int = 1000
+    patience: int = 50
+    seed: int = 42
+    search_space: dict = field(default_factory=lambda: dict(tuning.SEARCH_SPACE))
+    max_fit_rows: int = MAX_FIT_ROWS
+
+
+FIXED = BoostParams(learning_rate=0.1, max_depth=4, subsample=0.8, colsample_bytree=0.8, num_boost_round=100, seed=42)
+REGULARIZED = replace(FIXED, min_child_weight=5.0, reg_lambda=2.0, reg_alpha=0.5, gamma=0.5)
 
 
 @dataclass
@@ -54,7 +54,6 @@ class Cohorts:
     rows: DataFrame  # every row with its split
     split: splitting.UserSplit
     scale_pos_weight: float
-    source: str
 
 
 @dataclass
@@ -65,8 +64,8 @@ class TrainingRun:
     model: BoostedTreesModel
 
 
-def cohorts(rows: DataFrame, source: str) -> Cohorts:
-    split = splitting.time_ordered_split(rows, TEST_FRAC, VAL_FRAC)
+def cohorts(rows: DataFrame, settings: Settings = Settings()) -> Cohorts:
+    split = splitting.time_ordered_split(rows, settings.test_frac, settings.val_frac)
     tagged = split.tag(rows).cache()
     spw = splitting.scale_pos_weight(rows, split).first()["scale_pos_weight"]
     sizes = splitting.split_sizes(rows, split).collect()
@@ -74,69 +73,28 @@ def cohorts(rows: DataFrame, source: str) -> Cohorts:
     log.info("split sizes: %s", [(r["split"], r["users"], r["rows"]) for r in sizes])
     log.info("signup periods: %s", [(r["split"], str(r["first_signup"]), str(r["last_signup"])) for r in periods])
     log.info("scale_pos_weight: %.6f", spw)
-    return Cohorts(tagged, split, float(spw), source)
-
-
-# ----- model store -----------------------------------------------------
-
-_RUNS: dict[str, TrainingRun] = {}
-_LOCK = threading.Lock()
-
-
-def _fingerprint(path: str) -> str:
-    stats = []
-    for root, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [os.path.basename(path)])]:
-        for f in sorted(files):
-            st = os.stat(os.path.join(root, f))
-            stats.append((f, st.st_size, int(st.st_mtime)))
-    settings = {"seed": SEED, "test": TEST_FRAC, "val": VAL_FRAC, "trials": N_TRIALS, "rounds": MAX_ROUNDS, "patience": PATIENCE}
-    text = json.dumps([os.path.abspath(path), stats, settings], sort_keys=True)
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
-
-
-def model_store(spark: SparkSession) -> str:
-    return os.path.join(shared_dir(spark), "models")
-
-
-def train_churn_model_run(spark: SparkSession, table: str) -> TrainingRun:
-    """Tune and refit on the stored table at ``table`` (reusing a stored run)."""
-    key = _fingerprint(table)
-    with _LOCK:
-        if key in _RUNS:
-            return _RUNS[key]
-        rows = load_feature_table(spark, table)
-        co = cohorts(rows, table)
-        folder = os.path.join(model_store(spark), key)
-        if os.path.exists(os.path.join(folder, "_DONE")):
-            model = BoostedTreesModel.load(spark, os.path.join(folder, "model"))
-            trial_rows = spark.read.parquet(os.path.join(folder, "trials")).orderBy("trial").collect()
-            trials = [
-                tuning.TrialResult(r["trial"], json.loads(r["params"]), r["best_round"], r["val_ap"], None) for r in trial_rows
-            ]
-            best = tuning.best_trial(trials)
-            run = TrainingRun(co, trials, best, model)
-        else:
-            trials = tuning.tune(co.rows, co.scale_pos_weight, N_TRIALS, SEED, MAX_ROUNDS, PATIENCE)
-            best = tuning.best_trial(trials)
-            log.info("best trial %d: val AP %.6f at round %d", best.trial, best.val_ap, best.best_round)
-            params = tuning.boost_params(best.params, SEED, MAX_ROUNDS, PATIENCE)
-            model = train_boosted_trees(co.rows, params, co.scale_pos_weight, eval_train=True)
-            model.save(spark, os.path.join(folder, "model"))
-            trial_df = spark.createDataFrame(
-                [(t.trial, json.dumps(t.params), t.best_round, float(t.val_ap)) for t in trials],
-                "trial long, params string, best_round long, val_ap double",
-            )
-            trial_df.write.mode("overwrite").parquet(os.path.join(folder, "trials"))
-            open(os.path.join(folder, "_DONE"), "w").close()
-            run = TrainingRun(co, trials, best, model)
-        for feat, gain, n in sorted(model.importance(), key=lambda x: -x[1]):
-            log.info("importance %s (%s): %.4f over %d splits", feat, "categorical" if feat in CATEGORICAL else "numeric", gain, n)
-        _RUNS[key] = run
-        return run
+    return Cohorts(tagged, split, float(spw))
+
+
+def run_training(rows: DataFrame, settings: Settings = Settings()) -> TrainingRun:
+    """Split, tune and refit on labelled feature rows."""
+    co = cohorts(rows, settings)
+    trials = tuning.tune(
+        co.rows, co.scale_pos_weight, settings.numeric, settings.categorical, settings.n_trials, settings.seed,
+        settings.max_rounds, settings.patience, settings.search_space, settings.max_fit_rows,
+    )
+    best = tuning.best_trial(trials)
+    log.info("best trial %d: val AP %.6f at round %d", best.trial, best.val_ap, best.best_round)
+    params = tuning.boost_params(best.params, settings.seed, settings.max_rounds, settings.patience)
+    model = train_boosted_trees(co.rows, params, co.scale_pos_weight, settings.numeric, settings.categorical, settings.max_fit_rows)
+    for feature, gain, n in sorted(model.importance(), key=lambda x: -x[1]):
+        kind = "categorical" if feature in settings.categorical else "numeric"
+        log.info("importance %s (%s): %.4f over %d splits", feature, kind, gain, n)
+    return TrainingRun(co, trials, best, model)
 
 
 def _examples_run(spark: SparkSession, base_dir: str) -> TrainingRun:
-    return train_churn_model_run(spark, table_path(base_dir, "churn_examples"))
+    return run_training(load_feature_table(spark, table_path(base_dir, "churn_examples")))
 
 
 def _val_test(rows: DataFrame) -> DataFrame:
@@ -152,7 +110,7 @@ def _scores(model: BoostedTreesModel, rows: DataFrame, n_trees: int | None = Non
 
 def train_boosted_trees_job(spark: SparkSession, base_dir: str, params: BoostParams = FIXED) -> DataFrame:
     """Fixed-setting fit on train; scores for val and test rows with all trees."""
-    co = cohorts(read_examples(spark, base_dir), base_dir)
+    co = cohorts(read_examples(spark, base_dir))
     model = train_boosted_trees(co.rows, params, co.scale_pos_weight)
     return _scores(model, _val_test(co.rows), n_trees=len(model.trees))
 
@@ -164,9 +122,9 @@ def train_regularized_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def early_stopping(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per round: train and validation AP; stops 50 rounds after the best round."""
-    co = cohorts(read_examples(spark, base_dir), base_dir)
-    params = BoostParams(**{**FIXED.__dict__, "num_boost_round": MAX_ROUNDS, "early_stopping_rounds": PATIENCE})
-    model = train_boosted_trees(co.rows, params, co.scale_pos_weight, eval_train=True)
+    co = cohorts(read_examples(spark, base_dir))
+    params = replace(FIXED, num_boost_round=Settings().max_rounds, early_stopping_rounds=Settings().patience)
+    model = train_boosted_trees(co.rows, params, co.scale_pos_weight)
     rows = [(h["round"], h["train_ap"], h["val_ap"], 1 if h["round"] == model.best_round else 0) for h in model.history]
     return spark.createDataFrame(rows, "round long, train_ap double, val_ap double, is_best long")
 
@@ -207,7 +165,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the final model, reload it in a new session and score with both."""
     run = _examples_run(spark, base_dir)
-    path = os.path.join(shared_dir(spark), "roundtrip", uuid.uuid4().hex[:12])
+    path = scratch_path(spark, "saved-model")
     run.model.save(spark, path)
     fresh = spark.newSession()
     reloaded = BoostedTreesModel.load(fresh, path)
@@ -226,7 +184,7 @@ def batch_score_users(spark: SparkSession, base_dir: str, out_path: str | None =
     latest = features.groupBy("user_id").agg(F.max("payment_date").alias("payment_date"))
     current = features.join(latest, ["user_id", "payment_date"])
     scored = run.model.transform(current).select("user_id", "payment_date", "score")
-    return replace_table(scored, out_path or os.path.join(shared_dir(spark), "tables", "user_risk_scores"))
+    return replace_table(scored, out_path or f"{shared_dir(spark)}/tables/user_risk_scores")
 
 
 def _report(run: TrainingRun) -> DataFrame:
@@ -242,28 +200,22 @@ def train_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def deploy_training_run(spark: SparkSession, base_dir: str, runs_dir: str | None = None) -> DataFrame:
     """Run the training job as one batch run: store the model, append test metrics."""
     run = _examples_run(spark, base_dir)
-    runs_dir = runs_dir or os.path.join(shared_dir(spark), "runs")
+    runs_dir = runs_dir or f"{shared_dir(spark)}/runs"
     run_id = uuid.uuid4().hex[:12]
-    run.model.save(spark, os.path.join(runs_dir, "models", run_id))
+    run.model.save(spark, f"{runs_dir}/models/{run_id}")
     report = _report(run).first()
     rows = [("pr_auc_test", report["pr_auc_test"]), ("roc_auc_test", report["roc_auc_test"])]
     out = spark.createDataFrame(rows, "metric string, value double")
-    append_rows(out.withColumn("run_id", F.lit(run_id)), os.path.join(runs_dir, "metrics"))
+    append_rows(out.withColumn("run_id", F.lit(run_id)), f"{runs_dir}/metrics")
     return out
 
 
 def payments_to_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and store the feature table from the log, then train and evaluate on it."""
-    tag = hashlib.sha256(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    table = os.path.join(shared_dir(spark), "tables", f"churn_feature_table_{tag}")
-    if table not in _written:
-        built = churn.churn_feature_table(read_payments(spark, base_dir), read_profiles(spark, base_dir))
-        replace_table(built.select(*FEATURE_COLUMNS), table, order_by=["user_id", "payment_date"])
-        _written.add(table)
-    return _report(train_churn_model_run(spark, table))
-
-
-_written: set[str] = set()
+    table = scratch_path(spark, "churn-feature-table")
+    built = churn.churn_feature_table(read_payments(spark, base_dir), read_profiles(spark, base_dir))
+    replace_table(built.select(*FEATURE_COLUMNS), table, order_by=["user_id", "payment_date"])
+    return _report(run_training(load_feature_table(spark, table)))
 
 
 def main(argv: list[str]) -> None:
