@@ -5,47 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.operators.ordering import global_positions
+
 NUMERIC = ["f_0", "f_1", "f_2", "f_3", "f_4", "months_since_signup"]
 CATEGORICAL = ["calendar_month", "signup_month", "is_first_month"]
 FEATURE_ORDER = NUMERIC + CATEGORICAL
 
-# A category dictionary is collected to the driver; beyond this many values a
-# column is not a category and the fit refuses it.
-MAX_CATEGORIES = 65_536
-
 
-def fit_categories(df: DataFrame, columns: list[str]) -> dict[str, list]:
-    """Sorted distinct non-NULL values of each categorical column (one job).
+def encode_categories(df: DataFrame, columns: list[str] | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Replace categorical values by dense codes in sorted value order, NULL as -1.
 
-    ``collect_set`` is a partial aggregate whose state is bounded by the
-    number of categories, so this never gathers rows.
+    The distinct values of each column are numbered by a distributed sort and
+    joined back, so a column may have any number of them.
     """
-    if not columns:
-        return {}
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns]).first()
-    out = {}
-    for c in columns:
-        values = list(row[c] or [])
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has {len(values)} distinct values; too many for a category")
-        out[c] = values
-    return out
-
-
-def category_code(col: str, values: list) -> Column:
-    """0-based position of the value in ``values``; NULL and unseen values give -1."""
-    if not values:
-        return F.lit(-1).cast("long")
-    arr = F.array(*[F.lit(v) for v in values])
-    return (F.array_position(arr, F.col(col)) - 1).cast("long")
-
-
-def encode_categories(df: DataFrame, columns: list[str] | None = None, keys: list[str] | None = None) -> DataFrame:
-    """Replace categorical values by dense codes in sorted value order, NULL as -1."""
     columns = list(columns or CATEGORICAL)
     keys = list(keys or ["user_id", "payment_date"])
-    dictionary = fit_categories(df, columns)
-    return df.select(*keys, *[F.coalesce(category_code(c, dictionary[c]), F.lit(-1)).alias(f"{c}_code") for c in columns])
+    out = df.select(*keys, *columns)
+    for c in columns:
+        values = df.where(F.col(c).isNotNull()).select(F.col(c).alias("_value")).distinct()
+        codes, _ = global_positions(values, [F.col("_value")], f"{c}_code")
+        out = out.join(codes, F.col(c) == F.col("_value"), "left").drop("_value")
+    return out.select(*keys, *[F.coalesce(F.col(f"{c}_code"), F.lit(-1)).cast("long").alias(f"{c}_code") for c in columns])
 
 
 def feature_array(features: list[str] | None = None) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import DAY_US, HOUR_US, micros
 
-CURRENCY_PATTERN = "^[A-Z]{3}$"
+CURRENCY_PATTERN = r"^[A-Z]{3}\z"
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def split_bad_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     records = dedupe_payments(payments).withColumn("reason", quarantine_reason())
     bad = records.where(F.col("reason").isNotNull()).select("payment_id", "user_id", "date", "loaded_at", "reason")
-    clean = records.where(F.col("reason").isNull()).drop("reason").withColumn("currency", F.upper(F.trim("currency")))
+    clean = records.where(F.col("reason").isNull()).drop("reason").withColumn("currency", F.upper(F.regexp_replace("currency", r"^\s+|\s+\z", "")))
     return bad, clean
 
 

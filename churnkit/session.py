@@ -32,17 +32,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "churn
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder, named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run or a test), a fresh folder is
-    created and recorded in the session, so every later job of the same
-    session uses it.  The Spark context's checkpoint folder is aligned with it
+    When the setting is absent, a cluster raises an error, since its executors
+    share no local disk.  In a local run or a test, a fresh folder is created
+    and recorded, so every later job of the same session uses it.  The Spark context's checkpoint folder is aligned with it
     so that ``DataFrame.checkpoint()`` writes to the same place.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
         path = _LOCAL_DIRS.get(spark.sparkContext.applicationId)
     if not path:
-        # Only reached where the setting is absent, as in a local run: the
-        # setting is fixed at start-up, so the folder is remembered here.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        # A local run: the setting is fixed at start-up, so the folder is remembered here.
         path = tempfile.mkdtemp(prefix="churnkit-")
         _LOCAL_DIRS[spark.sparkContext.applicationId] = path
     sc = spark.sparkContext
@@ -57,6 +58,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any storage that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def checkpointed(df, eager: bool = True):
     """Reliable checkpoint into the shared folder, cutting the lineage."""
     shared_dir(df.sparkSession)

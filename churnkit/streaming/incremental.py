@@ -34,9 +34,12 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import days_us, from_micros, micros
 from churnkit.operators import churn
+from churnkit.session import path_exists
 
 BUCKETS = 64
 
+TIMES = "user_id long, t_us long, n long, bucket int, batch_id long"
+
 
 def user_bucket(col: str = "user_id", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
@@ -79,7 +82,7 @@ class UserTableMaintainer:
         self.buckets = buckets
 
     def _max_us(self, spark: SparkSession, upto: int) -> int | None:
-        if not os.path.exists(self.maxima_path):
+        if not path_exists(spark, self.maxima_path):
             return None
         row = spark.read.parquet(self.maxima_path).where(F.col("batch_id") <= upto).agg(F.max("max_us")).first()
         return row[0]
@@ -101,7 +104,7 @@ class UserTableMaintainer:
             "overwrite"
         ).partitionBy("batch_id").parquet(self.maxima_path)
         after = self._max_us(spark, batch_id)
-        history = spark.read.parquet(self.times_path).where(F.col("batch_id") <= batch_id)
+        history = spark.read.schema(TIMES).parquet(self.times_path).where(F.col("batch_id") <= batch_id)
         touched = times.select("bucket")
         if after is not None and (before is None or after > before):
             lo = -(1 << 62) if before is None else before - self.horizon
