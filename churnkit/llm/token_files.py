@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnkit.llm.text import stored
+from churnkit.llm.words import text_pieces
 from churnkit.session import scratch_path
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 END_ID = 0
+#: More text at a time repeats more words, which saves encoding, but takes more memory.
+BLOCK_BYTES = 12 << 20
 NO_ID = np.iinfo(np.int64).min
 MANIFEST = "path string, part int, width int, n_docs long, n_tokens long"
 
@@ -86,8 +89,12 @@ class Encoder:
                 out += np.split(flat, ends[bounds[rows[1:]] - bounds[rows[0]]])
         return out
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        texts = pc.fill_null(texts, "")
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn; at most about ``BLOCK_BYTES`` of text are worked on at a time."""
+        for block in text_pieces(texts, BLOCK_BYTES):
+            yield from self._encode(pc.fill_null(texts.slice(block.first_row, len(block.offsets) - 1), ""))
+
+    def _encode(self, texts: pa.Array) -> list[np.ndarray]:
         whole = pc.or_(pc.match_substring_regex(texts, self._WHOLE), pc.equal(pc.binary_length(texts), 0)).to_numpy(zero_copy_only=False)
         out: list[np.ndarray] = [None] * len(texts)
         for rows, encoded in (
@@ -173,6 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
             for ids in encoder.encode(batch.column("text")):
                 writer.add(np.append(ids, END_ID).astype(f"<u{encoder.width}").tobytes())
                 total += len(ids) + 1
+            pa.default_memory_pool().release_unused()
         if writer is not None:
             doc_ids = np.concatenate(doc_ids)
             writer.add(doc_ids.astype("<i8").tobytes())
