@@ -116,9 +116,12 @@ def train_languages(docs: DataFrame, max_docs: int = 2000) -> LanguageModel:
     return LanguageModel(languages, by_byte, bits)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, whole_rows: bool = False) -> DataFrame:
     """``doc_id, lang_pred, score, bits_per_byte`` for every row of ``docs``, from the text alone.
 
+    With ``whole_rows``, a column ``doc`` holding the whole row takes the place
+    of ``doc_id``, so that rows can be filtered without a join.
+
     ``lang_pred`` is ``und`` and the score 0 if the text is null or has no
     letter, or if the model knows no language.  The score is the language's
     probability given the text, all languages being equally likely beforehand.
@@ -129,8 +132,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            best, score, rate = [], [], []
-            for texts in text_pieces(batch.column("text")):
+            best, score, rate = [np.zeros(0, int)], [np.zeros(0)], [np.zeros(0)]
+            docs = batch.column("doc")
+            for texts in text_pieces(docs.field("text")):
                 data, bounds = _folded(texts)
                 lengths = row_sums(model.bits[_grams(model.symbols[data], int(model.symbols.max()) + 1)].astype(np.float64), bounds)
                 if not model.languages:
@@ -141,8 +145,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 rate.append(shortest / np.maximum(np.diff(bounds), 1))
             known = batch.column("has_letter").to_numpy(zero_copy_only=False) & bool(model.languages)
             best = np.where(known, np.concatenate(best), len(model.languages))
-            columns = [batch.column("doc_id"), pa.array(names[best]), pa.array(np.where(known, np.concatenate(score), 0.0))]
-            yield pa.record_batch([*columns, pa.array(np.concatenate(rate))], ["doc_id", "lang_pred", "score", "bits_per_byte"])
-
-    rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, bits_per_byte double")
+            columns = [docs if whole_rows else docs.field("doc_id"), pa.array(names[best]), pa.array(np.where(known, np.concatenate(score), 0.0))]
+            yield pa.record_batch([*columns, pa.array(np.concatenate(rate))], [first, "lang_pred", "score", "bits_per_byte"])
+
+    first = "doc" if whole_rows else "doc_id"
+    carried = F.struct(*[docs[c] for c in (docs.columns if whole_rows else ["doc_id", "text"])]).alias("doc")
+    rows = docs.select(carried, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    kind = rows.schema["doc"].dataType.simpleString() if whole_rows else "long"
+    return rows.mapInArrow(predict, f"{first} {kind}, lang_pred string, score double, bits_per_byte double")

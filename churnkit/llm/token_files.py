@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnkit.llm.text import stored
-from churnkit.llm.words import text_pieces
+from churnkit.llm.words import release_memory, text_pieces
 from churnkit.session import scratch_path
 
 SKIPPABLE_MAGIC = 0x184D2A5E
@@ -180,7 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
             for ids in encoder.encode(batch.column("text")):
                 writer.add(np.append(ids, END_ID).astype(f"<u{encoder.width}").tobytes())
                 total += len(ids) + 1
-            pa.default_memory_pool().release_unused()
+            release_memory()
         if writer is not None:
             doc_ids = np.concatenate(doc_ids)
             writer.add(doc_ids.astype("<i8").tobytes())

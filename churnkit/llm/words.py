@@ -6,6 +6,7 @@ strings would cost most of the time.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -100,6 +101,14 @@ def hash_words(texts: Texts, table: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(first, texts.offsets))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since idle Python workers stay alive for a while."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 class Lookup:
     """Finds hashes among sorted distinct ones by their first 20 bits."""
 

@@ -23,8 +23,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a known language; their own labels train the model."""
     model = language_id.train_languages(docs)
-    found = language_id.identify_languages(docs, model)
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN))
+    found = language_id.identify_languages(docs, model, whole_rows=True)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
