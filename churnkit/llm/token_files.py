@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnkit.llm.text import stored
-from churnkit.llm.words import release_memory, text_pieces
+from churnkit.llm.words import text_pieces
 from churnkit.session import scratch_path
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 END_ID = 0
 #: More text at a time repeats more words, which saves encoding, but takes more memory.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).min
 MANIFEST = "path string, part int, width int, n_docs long, n_tokens long"
 
@@ -60,7 +60,7 @@ class Encoder:
         for i, text in enumerate(texts):
             group.append(text)
             size += len(text)
-            if size > 500_000 or i == len(texts) - 1:
+            if size > 100_000 or i == len(texts) - 1:
                 out += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
                 group, size = [], 0
         return out
@@ -180,7 +180,6 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
             for ids in encoder.encode(batch.column("text")):
                 writer.add(np.append(ids, END_ID).astype(f"<u{encoder.width}").tobytes())
                 total += len(ids) + 1
-            release_memory()
         if writer is not None:
             doc_ids = np.concatenate(doc_ids)
             writer.add(doc_ids.astype("<i8").tobytes())

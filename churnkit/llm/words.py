@@ -47,6 +47,8 @@ def text_pieces(column: pa.Array | pa.ChunkedArray, max_bytes: int = PIECE_BYTES
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1)
         yield Texts(row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row])
         row = stop
+    if len(data) > PIECE_BYTES:
+        release_memory()
 
 
 def byte_table(separators: bytes) -> np.ndarray:
