@@ -176,7 +176,11 @@ def _across(sketches: Sketches, components: np.ndarray) -> Iterator[tuple[np.nda
 
 
 def _close_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``a < b`` to confirm, from bucket members with sketches and, if known, components."""
+    """Distinct pairs ``a < b`` to confirm, from bucket members with sketches and, if known, components.
+
+    A pair counts only in the lowest of the buckets that it shares.  An edge left
+    out so has both its ends in a lower bucket, whose own forest joins them.
+    """
     split = "component" in members.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +191,11 @@ def _close_pairs(members: DataFrame, similarity: float) -> DataFrame:
             sketches = Sketches(group, similarity)
             pairs = list(_across(sketches, group.column("component").to_numpy()) if split else _forest(sketches))
             if pairs:
-                a, b = (ids[np.concatenate(x)] for x in zip(*pairs, strict=True))
+                a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
+                bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+                first = np.where(bands[a] == bands[b], bands[a], np.iinfo(np.int64).max).min(1)
+                here = first == group.column("bucket")[0].as_py()
+                a, b = ids[a[here]], ids[b[here]]
                 yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -290,7 +298,7 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     )
     # Buckets with the same members are compared once.
     buckets = buckets.where("members > 1").groupBy("members", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "members")
-    members = stored(in_bands.join(buckets, "bucket").join(firsts.drop("bands"), "id"), "bucket-members")
+    members = stored(in_bands.join(buckets, "bucket").join(firsts, "id"), "bucket-members")
 
     pairs = stored(_close_pairs(members, similarity), "close-pairs")
     marks = docs.sparkSession.sparkContext.broadcast(_marked(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
