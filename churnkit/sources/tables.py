@@ -60,11 +60,22 @@ RISK_SCORES = T.StructType(
     ]
 )
 
+PLAN_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("plan", T.StringType()),
+        T.StructField("monthly_price", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "payments": PAYMENTS,
     "user_profiles": USER_PROFILES,
     "churn_examples": FEATURE_TABLE,
     "risk_scores": RISK_SCORES,
+    "plan_changes": PLAN_CHANGES,
 }
 
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["payments", "user_profiles", "churn_examples", "risk_scores"]
+TABLES = ["payments", "user_profiles", "churn_examples", "risk_scores", "plan_changes"]
 
 
 def data_dir(scale: str) -> str:
