@@ -24,7 +24,15 @@ from churnkit.operators.boosting import MAX_FIT_ROWS, BoostedTreesModel, BoostPa
 from churnkit.operators.encoding import CATEGORICAL, NUMERIC
 from churnkit.session import scratch_path, shared_dir
 from churnkit.sources.sinks import append_rows, replace_table
-from churnkit.sources.tables import FEATURE_COLUMNS, load_feature_table, read_examples, read_payments, read_profiles, table_path
+from churnkit.sources.tables import (
+    FEATURE_COLUMNS,
+    catalog_feature_table,
+    load_feature_table,
+    read_examples,
+    read_payments,
+    read_profiles,
+    table_path,
+)
 
 log = logging.getLogger("churnkit.training")
 
@@ -44,6 +52,26 @@ class Settings:
     search_space: dict = field(default_factory=lambda: dict(tuning.SEARCH_SPACE))
     max_fit_rows: int = MAX_FIT_ROWS
 
+    def __post_init__(self) -> None:
+        splitting.check_fractions(self.test_frac, self.val_frac)
+        if not self.numeric:
+            raise ValueError("numeric features must not be empty")
+        if min(self.n_trials, self.max_rounds, self.patience) < 1:
+            raise ValueError("trials, rounds and patience must be positive")
+
+
+#: A short run on few features, with wider steps and shallower trees than the standard search.
+SHORT_RUN = Settings(
+    numeric=["f_0", "f_4", "months_since_signup"],
+    categorical=["calendar_month"],
+    test_frac=0.25,
+    val_frac=0.15,
+    n_trials=3,
+    max_rounds=300,
+    patience=30,
+    seed=7,
+    search_space={**tuning.SEARCH_SPACE, "learning_rate": (0.05, 0.3, "log"), "max_depth": (2, 6, "int")},
+)
 
 FIXED = BoostParams(learning_rate=0.1, max_depth=4, subsample=0.8, colsample_bytree=0.8, num_boost_round=100, seed=42)
 REGULARIZED = replace(FIXED, min_child_weight=5.0, reg_lambda=2.0, reg_alpha=0.5, gamma=0.5)
@@ -150,6 +178,17 @@ def train_final_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scores(run.model, _val_test(run.cohorts.rows))
 
 
+def train_with_settings(
+    spark: SparkSession, base_dir: str, settings: Settings = SHORT_RUN, table: str = "labelled_churn_features"
+) -> DataFrame:
+    """Publish the stored table in the catalog, train on it by that name and score val and test rows."""
+    rows = read_examples(spark, base_dir)
+    rows.write.mode("overwrite").option("path", scratch_path(spark, table)).saveAsTable(table)
+    needed = ["user_id", "payment_date", "is_churn", *settings.numeric, *settings.categorical]
+    run = run_training(catalog_feature_table(spark, table, needed), settings)
+    return _scores(run.model, _val_test(run.cohorts.rows))
+
+
 def score_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _examples_run(spark, base_dir)
     return run.model.transform(read_examples(spark, base_dir)).select("user_id", "payment_date", "score")

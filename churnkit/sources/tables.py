@@ -105,6 +105,20 @@ class MissingColumnsError(ValueError):
     """A stored table lacks columns a job requires."""
 
 
+def _require(found: DataFrame, required: list[str], where: str) -> None:
+    missing = [c for c in required if c not in found.columns]
+    if missing:
+        raise MissingColumnsError(f"feature table at {where} lacks columns: {', '.join(missing)}")
+
+
+def catalog_feature_table(spark: SparkSession, name: str, required: list[str] | None = None) -> DataFrame:
+    """A labelled feature table named in the catalog, after checking its required columns."""
+    required = list(required or FEATURE_COLUMNS)
+    found = spark.table(name)
+    _require(found, required, name)
+    return found.select(*required)
+
+
 def load_feature_table(spark: SparkSession, path: str, required: list[str] | None = None) -> DataFrame:
     """Load a stored labelled feature table, checking required columns first.
 
@@ -113,9 +127,7 @@ def load_feature_table(spark: SparkSession, path: str, required: list[str] | Non
     """
     required = list(required or FEATURE_COLUMNS)
     found = spark.read.parquet(path)
-    missing = [c for c in required if c not in found.columns]
-    if missing:
-        raise MissingColumnsError(f"feature table at {path} lacks columns: {', '.join(missing)}")
+    _require(found, required, path)
     wanted = T.StructType([f for f in FEATURE_TABLE.fields if f.name in required])
     return spark.read.schema(wanted).parquet(path).select(*required)
 

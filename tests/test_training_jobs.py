@@ -90,6 +90,22 @@ def test_own_settings(spark):
     assert {f for f, _, _ in run.model.importance()} == {"f_0", "calendar_month"}
 
 
+def test_short_run_on_a_catalog_table(spark):
+    for _ in range(2):  # the second run replaces the table of the first
+        scored = jobs.train_with_settings(spark, FOLDER)
+    assert spark.table("labelled_churn_features").count() == spark.read.parquet(f"{FOLDER}/churn_examples.parquet").count()
+    assert ranking_metrics(scored.where("split = 'test'"), ["split"]).first()["roc_auc"] >= 0.6
+    features = spark.table("labelled_churn_features").select("user_id", "payment_date", "f_0", "f_4", "months_since_signup", "calendar_month").distinct()
+    same = scored.join(features, ["user_id", "payment_date"]).groupBy("f_0", "f_4", "months_since_signup", "calendar_month")
+    assert same.agg(F.countDistinct("score").alias("n")).where("n > 1").count() == 0
+
+
+@pytest.mark.parametrize("wrong", [{"test_frac": 0.6}, {"test_frac": 0.5, "val_frac": 0.5}, {"val_frac": 0.0}, {"numeric": []}, {"n_trials": 0}, {"patience": 0}])
+def test_wrong_settings_are_refused(wrong):
+    with pytest.raises(ValueError):
+        jobs.Settings(**wrong)
+
+
 def test_missing_categories_are_routed_alike_in_training_and_scoring(spark):
     # Rows made up for the test: churn follows from a missing plan or plan 3.
     rows = [(i, float(i % 7), None if i % 5 == 0 else i % 4, int(i % 5 == 0 or i % 4 == 3), "val" if i % 3 == 0 else "train") for i in range(600)]
