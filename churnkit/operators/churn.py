@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import days_us, from_micros, micros, month_diff, utc_month
-from churnkit.operators.timeline import DEFAULT_TARGET_ROWS, is_churn_expr, payment_times, timeline
+from churnkit.operators.timeline import DEFAULT_TARGET_ROWS, is_churn_expr, payment_times, repeat_rows, timeline
 
 DEFAULT_HORIZON_DAYS = 32
 FEATURES = ["f_0", "f_1", "f_2", "f_3", "f_4"]
@@ -100,7 +100,7 @@ def churn_feature_table(
     lt = labelled_times(payments, horizon_days, target_rows, cutoff)
     prof = profiles.select("user_id", *FEATURES)
     with_profile = lt.join(prof, "user_id", "left")
-    rows = with_profile.select("*", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("_copy"))
+    rows = repeat_rows(with_profile, "_copy")
     first_row = (F.col("t_us") == F.col("first_us")) & (F.col("_copy") == 1)
     return rows.select(
         "user_id",

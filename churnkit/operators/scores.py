@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnkit.functions.timefns import micros
 from churnkit.operators.metrics import precision_at_k, ranking_metrics
 from churnkit.operators.ordering import global_positions
+from churnkit.session import checkpointed
 
 SCORE_KEY = ["user_id", "payment_date", "model_version"]
 
@@ -46,16 +47,32 @@ def evaluate_versions(scored: DataFrame) -> DataFrame:
     )
 
 
-def approx_roc_auc(scored: DataFrame, bins: int = 100_000) -> DataFrame:
-    """ROC-AUC per version from a fixed score histogram of ``bins`` cells.
+def approx_roc_auc(scored: DataFrame, quantiles: int = 1000) -> DataFrame:
+    """ROC-AUC per version from a histogram whose cells follow the scores.
 
-    State is bounded by ``bins`` per version whatever the row count; pairs in
-    one cell count one half, so the error is at most half the share of
-    positive/negative pairs sharing a cell.
+    ``quantiles`` approximate quantiles of each version's scores split its score
+    range.  A score equal to a quantile has a cell of its own, so heavy ties stay
+    exact, and the scores between two quantiles share one.  Pairs in one cell count
+    one half, which keeps the error near ``1 / quantiles`` however close together
+    the scores lie.
     """
-    binned = scored.withColumn("_cell", F.least(F.lit(bins - 1), F.floor(F.col("score") * bins)).cast("long"))
-    binned = binned.withColumn("_cell_score", (F.col("_cell") + F.lit(0.5)) / F.lit(float(bins)))
-    rm = ranking_metrics(binned, ["model_version"], score="_cell_score")
+    rows = checkpointed(scored.select("model_version", "score", "is_churn"))
+    ranks = F.array(*[F.lit(i / quantiles) for i in range(quantiles + 1)])
+    edges = rows.groupBy("model_version").agg(
+        F.array_distinct(F.percentile_approx("score", ranks, 20 * quantiles)).alias("_edges")
+    )
+    # Binary search for the number of edges at or below the score.
+    strides = F.array(*[F.lit(1 << i) for i in reversed(range(quantiles.bit_length() + 1))])
+    below = F.aggregate(
+        strides,
+        F.lit(0),
+        lambda n, stride: F.when(F.get("_edges", n + stride - 1) <= F.col("score"), n + stride).otherwise(n),
+    )
+    # One row per model version: a small broadcast.
+    placed = rows.join(F.broadcast(edges), "model_version").withColumn("_below", below)
+    on_edge = F.coalesce(F.get("_edges", F.col("_below") - 1) == F.col("score"), F.lit(False))
+    binned = placed.withColumn("_cell", 2 * F.col("_below") - on_edge.cast("int"))
+    rm = ranking_metrics(binned, ["model_version"], score="_cell", hi=2.0 * quantiles + 3)
     return rm.select("model_version", "rows", "positives", "roc_auc")
 
 

@@ -47,6 +47,16 @@ def payment_times(payments: DataFrame, user: str = "user_id", time: str = "date"
     )
 
 
+def repeat_rows(df: DataFrame, name: str, run: int = 10_000) -> DataFrame:
+    """Each row ``n`` times, numbered from 1 in the column ``name``; ``n`` is a column of ``df``.
+
+    Copies come in runs of ``run``, so that no array holds all copies of one row.
+    """
+    runs = df.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "n", F.lit(run).cast("long"))).alias("_run"))
+    last = F.least(F.col("n"), F.col("_run") + (run - 1))
+    return runs.select("*", F.explode(F.sequence("_run", last)).alias(name)).drop("_run")
+
+
 @dataclass
 class TimeSlices:
     """Equal-width time slices of the users with more than ``target_rows`` times."""

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import days_us, from_micros, micros
 from churnkit.operators import churn
+from churnkit.operators.timeline import repeat_rows
 from churnkit.session import path_exists
 
 BUCKETS = 64
@@ -123,8 +124,7 @@ class UserTableMaintainer:
 
 def _payments_from_times(times: DataFrame) -> DataFrame:
     """Payment rows (user, date) regenerated from stored ``(user, time, count)``."""
-    rows = times.select("user_id", "t_us", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("_k"))
-    return rows.select("user_id", from_micros("t_us").alias("date"))
+    return repeat_rows(times, "_copy").select("user_id", from_micros("t_us").alias("date"))
 
 
 def label_builder(horizon_days: float = churn.DEFAULT_HORIZON_DAYS) -> Callable[[DataFrame, int | None], DataFrame]:

@@ -7,6 +7,7 @@ every neighbour, running count and spell edge crosses slice boundaries.
 import pytest
 
 from churnkit.operators import churn, reports
+from churnkit.operators.timeline import repeat_rows
 from churnkit.plans import payment_jobs as pj
 from churnkit.sources.tables import read_payments, read_profiles
 from tests.oracle import assert_same, data_dir
@@ -22,3 +23,9 @@ def test_sliced_timelines_match_sql(spark, target):
     assert_same(reports.user_churn_summary(p, target_rows=target), base, pj.USER_CHURN_SUMMARY_SQL)
     table = churn.churn_feature_table(p, read_profiles(spark, base), target_rows=target)
     assert_same(table, base, pj.CHURN_FEATURE_TABLE_SQL)
+
+
+def test_copies_of_a_row_come_in_runs(spark):
+    counts = spark.createDataFrame([("a", 1), ("b", 3), ("c", 7)], "k string, n long")
+    got = sorted((r["k"], r["copy"]) for r in repeat_rows(counts, "copy", run=3).collect())
+    assert got == [(k, i + 1) for k, n in (("a", 1), ("b", 3), ("c", 7)) for i in range(n)]

@@ -5,6 +5,8 @@ import math
 
 import pytest
 
+from churnkit.operators.metrics import ranking_metrics
+from churnkit.operators.scores import approx_roc_auc
 from churnkit.plans import payment_jobs as pj
 from churnkit.plans import score_jobs as sj
 from tests.oracle import assert_same, duck_rows, data_dir
@@ -39,6 +41,22 @@ def test_binned_auc_is_close_to_exact(spark, scale):
             assert abs(got["roc_auc"] - auc) <= 0.005
 
 
+def test_binned_auc_of_scores_close_together(spark):
+    """Tiny scores, scores packed around one half, one score for all rows, and a version without churners."""
+    rows = spark.range(20_000).selectExpr("id", "cast(pmod(xxhash64(id), 1000) < 30 + id / 100 as long) as is_churn")
+    scored = rows.selectExpr(
+        "is_churn",
+        "explode(map('tiny', id * 1e-11D, 'packed', 0.5D + id * 1e-12D, 'ties', floor(id / 9000) / 3, 'same', 0.25D)) as (model_version, score)",
+    ).unionByName(spark.sql("select 0L as is_churn, 'calm' as model_version, 0.1D as score"))
+    exact = {r["model_version"]: r for r in ranking_metrics(scored, ["model_version"]).collect()}
+    approx = {r["model_version"]: r for r in approx_roc_auc(scored).collect()}
+    assert approx.keys() == exact.keys()
+    assert exact["tiny"]["roc_auc"] > 0.6 and approx["calm"]["roc_auc"] is None
+    for version in ("tiny", "packed", "ties", "same"):
+        assert approx[version]["positives"] == exact[version]["positives"]
+        assert abs(approx[version]["roc_auc"] - exact[version]["roc_auc"]) < 0.002
+
+
 def _within_rank(values_sorted, value, q):
     n = len(values_sorted)
     lo = bisect.bisect_left(values_sorted, value) + 1
