@@ -1,19 +1,22 @@
 """Quality rules whose cut-offs come with a guarantee on false rejections.
 
-Fixed rules reject very short and very repetitive texts.  On top of them,
-each ratio of :data:`RATIOS` gets a cut-off per stratum (by default the
-language): labelled good documents are the holdout, and a cut-off is used only
-if an exact binomial test shows that it rejects fewer than ``max_loss`` of the
-good documents.  The cut-offs of one ratio are tested from the loosest to the
-strictest and the first failure ends the sequence, so that no correction is
-needed along it; over ratios and strata the error level is split evenly.  With
-too few labels no cut-off passes, and nothing is rejected on weak evidence.
+Fixed rules reject very short and very repetitive texts.  On top of them, the
+ratios of :data:`RATIOS` get cut-offs per stratum (by default the language),
+which together form one rule.  Labelled good documents are the holdout: a rule is
+used only if an exact binomial test shows that it rejects fewer than ``max_loss``
+of the good documents beyond those that the fixed rules reject.  The rules are
+tested from the loosest to the strictest and the first failure ends the sequence,
+so that no correction is needed along it.  The order in which the ratios tighten
+is learned from the bad documents and a few good ones that are left out of the
+tests.  A stratum with too few labels for a test of its own gets the rule
+certified on all strata pooled, as far as its own labels do not speak against it.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ RATIOS = {
 }
 #: Candidate cut-offs from the loosest to the strictest.
 CUTOFFS = [round(0.95 - 0.05 * i, 2) for i in range(18)] + [0.08, 0.06, 0.04, 0.02]
+#: One good document of so many helps to order the rules instead of testing them.
+ORDER_SHARE = 20
 
 
 def _repeated_words(frame: DataFrame) -> DataFrame:
@@ -110,22 +115,74 @@ def binomial_tail(failures: int, trials: int, rate: float) -> float:
     return min(1.0, total)
 
 
-def choose_cutoffs(good: DataFrame, stratum: str, max_loss: float = 0.01, error: float = 0.05) -> dict[tuple[str, str], float]:
-    """The strictest certified cut-off per (stratum, ratio), from measured documents labelled good.
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
-    Only counts per stratum, ratio and cut-off reach the driver.  A null stratum gets no cut-off.
+
+def _order_rules(good: tuple[np.ndarray, np.ndarray], bad: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Rules from the loosest to the strictest, as the number of cut-offs that each ratio has taken.
+
+    The next ratio to tighten is the one that costs the fewest good documents,
+    and among equals the one that can still catch the most bad ones.
+    """
+    taken, rules = np.zeros(len(RATIOS), int), []
+
+    def rejected(documents: tuple[np.ndarray, np.ndarray], rule: np.ndarray) -> int:
+        levels, counts = documents
+        return int(counts[(levels < rule).any(1)].sum())
+
+    def tightened(ratio: int, cuts: int) -> np.ndarray:
+        return np.where(np.arange(len(RATIOS)) == ratio, cuts, taken)
+
+    while open_ratios := [r for r in range(len(RATIOS)) if taken[r] < len(CUTOFFS)]:
+        best = min(
+            open_ratios,
+            key=lambda r: (rejected(good, tightened(r, taken[r] + 1)), -rejected(bad, tightened(r, len(CUTOFFS))), taken[r]),
+        )
+        taken = tightened(best, taken[best] + 1)
+        rules.append(taken)
+    return np.array(rules)
+
+
+def choose_cutoffs(labelled: DataFrame, stratum: str, max_loss: float = 0.01, error: float = 0.05) -> dict[tuple[str, str], float]:
+    """The strictest certified cut-offs per (stratum, ratio), from measured documents with their ``quality``.
+
+    Only counts per stratum and combination of passed cut-offs reach the driver.
+    A null stratum gets no cut-off.
     """
-    counts = [F.count(F.lit(1)).alias("n")]
-    counts += [F.count_if(F.expr(sql) > cut).alias(f"{name}_{i}") for name, sql in RATIOS.items() for i, cut in enumerate(CUTOFFS)]
-    rows = good.where(F.col(stratum).isNotNull()).groupBy(stratum).agg(*counts).collect()
-    level, rate = error / max(1, len(rows) * len(RATIOS)), max_loss / len(RATIOS)
-    chosen = {}
-    for row in rows:
-        for name in RATIOS:
-            for i, cut in enumerate(CUTOFFS):
-                if binomial_tail(row[f"{name}_{i}"], row["n"], rate) > level:
-                    break
-                chosen[row[stratum], name] = cut
+    # A ratio's level is the number of cut-offs it stays within; documents that fixed rules reject are not lost to a cut-off.
+    levels = [
+        F.when(_base_failed(), len(CUTOFFS)).otherwise(sum(F.when(F.expr(sql) <= cut, 1).otherwise(0) for cut in CUTOFFS)).alias(name)
+        for name, sql in RATIOS.items()
+    ]
+    part = F.when(F.col("quality") == 0, "bad").when(F.pmod(F.xxhash64("doc_id", F.lit("order")), F.lit(ORDER_SHARE)) == 0, "order").otherwise("test")
+    placed = labelled.where(F.col(stratum).isNotNull()).select(F.col(stratum).alias("stratum"), part.alias("part"), *levels)
+    rows = placed.groupBy("stratum", "part", *RATIOS).count().collect()
+
+    def documents(part: str, value: object = None) -> tuple[np.ndarray, np.ndarray]:
+        chosen = [r for r in rows if r["part"] == part and value in (None, r["stratum"])]
+        return np.array([[r[name] for name in RATIOS] for r in chosen], int).reshape(-1, len(RATIOS)), np.array([r["count"] for r in chosen], int)
+
+    rules = _order_rules(documents("order"), documents("bad"))
+    strata = sorted({r["stratum"] for r in rows if r["part"] == "test"})
+    level = error / (len(strata) + 1)
+
+    def losses(value: object = None) -> tuple[list[int], int]:
+        levels, counts = documents("test", value)
+        return [int(counts[(levels < rule).any(1)].sum()) for rule in rules], int(counts.sum())
+
+    def passed(lost: list[int], trials: int) -> int:
+        return next((i for i, n in enumerate(lost) if binomial_tail(n, trials, max_loss) > level), len(lost))
+
+    pooled, chosen = passed(*losses()), {}
+    for value in strata:
+        lost, trials = losses(value)
+        if binomial_tail(0, trials, max_loss) > level:
+            certified = min(pooled, next((i for i, n in enumerate(lost) if n > max_loss * trials), len(lost)))
+        else:
+            certified = passed(lost, trials)
+        if certified:
+            chosen |= {(value, name): CUTOFFS[cuts - 1] for name, cuts in zip(RATIOS, rules[certified - 1], strict=True) if cuts}
     return chosen
 
 
@@ -144,13 +201,12 @@ def judge_quality(
     gives an empty result; repeated rows are judged alike.
     """
     measured = stored(measure_texts(docs, keep=[stratum]), "text-measures")
-    good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    cutoffs = choose_cutoffs(measured.join(good, "doc_id", "left_semi"), stratum, max_loss, error)
+    known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality is not null")
+    cutoffs = choose_cutoffs(measured.join(known, "doc_id"), stratum, max_loss, error)
     broken = [
         F.when((F.col(stratum) == value) & (F.expr(RATIOS[name]) > cut), F.lit(name))
         for (value, name), cut in sorted(cutoffs.items())
     ]
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.select(
         "doc_id",
         "n_words",
@@ -158,7 +214,7 @@ def judge_quality(
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        base_failed.alias("base_failed"),
+        _base_failed().alias("base_failed"),
         F.array_compact(F.array(*broken, F.lit(None).cast("string"))).alias("broken_rules"),
     )
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))

@@ -43,6 +43,16 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     assert not any(kept[i] for i in range(600, 640))
 
 
+def test_default_loss_rejects_junk_in_large_and_small_languages(spark):
+    good = [prose(i, 80) for i in range(900)]
+    junk = [" ".join(w + "#" for w in prose(i, 80).split()) for i in range(60)]
+    # Two languages of 750 and 150 good documents; only the first can be certified by itself.
+    docs = documents(spark, good + junk, ["en", "en", "en", "en", "en", "es"])
+    labels = spark.createDataFrame([(i, int(i < 900)) for i in range(930)], "doc_id long, quality int")
+    rows = judge_quality(docs, labels).collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(900))
+
+
 def test_few_labels_reject_nothing_and_empty_tables_work(spark):
     docs, labels = documents(spark, [prose(1, 80) + " ### ### ###"] * 3), spark.createDataFrame([(0, 1)], "doc_id long, quality int")
     assert all(r.kept for r in judge_quality(docs, labels).collect())
