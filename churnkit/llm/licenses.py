@@ -6,6 +6,8 @@ unless ``t / (2 - t) <= a / b <= (2 - t) / t``, which rules out most templates
 by size alone.  A passage that reaches t must also hold one of any
 ``b - min_overlap + 1`` pairs of the template; the pairs with the longest words
 serve as these anchors, and texts without any anchor word are passed over.
+Besides lines and paragraphs, passages are runs of words that lie around an anchor
+pair as the template does, so a licence is found inside longer text as well.
 Everything happens inside the document's row, so nothing is shuffled.
 """
 
@@ -61,27 +63,107 @@ TEMPLATES = [
         "IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
         "PERFORMANCE OF THIS SOFTWARE.",
     ),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    (
+        "GPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+        "Free Software Foundation; either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "GPL-2.0",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+        "Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-2.1",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+        "by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "
+        '"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF '
+        "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+        "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+        "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR "
+        "BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
+        "TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF "
+        "THE POSSIBILITY OF SUCH DAMAGE.",
+    ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        'written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+        "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR "
+        "A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+        "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+        "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+        "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+        "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+        "DAMAGE.",
+    ),
 ]
 
-NOT_WORD = "[^\\p{L}\\p{N}]+"
+#: Lengths of the compared runs of words, relative to the template: a copy may have gained or lost words.
+STRETCHES = (0.7, 0.8, 0.9, 1.0, 1.12, 1.25, 1.4)
 
-
-def _pairs(words: list[str]) -> list[str]:
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+NOT_WORD = "[^\\p{L}\\p{N}]+"
 
 
-def _template_rows(templates: list[tuple[str, str]], likeness: float) -> tuple[list[dict], list[str]]:
-    """Templates with their word pairs, and the anchor words of all of them."""
-    rows, anchors = [], set()
-    for licence, text in templates:
-        pairs = _pairs(re.findall(r"[^\W_]+", text.lower()))
+def _template_rows(templates: list[tuple[str, str]], likeness: float) -> tuple[list[dict], dict[str, list[list[int]]]]:
+    """Templates with their word pairs; and for each anchor pair, the templates and the places where it stands in them."""
+    rows, anchors = [], {}
+    for number, (licence, text) in enumerate(templates):
+        words = re.findall(r"[^\W_]+", text.lower())
+        sequence = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+        pairs = sorted(set(sequence))
         if not pairs:
             raise ValueError(f"template of {licence} has fewer than two words")
-        rows.append({"license": licence, "pairs": pairs})
+        rows.append({"license": licence, "pairs": pairs, "length": len(sequence)})
         needed = math.ceil(likeness / (2 - likeness) * len(pairs))
         by_rarity = sorted(pairs, key=lambda p: (-max(map(len, p.split())), p))
-        anchors |= {max(p.split(), key=len) for p in by_rarity[: len(pairs) - needed + 1]}
-    return rows, sorted(anchors)
+        for pair in by_rarity[: len(pairs) - needed + 1]:
+            anchors.setdefault(pair, []).extend([number, i] for i, p in enumerate(sequence) if p == pair)
+    return rows, anchors
 
 
 def _words(text: Column) -> Column:
@@ -93,15 +175,18 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id, licenses, license, likeness``: all licences found in a document, and the closest one.
 
-    Passages are the whole text, its paragraphs (between blank lines) and its
-    lines.  Documents without a licence, null and empty texts have an empty
-    list and nulls.  The templates travel inside the plan; they are a short
-    list made by hand, not data.
+    Passages are the whole text, its paragraphs (between blank lines), its lines,
+    and runs of about a template's length around each anchor pair, across lines and
+    paragraphs.  Licences that differ in few words, such as two versions, can be
+    found together; the closest one tells which it is.  Documents without a
+    licence, null and empty texts have an empty list and nulls.  The templates
+    travel inside the plan; they are a short list made by hand, not data.
     """
     rows, anchors = _template_rows(templates, likeness)
-    known = F.from_json(F.lit(json.dumps(rows)), "array<struct<license: string, pairs: array<string>>>")
+    known = F.from_json(F.lit(json.dumps(rows)), "array<struct<license: string, pairs: array<string>, length: int>>")
+    places = F.from_json(F.lit(json.dumps(anchors)), "map<string, array<array<int>>>")
     most_words = math.ceil(max(len(r["pairs"]) for r in rows) * (2 - likeness) / likeness)
-    anchor_words = F.array(*[F.lit(word) for word in anchors])
+    anchor_words = F.array(*[F.lit(word) for word in sorted({max(pair.split(), key=len) for pair in anchors})])
 
     text = F.coalesce(F.col("text"), F.lit(""))
     marked = docs.select("doc_id", text.alias("_text"), F.arrays_overlap(_words(text), anchor_words).alias("_may"))
@@ -111,30 +196,43 @@ def scan_licenses(
     worded = F.filter(
         F.transform(passages, _words), lambda words: F.arrays_overlap(words, anchor_words)
     )
-    pair_sets = F.transform(
-        worded,
-        lambda words: F.array_distinct(
-            F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: F.concat_ws(" ", F.get(words, i), word))
-        ),
-    )
-    marked = marked.select("doc_id", F.when(F.col("_may"), pair_sets).otherwise(F.array()).alias("_sets"))
+
+    def pairs_of(words: Column) -> Column:
+        return F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: F.concat_ws(" ", F.get(words, i), word))
+
+    # The whole text comes first among the passages; its pairs stay in order, for the runs around anchors.
+    sequences = F.transform(worded, pairs_of)
+    marked = marked.select("doc_id", F.when(F.col("_may"), sequences).otherwise(F.array()).alias("_sequences"))
     ratio = likeness / (2 - likeness)
 
+    def hit(pairs: Column, template: Column) -> Column:
+        common = F.size(F.array_intersect(pairs, template["pairs"]))
+        return F.struct((2.0 * common / (F.size(pairs) + F.size(template["pairs"]))).alias("likeness"), template["license"].alias("license"))
+
     def compare(pairs: Column) -> Column:
         fitting = F.filter(
             known,
             lambda t: (F.size(pairs) >= F.size(t["pairs"]) * ratio) & (F.size(pairs) * ratio <= F.size(t["pairs"])),
         )
-        return F.transform(
-            fitting,
-            lambda t: F.struct(
-                (2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))).alias("likeness"),
-                t["license"].alias("license"),
-            ),
+        return F.transform(fitting, lambda t: hit(pairs, t))
+
+    def compare_runs(sequence: Column) -> Column:
+        anchored = F.filter(F.transform(sequence, lambda pair, i: F.when(pair.isin(*anchors), F.struct(pair.alias("pair"), i.alias("at")))), lambda a: a.isNotNull())
+        # A run is its start times the number of templates, plus the template's number.
+        runs = F.flatten(
+            F.transform(anchored, lambda a: F.transform(places[a["pair"]], lambda p: F.greatest(a["at"] - p[1], F.lit(0)).cast("long") * len(rows) + p[0]))
         )
 
-    small = F.filter("_sets", lambda pairs: F.size(pairs).between(1, most_words))
-    found = F.filter(F.flatten(F.transform(small, compare)), lambda hit: hit["likeness"] >= likeness)
+        def stretched(run: Column) -> Column:
+            start, template = (F.floor(run / len(rows)) + 1).cast("int"), known[(run % len(rows)).cast("int")]
+            lengths = F.array_distinct(F.array(*[F.round(template["length"] * stretch).cast("int") for stretch in STRETCHES]))
+            return F.transform(lengths, lambda n: hit(F.array_distinct(F.slice(sequence, start, n)), template))
+
+        return F.flatten(F.transform(F.array_distinct(runs), stretched))
+
+    small = F.filter(F.transform("_sequences", F.array_distinct), lambda pairs: F.size(pairs).between(1, most_words))
+    hits = F.concat(F.flatten(F.transform(small, compare)), F.flatten(F.transform(F.slice("_sequences", 1, 1), compare_runs)))
+    found = F.filter(hits, lambda hit: hit["likeness"] >= likeness)
     return marked.select("doc_id", found.alias("_found")).select(
         "doc_id",
         F.array_sort(F.array_distinct(F.col("_found.license"))).alias("licenses"),

@@ -2,7 +2,7 @@
 
 import re
 
-from churnkit.llm.licenses import TEMPLATES, scan_licenses
+from churnkit.llm.licenses import STRETCHES, TEMPLATES, scan_licenses
 from tests.llm.samples import ODD, documents, prose
 
 
@@ -18,6 +18,14 @@ def plain(text, likeness=0.8):
             a, b = pairs(passage), pairs(template.lower())
             if a and 2 * len(a & b) / (len(a) + len(b)) >= likeness:
                 found.add(licence)
+    words = re.findall(r"[^\W_]+", text.lower())
+    for licence, template in TEMPLATES:
+        size, b = len(re.findall(r"[^\W_]+", template)), pairs(template.lower())
+        for n in {round((size - 1) * stretch) for stretch in STRETCHES}:
+            for start in range(len(words) - 1 if set(words) & {"license", "licensed", "software"} else 0):
+                a = set(zip(words[start : start + n], words[start + 1 : start + n + 1], strict=False))
+                if 2 * len(a & b) / (len(a) + len(b)) >= likeness:
+                    found.add(licence)
     return sorted(found)
 
 
@@ -32,5 +40,18 @@ def test_matches_plain_scan(spark):
     assert all((r.license in r.licenses) if r.licenses else (r.license is None) for r in got.values())
 
 
+def test_licences_inside_longer_text(spark):
+    mit, isc = TEMPLATES[9][1], TEMPLATES[10][1]
+    bsd = next(t for name, t in reversed(TEMPLATES) if name == "BSD-3-Clause")
+    # As in the real files, blank lines divide the conditions from the disclaimer.
+    parted = [re.sub(r" (The above copyright|THE SOFTWARE IS|THIS SOFTWARE IS|[123]\. )", r"\n\n\1", t) for t in (mit, isc, bsd)]
+    texts = [f"{prose(i, 90)}\n\n{t}\n\n{prose(i + 9, 400)}" for i, t in enumerate(parted)]
+    texts += [f"{prose(20, 30)} this text is released under the MIT License and {prose(21, 40)}", prose(22, 400)]
+    texts += [f"/* {prose(23, 9)} This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not\n"
+              f" * distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/. */ {prose(24, 99)}"]
+    got = {r.doc_id: r.license for r in scan_licenses(documents(spark, texts)).collect()}
+    assert got == {0: "MIT", 1: "ISC", 2: "BSD-3-Clause", 3: "MIT", 4: None, 5: "MPL-2.0"}
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
