@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.words import ALPHANUMERIC, Lookup, Words, hash_words, text_pieces
@@ -220,15 +220,22 @@ def _search(docs: DataFrame, items: Items, vectors: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, cosine double, common_share double, kind string")
 
 
+def _without_case(text: str) -> Column:
+    """Lower case, with ss for ß, whose upper case is SS."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+
+
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, cosine, common_share, kind`` for every document and item that it contains.
 
     A ``copy`` has at least ``COPY_SHARE`` of the item's words in order; a
     ``paraphrase`` has ``PARAPHRASE_SHARE`` of them and the item's answer.
-    Letters and digits count, the case of A to Z does not.  Null and empty texts
+    Letters and digits count, their case does not, in any alphabet.  Null and empty texts
     contain nothing, and null or empty items are contained in nothing.  A row
     without ``doc_id`` is reported with a null id.  Repeated rows repeat their hits.
     """
+    docs = docs.withColumn("text", _without_case("text"))
+    benchmark = benchmark.withColumns({c: _without_case(c) for c in ("text", "answer") if c in benchmark.columns})
     blocks = -(-benchmark.count() // ITEM_BLOCK)
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, cosine double, common_share double, kind string")
     for block in range(blocks):

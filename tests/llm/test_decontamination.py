@@ -31,6 +31,14 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
     assert found == {**{(i, i): "copy" for i in range(20)}, **{(i, i): "paraphrase" for i in range(20, 30)}, (80, 0): "copy"}
 
 
+def test_case_of_accented_letters_does_not_count(spark):
+    items = [sentence_item(i).replace("w", accent) for i, accent in enumerate(["é", "ñ", "ü", "ß"])]
+    texts = [f"{prose(i + 50, 80)}\n{item.upper()}\n{prose(i + 90, 80)}" for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    hits = find_benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.kind) for r in hits} == {(i, i, "copy") for i in range(4)}
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["a b c"]), spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")
     assert find_benchmark_leaks(docs.limit(0), benchmark).count() == 0
