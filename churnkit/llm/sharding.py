@@ -3,8 +3,9 @@
 The documents are split again and again, each time at the weighted median of
 the dimension along which the node is widest, until every leaf has its share of
 the bytes.  Only sums per node and value range reach the driver.  Copies of a
-text have the same place in the tree and stay together, unless they are so many
-that a shard could not hold them.
+text with the same metadata have the same place in the tree and stay together,
+unless they fill more than ``WHOLE_SHARE`` of a shard: a cut beside so large a
+group would make the shards uneven.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from churnkit.llm.text import stored
 TIE_BITS = 36
 PLACE_BITS = 24
 RANGES = 1024
+#: Copies of a text are kept together up to this share of a shard's bytes.
+WHOLE_SHARE = 0.05
 
 
 @dataclass
@@ -122,8 +125,9 @@ def assign_shards(
     whole = meta.agg(F.sum("size").alias("total"), *[f(c).cast("double").alias(f"{k}_{c}") for c in numeric for k, f in (("lo", F.min), ("hi", F.max))]).first()
     slack = (whole["total"] or 0) / shards / 500
 
-    # At most shards * 500 texts have this many bytes in copies, so this list is small whatever the input.
-    heavy = meta.groupBy("copy").agg(F.sum("size").alias("w")).where(F.col("w") > slack).select("copy", F.lit(True).alias("heavy"))
+    # At most shards / WHOLE_SHARE texts have this many bytes in copies, so this list is small whatever the input.
+    most = WHOLE_SHARE * (whole["total"] or 0) / shards
+    heavy = meta.groupBy("copy").agg(F.sum("size").alias("w")).where(F.col("w") > most).select("copy", F.lit(True).alias("heavy"))
     single = F.xxhash64("doc_id", F.lit(1))
     tie = F.pmod(F.when(F.col("heavy"), single).otherwise(F.xxhash64("copy", F.lit(1))), F.lit(1 << TIE_BITS))
     codes = [

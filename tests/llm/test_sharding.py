@@ -32,6 +32,15 @@ def test_equal_bytes_and_copies_together(spark):
     assert all(len(s) == 1 for s in shard_of.values())
 
 
+def test_copies_stay_together_by_size_and_language(spark):
+    # 600 of the 1,800 texts occur twice, each pair with about half a per cent of a shard.
+    texts = [prose(i % 1800, 10 + i % 1800 % 37) for i in range(2400)]
+    rows = assign_shards(documents(spark, texts, ["en", "de", None, "fr"]), 7).collect()
+    check(rows, texts, 7, 0.02)
+    shard_of = {r.doc_id: r.shard for r in rows}
+    assert [i for i in range(600) if shard_of[i] != shard_of[i + 1800]] == []
+
+
 def test_a_huge_group_of_copies_is_split(spark):
     texts = ["the same text again and again"] * 3000 + [prose(i, 9) for i in range(1000)]
     check(assign_shards(documents(spark, texts), 8).collect(), texts, 8, 0.03)
