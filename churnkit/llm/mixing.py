@@ -153,8 +153,10 @@ def mix_documents(
     """``doc_id, tokens, posterior, rate, kept`` for every row of ``docs``.
 
     ``examples`` has ``doc_id`` and ``domain``; ``targets`` gives each domain's
-    share of the kept tokens, and domains without a target get none.  The total is
-    the largest that needs no document twice.  ``rate`` is the chance of keeping a
+    share of the kept tokens, and domains without a target get none.  The total
+    follows from the domain with the largest share, which stays whole; the other
+    shares are upper limits, so a scarce or absent domain falls short of its share
+    and costs no documents of the others.  ``rate`` is the chance of keeping a
     document, and ``kept`` draws it by a hash of ``doc_id``.  Null and empty texts
     have no tokens and follow the rate of their posterior; without examples, all
     rates are 1.
@@ -174,11 +176,12 @@ def mix_documents(
     if count:
         there = expected(F.lit(1.0))
         share = np.array([targets.get(d, 0.0) for d in model.domains])
-        wanted = share > 0
-        total = (there[wanted] / share[wanted]).min() if wanted.any() else 0.0
+        largest = (share > 0) & (share == share.max())
+        total = (there[largest] / share[largest]).max() if largest.any() else 0.0
+        goal = np.minimum(total * share, there)
         for _ in range(steps):
             now = expected(_rate(errors, pull)) if errors else there
-            error = (now - total * share) / np.maximum(there, 1.0)
+            error = (now - goal) / np.maximum(there, 1.0)
             if errors and np.abs(error - errors[-1]).max() < tolerance:
                 break
             errors.append(error.tolist())

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from churnkit.llm.mixing import mix_documents
 from tests.llm.samples import ODD, documents, prose
 
@@ -38,6 +40,18 @@ def test_targets_are_met(spark):
     assert sum(r.kept for r in rows if r.doc_id < 900 and kinds[r.doc_id] == "plain") >= 290
 
 
+def test_scarce_and_absent_domains_cost_no_other_documents(spark):
+    texts, kinds = corpus()
+    docs = documents(spark, texts)
+    examples = spark.createDataFrame([*enumerate(kinds)], "doc_id long, domain string").where("domain != 'marked'")
+    plain = {i for i, kind in enumerate(kinds) if kind == "plain"}
+    for noisy in (0, 3):
+        some = docs.where(F.col("doc_id").isin(*plain, *[i for i, kind in enumerate(kinds) if kind == "noisy"][:noisy]))
+        rows = mix_documents(some, examples, {"plain": 0.9, "noisy": 0.1}).collect()
+        assert len(rows) == len(plain) + noisy
+        assert sum(r.rate for r in rows if r.doc_id in plain) > 0.99 * len(plain)
+
+
 def test_without_examples_everything_stays(spark):
     docs, none = documents(spark, ["a", None]), spark.createDataFrame([], "doc_id long, domain string")
     assert [r.kept for r in mix_documents(docs, none, {"a": 1.0}).collect()] == [True, True]
