@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import decontamination, language_id, licenses, line_dedup, mixing, near_dedup, quality_rules, sharding, token_files, url_rules
+from churnkit.llm import (
+    chat_format,
+    decontamination,
+    filter_audit,
+    language_id,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    periodic_runs,
+    quality_rules,
+    sharding,
+    token_files,
+    url_rules,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +111,44 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """A rate for every document, so that clean, poor and toxic text reach their target shares."""
     return mixing.mix_documents(_table(spark, folder, "documents"), labelled_domains(spark, folder), DOMAIN_TARGETS)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes, per language and for every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format conversation records for training, read them back, and describe the turns and the learned text."""
+    chats = chat_format.format_chats(chat_format.read_turns(records).select("conv_id", "turns"))
+    line = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    size = chats.select("conv_id", "loss_spans", "formatted", F.length("formatted").cast("long").alias("formatted_chars"))
+    return chat_format.read_chats(size, "formatted_chars").select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.encode(F.array_join(line, ""), "UTF-8"), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2(F.encode("loss_text", "UTF-8"), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs and the strongest of them, and the hash of the text without repeated periods."""
+    found = periodic_runs.find_periodic_runs(docs)
+    best = F.aggregate(
+        "runs",
+        F.lit(None).cast("struct<start:long,length:long,period:long>"),
+        lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best),
+    )
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.encode(F.array_join(line, ""), "UTF-8"), 256).alias("runs_sha256"),
+        F.sha2(F.encode("collapsed", "UTF-8"), 256).alias("collapsed_sha256"),
+    )
