@@ -9,9 +9,11 @@ asked for, and plain Zstandard tools can still unpack the whole file.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnkit.llm.text import stored
+from churnkit.llm.text import arrow_batches, stored
 from churnkit.llm.words import text_pieces
 from churnkit.session import scratch_path
 
@@ -32,7 +34,9 @@ SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 END_ID = 0
 #: More text at a time repeats more words, which saves encoding, but takes more memory.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+#: Documents that a task holds at a time.
+BATCH_ROWS = 1000
 NO_ID = np.iinfo(np.int64).min
 MANIFEST = "path string, part int, width int, n_docs long, n_tokens long"
 
@@ -107,6 +111,13 @@ class Encoder:
         return out
 
 
+@cache
+def _encoder(path: str) -> Encoder:
+    """One encoder for each worker process.  It starts no threads, since Spark runs a task on every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(path)
+
+
 def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pyarrow.fs.LocalFileSystem(), path)
 
@@ -171,7 +182,7 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder = Encoder(tokenizer)
+                encoder = _encoder(tokenizer)
                 path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.zst"
                 fs, local = _file_system(path)
                 fs.create_dir(local.rpartition("/")[0], recursive=True)
@@ -188,7 +199,8 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist([row], pa.schema([("path", pa.string()), ("part", pa.int32()), ("width", pa.int32()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.mapInArrow(write, MANIFEST), "token-manifest")
+    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+        return stored(ordered.mapInArrow(write, MANIFEST), "token-manifest")
 
 
 def read_token_files(files: DataFrame, doc_ids: list[int] | None = None) -> DataFrame:
