@@ -34,7 +34,9 @@ SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 END_ID = 0
 #: More text at a time repeats more words, which saves encoding, but takes more memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
+#: Encoded words that an encoder remembers before it starts anew.
+KNOWN_WORDS = 1_000_000
 #: Documents that a task holds at a time.
 BATCH_ROWS = 1000
 NO_ID = np.iinfo(np.int64).min
@@ -42,7 +44,7 @@ MANIFEST = "path string, part int, width int, n_docs long, n_tokens long"
 
 
 class Encoder:
-    """Encodes texts exactly as the tokenizer would, but each distinct word of a batch only once.
+    """Encodes texts exactly as the tokenizer would, but remembers the words it has encoded.
 
     The tokenizer never joins characters across the start of a single space
     that follows a visible character, so a text may be cut there.  Texts with a
@@ -58,6 +60,24 @@ class Encoder:
         self.opens_word = np.zeros(size, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.opens_word[i] = token.startswith("Ġ")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.starts = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """A number for each of some distinct words; ``ids[starts[number]:starts[number + 1]]`` encodes it after a space."""
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self._forget()
+            new = words
+        if new:
+            ids = np.concatenate(self._whole([" " + " ".join(new[i : i + 500]) for i in range(0, len(new), 500)]))
+            opens = np.flatnonzero(self.opens_word[ids])
+            self.starts = np.concatenate([self.starts[:-1], len(self.ids) + np.append(opens, len(ids))])
+            self.ids = np.concatenate([self.ids, ids])
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         out, group, size = [], [], 0
@@ -75,13 +95,12 @@ class Encoder:
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         codes, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
         firsts = np.unique(codes[bounds[:-1]])  # the first word of a text has no space before it
-        joined = [" " + " ".join(distinct[i : i + 500]) for i in range(0, len(distinct), 500)]
-        ids = np.concatenate(self._whole(joined))
-        opens = np.append(np.flatnonzero(self.opens_word[ids]), len(ids))
+        numbers = self._numbers(distinct)
         first_ids = self._whole([distinct[i] for i in firsts])
-        starts = np.concatenate([opens[:-1], len(ids) + np.cumsum([0, *map(len, first_ids)])[:-1]])
-        lengths = np.concatenate([np.diff(opens), [len(x) for x in first_ids]])
-        ids = np.concatenate([ids, *first_ids])
+        first_lengths = np.array([len(x) for x in first_ids])
+        starts = np.concatenate([self.starts[numbers], len(self.ids) + np.cumsum(first_lengths) - first_lengths])
+        lengths = np.concatenate([self.starts[numbers + 1] - self.starts[numbers], first_lengths])
+        ids = np.concatenate([self.ids, *first_ids])
         codes = codes.copy()
         codes[bounds[:-1]] = len(distinct) + np.searchsorted(firsts, codes[bounds[:-1]])
         out = []
