@@ -271,6 +271,7 @@ class _Fit:
                 tree.splits[n] = {
                     "feature": int(features[f]), "kind": "cat" if categorical[f] else "num", "threshold_bin": int(cut),
                     "left_codes": sorted(bins.tolist()) if categorical[f] else [], "default_left": bool(missing_left), "gain": float(gain[i, best[i]]),
+                    "left_share": float(lh[i, f, cut, missing_left] / total_h[i]),
                 }
                 nodes_below += [2 * n + 1, 2 * n + 2]
             at = place[np.minimum(node, len(place) - 1)]

@@ -19,9 +19,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.operators import churn, metrics, splitting, tuning
+from churnkit.operators import backtest, churn, metrics, splitting, tuning
 from churnkit.operators.boosting import MAX_FIT_ROWS, BoostedTreesModel, BoostParams, train_boosted_trees
 from churnkit.operators.encoding import CATEGORICAL, NUMERIC
+from churnkit.operators.explanations import explain_scores
 from churnkit.session import scratch_path, shared_dir
 from churnkit.sources.sinks import append_rows, replace_table
 from churnkit.sources.tables import (
@@ -201,6 +202,18 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, feature_type string, gain double, rank long")
 
 
+def explain_churn_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each val and test score with the share that every feature has in its log-odds."""
+    run = _examples_run(spark, base_dir)
+    explained = explain_scores(run.model, _val_test(run.cohorts.rows))
+    return explained.select("user_id", "payment_date", "score", "base", "contributions")
+
+
+def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How models trained at each half-year with fixed settings did over the next six months."""
+    return backtest.walk_forward_backtest(read_examples(spark, base_dir), FIXED)
+
+
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the final model, reload it in a new session and score with both."""
     run = _examples_run(spark, base_dir)
