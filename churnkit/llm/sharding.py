@@ -1,106 +1,75 @@
 """Shards of nearly equal size, as the leaves of a k-d tree over document metadata.
 
-The documents are split again and again, each time at the weighted median of
-the dimension along which the node is widest, until every leaf has its share of
-the bytes.  Only sums per node and value range reach the driver.  Copies of a
-text with the same metadata have the same place in the tree and stay together,
-unless they fill more than ``WHOLE_SHARE`` of a shard: a cut beside so large a
-group would make the shards uneven.
+All copies of a text form one unit.  The units are split again and again, each
+time at the weighted median of the dimension along which the node is widest,
+until every leaf has its share of the bytes.  The medians come from a histogram
+that Spark sums over fine cells of the metadata; its size depends on the number
+of shards, not on the number of documents.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.text import stored
 
-TIE_BITS = 36
-PLACE_BITS = 24
-RANGES = 1024
-#: Copies of a text are kept together up to this share of a shard's bytes.
-WHOLE_SHARE = 0.05
-
-
-@dataclass
-class Node:
-    """Holds ``shards`` shards from number ``first`` on; once split, codes of ``dimension`` below ``cut`` go left."""
+#: Cells of the histogram before heavy ones are divided, as a power of two over all dimensions.
+CELL_BITS = 16
+#: A cut may miss its place by this part of a shard.
+PIECES = 500
 
-    first: int
-    shards: int
-    dimension: str | None = None
-    cut: int = 0
-    left: Node | None = None
-    right: Node | None = None
 
-    def leaves(self) -> list[Node]:
-        return [self] if self.left is None else self.left.leaves() + self.right.leaves()
+def _place(value: Column, kind: str, low: float, high: float, bits: int) -> Column:
+    """A value's place along its dimension: numbers on a logarithmic scale, strings by hash, nulls first."""
+    if kind == "string":
+        place = F.pmod(F.xxhash64(value), F.lit((1 << bits) - 1))
+    else:
+        share = F.log1p(value.cast("double") - low) / max(float(np.log1p(high - low)), 1e-9)
+        place = F.floor(share * ((1 << bits) - 2))
+    return F.coalesce(place.cast("int") + 1, F.lit(0))
 
-    def number(self) -> Column:
-        """The first shard of the leaf that a row falls into."""
-        if self.left is None:
-            return F.lit(self.first)
-        return F.when(F.col(self.dimension) < self.cut, self.left.number()).otherwise(self.right.number())
 
+def _fill(weights: np.ndarray, goal: float, slack: float) -> np.ndarray:
+    """Which units go left: those before the cut at ``goal``.
 
-def _place(value: Column, kind: str, low: float, high: float) -> Column:
-    """A value's place along its dimension in ``PLACE_BITS`` bits; nulls come first."""
-    if kind == "string":
-        place = F.when(value.isNotNull(), F.pmod(F.xxhash64(value), F.lit((1 << PLACE_BITS) - 1)) + 1)
-    else:
-        share = (value.cast("double") - low) / max(high - low, 1e-9)
-        place = F.least(F.greatest((share * ((1 << PLACE_BITS) - 2)).cast("long") + 1, F.lit(1)), F.lit((1 << PLACE_BITS) - 1))
-    return F.coalesce(place, F.lit(0)).cast("long")
-
-
-def _find_cuts(rows: DataFrame, root: Node, open_nodes: list[Node], slack: float) -> None:
-    """Set dimension and cut of every open node, narrowing the range around each median until it is within ``slack``."""
-    dimensions = [c for c in rows.columns if c.startswith("code_")]
-    weight = F.col("size").cast("double")
-    sums = [F.sum(weight).alias("w")]
-    for d in dimensions:
-        x = F.shiftright(F.col(d), TIE_BITS).cast("double") / (1 << PLACE_BITS)
-        sums += [F.min(d).alias(f"lo_{d}"), F.max(d).alias(f"hi_{d}"), F.sum(weight * x).alias(f"m_{d}"), F.sum(weight * x * x).alias(f"q_{d}")]
-    stats = {r["node"]: r for r in rows.groupBy(root.number().alias("node")).agg(*sums).collect()}
-    search = {}
-    for node in open_nodes:
-        if (s := stats.get(node.first)) is None:
-            node.dimension, node.cut = dimensions[0], 0
+    A unit that lies across the cut and is too heavy to stand on either side of
+    it takes one side, and the cut moves so that others even it out.  If none
+    of these cuts comes within ``slack``, the nearest one counts.
+    """
+    left, rest = np.zeros(len(weights), bool), np.arange(len(weights))
+    best, error = left, goal
+    while len(rest) and error > slack:
+        sums = np.cumsum(weights[rest])
+        k = min(int(np.searchsorted(sums, goal)), len(rest) - 1)
+        over, weight = sums[k] - goal, weights[rest[k]]
+        if min(abs(over), abs(weight - over)) < error:
+            error, best = min(abs(over), abs(weight - over)), left.copy()
+            best[rest[: k + (abs(over) <= abs(weight - over))]] = True
+        if weight <= goal:
+            left[rest[k]] = True
+            goal -= weight
+        rest = np.delete(rest, k)
+    return best
+
+
+def _split(places: np.ndarray, weights: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of every cell; ``places`` has a column per dimension and a last one that orders cells of equal places."""
+    shard, slack = np.zeros(len(weights), np.int64), weights.sum() / shards / PIECES
+    nodes = [(np.arange(len(weights)), 0, shards)]
+    while nodes:
+        cells, first, size = nodes.pop()
+        shard[cells] = first
+        if size == 1 or not len(cells):
             continue
-        spread = {d: s[f"q_{d}"] / s["w"] - (s[f"m_{d}"] / s["w"]) ** 2 for d in dimensions}
-        node.dimension = max(dimensions, key=lambda d: spread[d])
-        goal = s["w"] * (node.shards // 2) / node.shards
-        search[node.first] = [node, s[f"lo_{node.dimension}"], s[f"hi_{node.dimension}"] + 1, goal]
-    number = root.number()
-    while search:
-        code, low, width = F.lit(None).cast("long"), F.lit(None).cast("long"), F.lit(None).cast("long")
-        for first, (node, lo, hi, _) in search.items():
-            here = number == first
-            code, low = F.when(here, F.col(node.dimension)).otherwise(code), F.when(here, F.lit(lo)).otherwise(low)
-            width = F.when(here, F.lit(-(-(hi - lo) // RANGES))).otherwise(width)
-        part = F.expr("(_code - _low) div _width")
-        placed = rows.select(number.alias("node"), code.alias("_code"), low.alias("_low"), width.alias("_width"), "size")
-        inside = placed.where("_code >= _low").select("node", part.alias("part"), "size").where(F.col("part") < RANGES)
-        totals: dict[int, dict[int, int]] = {}
-        for r in inside.groupBy("node", "part").agg(F.sum("size").alias("w")).collect():
-            totals.setdefault(r["node"], {})[r["part"]] = r["w"]
-        for first in list(search):
-            node, lo, hi, goal = search[first]
-            step = -(-(hi - lo) // RANGES)
-            for part_number in sorted(totals[first]):
-                inside_part = totals[first][part_number]
-                if goal <= inside_part:
-                    break
-                goal -= inside_part
-            start = lo + part_number * step
-            if inside_part <= slack or step == 1:
-                node.cut = start if goal < inside_part / 2 else start + step
-                del search[first]
-            else:
-                search[first] = [node, start, min(hi, start + step), goal]
+        here, weight = places[cells], weights[cells]
+        mean = (here * weight[:, None]).sum(0) / weight.sum()
+        widest = int(((here - mean) ** 2 * weight[:, None]).sum(0)[:-1].argmax())
+        order = np.lexsort((here[:, -1], here[:, widest]))
+        left = _fill(weight[order], weight.sum() * (size // 2) / size, slack)
+        nodes += [(cells[order[left]], first, size // 2), (cells[order[~left]], first + size // 2, size - size // 2)]
+    return shard
 
 
 def assign_shards(
@@ -111,48 +80,55 @@ def assign_shards(
     A document's size is its UTF-8 length plus ``overhead`` bytes; a null text
     has length 0.  ``dimensions`` are columns of ``docs`` or ``size``.  Slots
     number the documents of a shard from 0 without gaps.
+
+    Copies of a text share a shard, whatever their metadata, unless together
+    they are larger than a shard.  Repeated rows and rows without ``doc_id``
+    are documents like any other; an empty table has no shards.
     """
+    spark = docs.sparkSession
     data = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     size = (F.length(data) + overhead).cast("long")
-    own = [d for d in dimensions if d != "size"]
+    names = {d: "size" if d == "size" else f"own_{d}" for d in dimensions}
+    own = [F.col(d).alias(c) for d, c in names.items() if d != "size"]
     meta = stored(
-        docs.select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"), F.xxhash64("text").alias("copy"), *[F.col(d).alias(f"own_{d}") for d in own]),
-        "document-sizes",
+        docs.select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"), F.xxhash64("text").alias("copy"), *own), "document-sizes"
     )
-    names = {d: "size" if d == "size" else f"own_{d}" for d in dimensions}
-    kinds = dict(meta.dtypes)
-    numeric = [c for c in names.values() if kinds[c] != "string"]
-    whole = meta.agg(F.sum("size").alias("total"), *[f(c).cast("double").alias(f"{k}_{c}") for c in numeric for k, f in (("lo", F.min), ("hi", F.max))]).first()
-    slack = (whole["total"] or 0) / shards / 500
-
-    # At most shards / WHOLE_SHARE texts have this many bytes in copies, so this list is small whatever the input.
-    most = WHOLE_SHARE * (whole["total"] or 0) / shards
-    heavy = meta.groupBy("copy").agg(F.sum("size").alias("w")).where(F.col("w") > most).select("copy", F.lit(True).alias("heavy"))
-    single = F.xxhash64("doc_id", F.lit(1))
-    tie = F.pmod(F.when(F.col("heavy"), single).otherwise(F.xxhash64("copy", F.lit(1))), F.lit(1 << TIE_BITS))
-    codes = [
-        (F.shiftleft(_place(F.col(c), kinds[c], whole[f"lo_{c}"] or 0 if c in numeric else 0, whole[f"hi_{c}"] or 0 if c in numeric else 0), TIE_BITS) + tie).alias(f"code_{d}")
-        for d, c in names.items()
-    ]
-    rows = stored(meta.join(F.broadcast(heavy), "copy", "left").select("doc_id", "size", "text_crc32", *codes), "document-places")
-
-    root = Node(0, shards)
-    for _ in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
-        open_nodes = [n for n in root.leaves() if n.shards > 1]
-        _find_cuts(rows, root, open_nodes, slack)
-        for n in open_nodes:
-            half = n.shards // 2
-            n.left, n.right = Node(n.first, half), Node(n.first + half, n.shards - half)
+    total = meta.agg(F.sum("size")).first()[0] or 0
+    # fewer texts than there are shards can be larger than a shard
+    large = [r["copy"] for r in meta.groupBy("copy").agg(F.sum("size").alias("w")).where(F.col("w") > total / shards).collect()]
+    unit = F.when(F.col("copy").isin(large), F.xxhash64("copy", "doc_id")).otherwise(F.col("copy")).alias("unit")
+    values = [F.min(c).alias(f"at_{c}") for c in names.values()]
+    units = stored(meta.groupBy(unit).agg(F.sum("size").alias("weight"), *values), "document-units")
+
+    kinds = dict(units.dtypes)
+    numeric = [f"at_{c}" for c in names.values() if kinds[f"at_{c}"] != "string"]
+    ends = units.agg(F.count("*"), *[f(c).cast("double").alias(f"{k}_{c}") for c in numeric for k, f in (("lo", F.min), ("hi", F.max))]).first()
+    bits, cell = CELL_BITS // len(names), F.lit(0)
+    for c in (f"at_{c}" for c in names.values()):
+        low, high = (ends[f"{k}_{c}"] or 0.0 if c in numeric else 0.0 for k in ("lo", "hi"))
+        cell = F.shiftleft(cell, bits) + _place(F.col(c), kinds[c], low, high, bits)
+    placed = units.select("unit", "weight", cell.alias("cell"))
+
+    slack = max(total / shards / PIECES, 1)
+    heavy = [(r["cell"], int(r["weight"] // slack) + 1) for r in placed.groupBy("cell").agg(F.sum("weight").alias("weight")).collect()]
+    parts = spark.createDataFrame(heavy, "cell int, parts int")  # at most 2 ** CELL_BITS rows
+    part = F.pmod(F.xxhash64("unit", F.lit(1)), "parts").cast("int").alias("part")
+    fine = placed.join(F.broadcast(parts), "cell").select("unit", "weight", "cell", part)
+    sums = np.array([tuple(r) for r in fine.groupBy("cell", "part").agg(F.sum("weight")).collect()], np.int64).reshape(-1, 3)
+    along = [(sums[:, 0] >> bits * i) & ((1 << bits) - 1) for i in range(len(names))]
+    shard = _split(np.column_stack([*along, sums[:, 1]]).astype(float), sums[:, 2].astype(float), shards)
+    table = spark.createDataFrame(np.column_stack([sums[:, :2], shard]).tolist(), "cell int, part int, shard int")
+    chosen = fine.join(F.broadcast(table), ["cell", "part"]).select("unit", "shard")
 
     # Slots are counted in stretches, so that no task has to hold a whole shard.
-    stretch = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(64))
-    placed = rows.select("doc_id", "size", "text_crc32", root.number().cast("int").alias("shard"), stretch.alias("stretch"))
-    counts = placed.groupBy("shard", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    stretch = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(64)).alias("stretch")
+    rows = stored(meta.select("doc_id", "size", "text_crc32", unit, stretch).join(chosen, "unit").drop("unit"), "document-shards")
+    counts = rows.groupBy("shard", "stretch").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     within = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("doc_id")) - 1
     return (
-        placed.withColumn("within", within)
+        rows.withColumn("within", within)
         .join(F.broadcast(offsets), ["shard", "stretch"])
         .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("within")).alias("slot"))
     )
