@@ -48,32 +48,52 @@ def tokens_of(url: Column) -> Column:
     )
 
 
+def _merge_tokens(baskets: DataFrame) -> DataFrame:
+    """``item, token``: tokens of exactly the same baskets make one item, and those of all baskets none.
+
+    FP-growth lists every frequent combination, and tokens that always come
+    together have very many.  Tokens of all pages tell none from another.
+    """
+    number = F.xxhash64("page")
+    tokens = baskets.select("page", F.explode("tokens").alias("token"))
+    sums = [F.count("*").alias("n"), F.sum(number.cast("decimal(38,0)")).alias("total"), F.bit_xor(number).alias("parity")]
+    told = tokens.groupBy("token").agg(*sums).where(F.col("n") < baskets.count())
+    groups = told.groupBy("n", "total", "parity").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    return stored(groups.select("item", F.explode("tokens").alias("token")), "url-items")
+
+
 def mine_rules(
     examples: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_pages: int = 5
 ) -> DataFrame:
-    """Rules ``(item, antecedent, confidence)`` that predict a bad page, posted under their rarest token.
+    """Rules ``(token, antecedent, confidence)`` that predict a bad page, posted under the tokens of their rarest item.
 
     ``examples`` has ``url`` and ``bad``; rows with a null in either are
     ignored, and without examples there are no rules.  A rule needs a share of
-    ``min_support`` of the examples, and at least ``min_pages`` of them.
+    ``min_support`` of the examples, and at least ``min_pages`` of them.  A
+    page matches it if it has a token of every array in ``antecedent``.
     """
-    baskets = examples.where("url is not null and bad is not null").select(
-        F.concat(tokens_of(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
-    )
+    known = examples.where("url is not null and bad is not null")
+    baskets = stored(known.select(F.monotonically_increasing_id().alias("page"), tokens_of(F.col("url")).alias("tokens"), "bad"), "url-baskets")
+    items = _merge_tokens(baskets)
+    held = baskets.select("page", F.explode("tokens").alias("token")).join(items, "token").groupBy("page").agg(F.collect_set("item").alias("items"))
+    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())
+    labelled = baskets.join(held, "page", "left").select(F.concat(F.coalesce("items", F.array()), label).alias("items"))
     support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(labelled)
     rules = model.associationRules.where((F.col("consequent")[0] == BAD) & (F.col("lift") > 1)).select(
         F.monotonically_increasing_id().alias("rule_id"), "antecedent", "confidence"
     )
     rules = stored(rules, "url-rules")
     frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
-    rarest = (
-        rules.select("rule_id", F.explode("antecedent").alias("item"))
-        .join(frequency, "item")
-        .groupBy("rule_id")
-        .agg(F.min(F.struct("freq", "item")).alias("rarest"))
+    parts = rules.select("rule_id", "confidence", F.explode("antecedent").alias("item"))
+    groups = items.groupBy("item").agg(F.collect_list("token").alias("tokens"))
+    posted = (
+        parts.join(frequency, "item")
+        .join(groups, "item")
+        .groupBy("rule_id", "confidence")
+        .agg(F.collect_list("tokens").alias("antecedent"), F.min(F.struct("freq", "item", "tokens")).alias("rarest"))
     )
-    return rules.join(rarest, "rule_id").select(F.col("rarest.item").alias("item"), "antecedent", "confidence")
+    return posted.select(F.explode("rarest.tokens").alias("token"), "antecedent", "confidence")
 
 
 def judge_urls(
@@ -87,7 +107,8 @@ def judge_urls(
 
     A host rule fits its host and all subdomains, if the path starts with the
     rule's path.  Pages that no host rule fits are blocked if a mined rule
-    matches, and allowed otherwise; so are null and malformed URLs.
+    matches, and allowed otherwise; so are null and malformed URLs.  Each row is
+    judged by its own URL, whether its ``page_id`` is null, repeated or neither.
     """
     parsed = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -98,14 +119,15 @@ def judge_urls(
     parsed = parsed.select("*", rule.alias("rule"), verdict.alias("ruled"))
 
     index = mine_rules(examples, min_support, min_confidence)
-    open_pages = parsed.where("rule is null and url is not null").select("page_id", tokens_of(F.col("url")).alias("tokens"))
+    open_urls = parsed.where("rule is null and url is not null").select(F.col("url").alias("_url"), tokens_of(F.col("url")).alias("tokens"))
     matches = (
-        open_pages.select("page_id", "tokens", F.explode("tokens").alias("item"))
-        .join(index, "item")
-        .where(F.size(F.array_except("antecedent", "tokens")) == 0)
-        .groupBy(F.col("page_id").alias("_page_id"))
+        open_urls.distinct()
+        .select("_url", "tokens", F.explode("tokens").alias("token"))
+        .join(index, "token")
+        .where(F.forall("antecedent", lambda some: F.arrays_overlap(some, F.col("tokens"))))
+        .groupBy("_url")
         .agg(F.max("confidence").alias("confidence"))
     )
-    judged = parsed.join(matches, (F.col("page_id") == F.col("_page_id")) & F.col("rule").isNull(), "left")
+    judged = parsed.join(matches, (F.col("url") == F.col("_url")) & F.col("rule").isNull(), "left")
     mined = F.when(F.col("confidence").isNotNull(), F.lit("block")).otherwise(F.lit("allow"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", mined).alias("verdict"), "confidence")
