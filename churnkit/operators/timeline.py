@@ -8,11 +8,12 @@ whole log.  This module therefore orders times inside *(user, bucket)*
 partitions:
 
 * Users with at most ``target_rows`` distinct times keep one bucket.
-* Heavier users are cut into ``ceil(times / target_rows)`` equal-width time
-  slices.  The slice table holds one row per heavy user (their number is at
-  most ``distinct times / target_rows``), so the join that attaches it is a
-  broadcast whenever adaptive execution sees it is small, and a skew-split
-  shuffle join otherwise.
+* Heavier users are cut into ``ceil(times / target_rows)`` slices of nearly
+  equal numbers of times, at quantiles of their own times, so that a burst of
+  payments is cut as finely as a steady flow.  The slice table holds one row
+  per heavy user (their number is at most ``distinct times / target_rows``),
+  so the join that attaches it is a broadcast whenever adaptive execution sees
+  it is small, and a skew-split shuffle join otherwise.
 * A bucket table (one row per user and bucket) carries what crosses bucket
   boundaries: the last time of the previous bucket, the first time of the
   next, and the running number of payments before the bucket.
@@ -31,6 +32,9 @@ from pyspark.sql import functions as F
 from churnkit.functions.timefns import micros
 
 DEFAULT_TARGET_ROWS = 1 << 20
+#: Slices that one user can have; their cuts are stored in groups, so that a row is compared with few of them.
+MAX_SLICES = 1000
+CUT_GROUP = 32
 
 
 def payment_times(payments: DataFrame, user: str = "user_id", time: str = "date") -> DataFrame:
@@ -59,38 +63,36 @@ def repeat_rows(df: DataFrame, name: str, run: int = 10_000) -> DataFrame:
 
 @dataclass
 class TimeSlices:
-    """Equal-width time slices of the users with more than ``target_rows`` times."""
+    """Where the timelines of users with more than ``target_rows`` times are cut."""
 
-    heavy: DataFrame  # user_id, _lo, _width, _nb
+    heavy: DataFrame  # user_id, _cuts: ascending times in groups of CUT_GROUP
 
     @classmethod
     def plan(cls, times: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> TimeSlices:
         if target_rows < 1:
             raise ValueError("target_rows must be positive")
-        heavy = (
-            times.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("_k"), F.min("t_us").alias("_lo"), F.max("t_us").alias("_hi"))
-            .where(F.col("_k") > F.lit(target_rows))
-            .select(
-                "user_id",
-                "_lo",
-                F.ceil(F.col("_k") / F.lit(target_rows)).cast("long").alias("_nb"),
-                (F.col("_hi") - F.col("_lo") + F.lit(1)).alias("_span"),
-            )
-            .select(
-                "user_id",
-                "_lo",
-                "_nb",
-                F.greatest(F.lit(1), F.ceil(F.col("_span") / F.col("_nb"))).cast("long").alias("_width"),
-            )
+        sizes = times.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > F.lit(target_rows))
+        slices = F.least(F.ceil(F.col("_k") / F.lit(target_rows)), F.lit(MAX_SLICES)).cast("int")
+        shares = F.array(*[F.lit(i / MAX_SLICES) for i in range(1, MAX_SLICES)])
+        quantiles = (
+            times.join(F.broadcast(sizes.select("user_id", slices.alias("_nb"))), "user_id")
+            .groupBy("user_id", "_nb")
+            .agg(F.percentile_approx("t_us", shares, 10 * MAX_SLICES).alias("_q"))
+        )
+        cuts = F.transform(F.sequence(F.lit(1), F.col("_nb") - 1), lambda i: F.get("_q", F.floor(i * MAX_SLICES / F.col("_nb")).cast("int") - 1))
+        groups = F.transform(
+            F.sequence(F.lit(1), F.size("_all"), F.lit(CUT_GROUP)), lambda start: F.slice("_all", start, F.lit(CUT_GROUP))
         )
-        return cls(heavy)
+        return cls(quantiles.select("user_id", cuts.alias("_all")).select("user_id", groups.alias("_cuts")))
 
     def with_bucket(self, df: DataFrame, time_col: str = "t_us") -> DataFrame:
-        """Add ``bucket``: a non-decreasing function of time within each user."""
-        raw = F.floor((F.col(time_col) - F.col("_lo")) / F.col("_width")).cast("long")
-        bucket = F.coalesce(F.least(F.col("_nb") - 1, F.greatest(F.lit(0), raw)), F.lit(0)).cast("long")
-        return df.join(self.heavy, "user_id", "left").withColumn("bucket", bucket).drop("_lo", "_nb", "_width")
+        """Add ``bucket``: the number of cuts at or before the time, 0 for all other users."""
+        time = F.col(time_col)
+        group = F.size(F.filter("_cuts", lambda cuts: cuts[0] <= time))
+        inside = F.size(F.filter(F.get("_cuts", F.col("_group") - 1), lambda cut: cut <= time))
+        bucket = F.when(F.col("_group") > 0, (F.col("_group") - 1) * CUT_GROUP + inside).otherwise(0).cast("long")
+        grouped = df.join(self.heavy, "user_id", "left").withColumn("_group", F.when(F.col("_cuts").isNotNull(), group))
+        return grouped.withColumn("bucket", bucket).drop("_cuts", "_group")
 
 
 def _bucket_table(df: DataFrame) -> DataFrame:

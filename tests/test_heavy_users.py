@@ -7,7 +7,7 @@ every neighbour, running count and spell edge crosses slice boundaries.
 import pytest
 
 from churnkit.operators import churn, reports
-from churnkit.operators.timeline import repeat_rows
+from churnkit.operators.timeline import TimeSlices, repeat_rows, timeline
 from churnkit.plans import payment_jobs as pj
 from churnkit.sources.tables import read_payments, read_profiles
 from tests.oracle import assert_same, data_dir
@@ -29,3 +29,17 @@ def test_copies_of_a_row_come_in_runs(spark):
     counts = spark.createDataFrame([("a", 1), ("b", 3), ("c", 7)], "k string, n long")
     got = sorted((r["k"], r["copy"]) for r in repeat_rows(counts, "copy", run=3).collect())
     assert got == [(k, i + 1) for k, n in (("a", 1), ("b", 3), ("c", 7)) for i in range(n)]
+
+
+def test_a_burst_is_cut_by_counts(spark):
+    # Made-up payments: one user pays 5,000 times within 5 milliseconds, and now and then over three years.
+    rows = [(1, k) for k in range(5000)] + [(1, 10**12 * k) for k in range(1, 90)] + [(u, 10**12 * k) for u in (2, 3) for k in range(20)]
+    times = spark.createDataFrame([(u, t, 1 + t % 3) for u, t in rows], "user_id long, t_us long, n long")
+    cut = TimeSlices.plan(times, 100).with_bucket(times)
+    sizes = {(r.user_id, r.bucket): r["count"] for r in cut.groupBy("user_id", "bucket").count().collect()}
+    assert max(sizes.values()) <= 150 and len(sizes) >= 50
+    assert {b for u, b in sizes if u > 1} == {0}
+    ordered = [r.bucket for r in cut.where("user_id = 1").orderBy("t_us").collect()]
+    assert ordered == sorted(ordered)
+    whole, sliced = (timeline(times, rows, [10**6]) for rows in (10**6, 100))
+    assert whole.exceptAll(sliced).count() == 0 and whole.count() == sliced.count() == len(rows)
