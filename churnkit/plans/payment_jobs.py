@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import to_utc_ntz
 from churnkit.operators import churn, reports
 from churnkit.session import shared_dir
-from churnkit.sources.sinks import replace_table
+from churnkit.sources.exports import parse_instant
+from churnkit.sources.sinks import publish_table, replace_table
 from churnkit.sources.tables import read_payments, read_profiles
 
 # In the SQL below, make_timestamp(epoch_us(x)) is the UTC wall clock of an
@@ -243,6 +245,16 @@ def feature_table_path(spark: SparkSession) -> str:
     return os.path.join(shared_dir(spark), "tables", "churn_feature_table")
 
 
+def publish_feature_table(log: DataFrame, profiles: DataFrame, name: str, path: str) -> DataFrame:
+    """Build the labelled feature table from a log whose ``date`` is text, and replace the catalog table ``name`` with it.
+
+    Text without a zone is UTC, and text that is no time fails the job before
+    the table changes.  Rows are stored ordered by user, then payment time.
+    """
+    payments = log.withColumn("date", parse_instant(F.col("date")))
+    return publish_table(churn.churn_feature_table(payments, profiles), name, path, ["user_id", "payment_date"])
+
+
 def build_feature_table(spark: SparkSession, base_dir: str, out_path: str | None = None, **kw) -> DataFrame:
     """Build the labelled feature table, replace the stored copy, and read it back.
 

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from churnkit.sources.versions import current_path
+
 PAYMENTS = T.StructType(
     [
         T.StructField("payment_id", T.LongType()),
@@ -126,6 +128,7 @@ def load_feature_table(spark: SparkSession, path: str, required: list[str] | Non
     required columns before any data is touched; extra columns are dropped.
     """
     required = list(required or FEATURE_COLUMNS)
+    path = current_path(spark, path)
     found = spark.read.parquet(path)
     _require(found, required, path)
     wanted = T.StructType([f for f in FEATURE_TABLE.fields if f.name in required])

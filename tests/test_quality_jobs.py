@@ -3,6 +3,7 @@
 import pytest
 
 from churnkit.plans import quality_jobs as qj
+from churnkit.sources.versions import current_path
 from tests.oracle import assert_same, data_dir
 
 CASES = [
@@ -26,8 +27,8 @@ def test_job_matches_sql(spark, scale, name, sql):
 def test_clean_log_normalises_currency(spark, tmp_path):
     base = data_dir("odd")
     qj.quarantine_bad_payments(spark, base, out_dir=str(tmp_path))
-    clean = spark.read.parquet(str(tmp_path / "payments_clean"))
-    bad = spark.read.parquet(str(tmp_path / "payments_quarantine"))
+    clean = spark.read.parquet(current_path(spark, str(tmp_path / "payments_clean")))
+    bad = spark.read.parquet(current_path(spark, str(tmp_path / "payments_quarantine")))
     assert clean.where("currency is not null and currency not rlike '^[A-Z]+$'").count() == 0
     assert clean.join(bad, "payment_id").count() == 0
     total = spark.read.parquet(f"{base}/payments.parquet").select("payment_id").distinct().count()
