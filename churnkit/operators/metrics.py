@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from churnkit.operators.ordering import descending_prefix_sums, global_positions
 
+#: Approximate quantiles are off by at most one in this many rows.
+QUANTILE_ACCURACY = 10_000
+
 
 def _score_groups(df: DataFrame, groups: list[str], score: str, label: str) -> DataFrame:
     return (
@@ -69,6 +72,65 @@ def top_rows(n: int, k: float) -> int:
     return max(1, int(math.floor(k * n)))
 
 
+def _cuts(rows: DataFrame, groups: list[str], ks: list[float], score: str) -> DataFrame | None:
+    """Per group and ``k``: ``top_rows``, and scores ``_low`` and ``_high`` between which the last of them lies.
+
+    Approximate quantiles bracket the score at the cut, and counts of the rows
+    above and from it on prove the bracket; one that fails is widened.
+    ``_above`` of the top rows score above ``_high``.
+    """
+    spark, margin = rows.sparkSession, 4 / QUANTILE_ACCURACY
+    types = "".join(f"{g} {rows.schema[g].dataType.simpleString()}, " for g in groups)
+    schema = f"{types}k double, top_rows long, _low double, _high double, _above long"
+    value, proven = F.col(score), []
+    open_ks: list[float] = sorted({float(k) for k in ks})
+    done: set[tuple] = set()
+    while open_ks:
+        shares = [min(1.0, max(0.0, 1 - k + side * margin)) for k in open_ks for side in (-1, 1)]
+        quantiles = F.percentile_approx(score, F.array(*map(F.lit, shares)), QUANTILE_ACCURACY)
+        tried = []
+        for r in rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_q")).collect():
+            for i, k in enumerate(open_ks):
+                low, high = (r["_q"][2 * i + side] if 0 < shares[2 * i + side] < 1 else (-math.inf, math.inf)[side] for side in (0, 1))
+                tried.append((*(r[g] for g in groups), k, top_rows(r["_n"], k), low, high, 0))
+        if not tried:
+            return None
+        cut = F.broadcast(spark.createDataFrame(tried, schema).drop("_above"))  # one row per group and k
+        counts = rows.join(cut, groups).groupBy(*groups, "k", "top_rows", "_low", "_high").agg(
+            F.count_if(value > F.col("_high")).alias("_above"), F.count_if(value >= F.col("_low")).alias("_reach")
+        )
+        found = [r for r in counts.collect() if margin >= 1 or r["_above"] < r["top_rows"] <= r["_reach"]]
+        fresh = [r for r in found if tuple(r)[: len(groups) + 1] not in done]
+        proven += [tuple(r)[:-1] for r in fresh]
+        done |= {tuple(r)[: len(groups) + 1] for r in fresh}
+        open_ks = sorted({t[len(groups)] for t in tried if t[: len(groups) + 1] not in done})
+        margin *= 16
+    return spark.createDataFrame(proven, schema)
+
+
+def top_fraction(
+    df: DataFrame, groups: list[str], ks: list[float], score: str = "score", tie_break: list[str] | None = None
+) -> DataFrame | None:
+    """The ``max(1, floor(k * n))`` highest-scoring rows of each group, with ``k`` and ``top_rows``; None without rows.
+
+    Only rows whose scores lie close to the cut are sorted, by score and then
+    ``tie_break``; all above it are taken as they are.  Null scores come last.
+    """
+    keys = groups or ["_all"]
+    ordered = df.withColumns({"_score": F.coalesce(F.col(score).cast("double"), F.lit(-math.inf))} | ({} if groups else {"_all": F.lit(0)}))
+    cuts = _cuts(ordered.select(*keys, "_score"), keys, ks, "_score")
+    if cuts is None:
+        return None
+    placed = ordered.join(F.broadcast(cuts), keys)  # one row per group and k
+    near = placed.where(F.col("_score").between(F.col("_low"), F.col("_high")))
+    order = [F.col(c) for c in (*keys, "k")] + [F.col("_score").desc()] + [F.col(c).asc() for c in tie_break or []]
+    ranked, _ = global_positions(near, order, "_position")
+    starts = ranked.groupBy(*keys, "k").agg(F.min("_position").alias("_start"))
+    last = ranked.join(F.broadcast(starts), [*keys, "k"]).where(F.col("_position") - F.col("_start") < F.col("top_rows") - F.col("_above"))
+    columns = [*df.columns, "k", "top_rows"]
+    return placed.where(F.col("_score") > F.col("_high")).select(*columns).unionByName(last.select(*columns))
+
+
 def precision_at_k(
     df: DataFrame,
     groups: list[str],
@@ -78,26 +140,12 @@ def precision_at_k(
     tie_break: list[str] | None = None,
 ) -> DataFrame:
     """Per group and ``k``: ``top_rows`` and the share of positives among them."""
-    tie_break = tie_break or []
-    order = [F.col(c) for c in groups] + [F.col(score).desc()] + [F.col(c).asc() for c in tie_break]
-    ranked, _ = global_positions(df.select(*groups, score, label, *tie_break), order)
-    firsts = ranked.groupBy(*groups).agg(F.min("position").alias("_start"), F.count(F.lit(1)).alias("_n")).collect()
-    spark = df.sparkSession
-    if not firsts:
-        schema = ", ".join(f"{g} string" for g in groups)
-        return spark.createDataFrame([], f"{schema + ', ' if schema else ''}k double, top_rows bigint, precision double")
-    cut_rows = []
-    for r in firsts:
-        for k in ks:
-            cut_rows.append((*[r[g] for g in groups], float(k), int(r["_start"]), top_rows(int(r["_n"]), k)))
-    key_types = [df.schema[g].dataType.simpleString() for g in groups]
-    schema = ", ".join([f"{g} {t}" for g, t in zip(groups, key_types)] + ["k double", "_start long", "top_rows long"])
-    # One row per group and k: a small, bounded broadcast.
-    cuts = spark.createDataFrame(cut_rows, schema)
-    inside = (F.col("position") - F.col("_start")) < F.col("top_rows")
-    hits = ranked.join(F.broadcast(cuts), groups).where(inside)
-    agg = hits.groupBy(*groups, "k", "top_rows").agg(F.count_if(F.col(label) == 1).alias("_hits"))
-    return agg.select(*groups, "k", F.col("top_rows").cast("long"), (F.col("_hits") / F.col("top_rows")).alias("precision"))
+    top = top_fraction(df.select(*groups, score, label, *(tie_break or [])), groups, ks, score, tie_break)
+    if top is None:
+        types = "".join(f"{g} {df.schema[g].dataType.simpleString()}, " for g in groups)
+        return df.sparkSession.createDataFrame([], f"{types}k double, top_rows bigint, precision double")
+    hits = top.groupBy(*groups, "k", "top_rows").agg(F.count_if(F.col(label) == 1).alias("_hits"))
+    return hits.select(*groups, "k", "top_rows", (F.col("_hits") / F.col("top_rows")).alias("precision"))
 
 
 REPORT_COLUMNS = [

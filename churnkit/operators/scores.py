@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import micros
-from churnkit.operators.metrics import precision_at_k, ranking_metrics
+from churnkit.operators.metrics import precision_at_k, ranking_metrics, top_fraction
 from churnkit.operators.ordering import global_positions
 from churnkit.session import checkpointed
 
@@ -120,8 +120,8 @@ def top_risk_users(scores: DataFrame, version: str, fraction: float = 0.05) -> D
     current = latest.groupBy("user_id").agg(F.max(F.struct("payment_date", "score")).alias("_c")).select(
         "user_id", F.col("_c.payment_date").alias("payment_date"), F.col("_c.score").alias("score")
     ).where(F.col("score").isNotNull())
-    ranked, n = global_positions(current, [F.col("score").desc(), F.col("user_id").asc()])
-    keep = max(1, int(fraction * n)) if n else 0
-    return ranked.where(F.col("position") < F.lit(keep)).select(
+    top = top_fraction(current, [], [fraction], tie_break=["user_id"])
+    ranked, _ = global_positions(current if top is None else top, [F.col("score").desc(), F.col("user_id").asc()])
+    return ranked.select(
         "user_id", "payment_date", "score", (F.col("position") + 1).cast("long").alias("rank")
     )
