@@ -8,7 +8,9 @@ by size alone.  A passage that reaches t must also hold one of any
 serve as these anchors, and texts without any anchor word are passed over.
 Besides lines and paragraphs, passages are runs of words that lie around an anchor
 pair as the template does, so a licence is found inside longer text as well.
-Everything happens inside the document's row, so nothing is shuffled.
+Licences share much of their wording: where passages overlap, only the closest
+licence is kept.  Everything happens inside the document's row, so nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -141,13 +143,50 @@ TEMPLATES = [
         "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
         "DAMAGE.",
     ),
+    # Passages that stand in the full text of one licence only, for copies without their title.
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    (
+        "AGPL-3.0",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software.",
+    ),
+    (
+        "GPL-2.0",
+        "The licenses for most software are designed to take away your freedom to share and change it. By contrast, the "
+        "GNU General Public License is intended to guarantee your freedom to share and change free software--to make sure "
+        "the software is free for all its users.",
+    ),
+    (
+        "LGPL-2.1",
+        "This license, the Lesser General Public License, applies to some specially designated software packages--typically "
+        "libraries--of the Free Software Foundation and other authors who decide to use it.",
+    ),
+    (
+        "LGPL-3.0",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+        "GNU General Public License, supplemented by the additional permissions listed below.",
+    ),
+    (
+        "MPL-2.0",
+        "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: under intellectual property "
+        "rights (other than patent or trademark) Licensable by such Contributor to use, reproduce, make available, modify, "
+        "display, perform, distribute, and otherwise exploit its Contributions, either on an unmodified basis, with "
+        "Modifications, or as part of a Larger Work",
+    ),
+    (
+        "Apache-2.0",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+        "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, "
+        "publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or "
+        "Object form.",
+    ),
 ]
 
 #: Lengths of the compared runs of words, relative to the template: a copy may have gained or lost words.
 STRETCHES = (0.7, 0.8, 0.9, 1.0, 1.12, 1.25, 1.4)
 
-NOT_WORD = "[^\\p{L}\\p{N}]+"
-
+#: Characters for private use that stand for the ends of lines and paragraphs among the words.
+LINE_END, PARAGRAPH_END = "\ue000", "\ue001"
 
 def _template_rows(templates: list[tuple[str, str]], likeness: float) -> tuple[list[dict], dict[str, list[list[int]]]]:
     """Templates with their word pairs; and for each anchor pair, the templates and the places where it stands in them."""
@@ -166,8 +205,50 @@ def _template_rows(templates: list[tuple[str, str]], likeness: float) -> tuple[l
     return rows, anchors
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(lower_ascii(text), NOT_WORD), "")
+def _tokens(text: Column) -> Column:
+    """The words of a text in lower case, with a mark wherever a line or a paragraph ends."""
+    plain = F.translate(text, LINE_END + PARAGRAPH_END, "  ")
+    marked = F.regexp_replace(plain, r"\n[ \t-\r]*\n", f" {PARAGRAPH_END} ")
+    marked = F.regexp_replace(marked, r"\n", f" {LINE_END} ")
+    return F.array_remove(F.split(lower_ascii(marked), rf"[^\p{{L}}\p{{N}}{LINE_END}{PARAGRAPH_END}]+"), "")
+
+
+def _spans(ends: Column, n_words: Column) -> Column:
+    """The stretches of words between ``ends``, from the first word to the last."""
+    ends = F.concat(ends, F.array(n_words))
+    return F.transform(ends, lambda end, i: F.struct(F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("start"), end.alias("end")))
+
+
+HIT = "struct<start: int, end: int, likeness: double, license: string>"
+
+
+def _closest(hits: Column) -> Column:
+    """The licences of those hits that no closer hit of about the same words outdoes.
+
+    Hits are visited by their place.  Two compete if they share more than half of
+    the longer one's words, so a short notice inside a long passage counts beside it.
+    Only hits that reach the current place are kept at hand, which are few.
+    """
+
+    def competes(a: Column, b: Column) -> Column:
+        shared = F.least(a["end"], b["end"]) - F.greatest(a["start"], b["start"])
+        return 2 * shared > F.greatest(a["end"] - a["start"], b["end"] - b["start"])
+
+    def rank(hit: Column) -> Column:
+        return F.struct(hit["likeness"], hit["end"] - hit["start"], hit["license"])
+
+    def visit(state: Column, hit: Column) -> Column:
+        past = F.filter(state["open"], lambda other: other["end"] <= hit["start"])
+        near = F.filter(state["open"], lambda other: other["end"] > hit["start"])
+        outdone = F.exists(near, lambda other: competes(other, hit) & (rank(other) >= rank(hit)))
+        left = F.filter(near, lambda other: ~competes(other, hit))
+        return F.struct(
+            F.when(outdone, near).otherwise(F.concat(left, F.array(hit))).alias("open"),
+            F.array_union(state["found"], past["license"]).alias("found"),
+        )
+
+    start = F.from_json(F.lit('{"open": [], "found": []}'), f"struct<open: array<{HIT}>, found: array<string>>")
+    return F.aggregate(F.array_sort(hits), start, visit, lambda state: F.array_sort(F.array_union(state["found"], state["open"]["license"])))
 
 
 def scan_licenses(
@@ -177,44 +258,56 @@ def scan_licenses(
 
     Passages are the whole text, its paragraphs (between blank lines), its lines,
     and runs of about a template's length around each anchor pair, across lines and
-    paragraphs.  Licences that differ in few words, such as two versions, can be
-    found together; the closest one tells which it is.  Documents without a
-    licence, null and empty texts have an empty list and nulls.  The templates
+    paragraphs.  Where passages like different licences overlap, the closest one
+    counts, so a notice of one version does not name the others.  Documents without
+    a licence, null and empty texts have an empty list and nulls.  The templates
     travel inside the plan; they are a short list made by hand, not data.
     """
     rows, anchors = _template_rows(templates, likeness)
     known = F.from_json(F.lit(json.dumps(rows)), "array<struct<license: string, pairs: array<string>, length: int>>")
     places = F.from_json(F.lit(json.dumps(anchors)), "map<string, array<array<int>>>")
-    most_words = math.ceil(max(len(r["pairs"]) for r in rows) * (2 - likeness) / likeness)
+    most_pairs = math.ceil(max(len(r["pairs"]) for r in rows) * (2 - likeness) / likeness)
     anchor_words = F.array(*[F.lit(word) for word in sorted({max(pair.split(), key=len) for pair in anchors})])
+    ratio = likeness / (2 - likeness)
 
-    text = F.coalesce(F.col("text"), F.lit(""))
-    marked = docs.select("doc_id", text.alias("_text"), F.arrays_overlap(_words(text), anchor_words).alias("_may"))
+    tokens = docs.select("doc_id", _tokens(F.coalesce(F.col("text"), F.lit(""))).alias("_tokens"))
+    tokens = tokens.withColumn("_tokens", F.when(F.arrays_overlap("_tokens", anchor_words), F.col("_tokens")).otherwise(F.array()))
+    is_mark = F.array(F.lit(LINE_END), F.lit(PARAGRAPH_END))
+    marks = F.filter(
+        F.transform("_tokens", lambda t, i: F.when(F.array_contains(is_mark, t), F.struct(t.alias("mark"), i.alias("at")))),
+        lambda mark: mark.isNotNull(),
+    )
+    worded = tokens.select(
+        "doc_id",
+        F.filter("_tokens", lambda t: ~F.array_contains(is_mark, t)).alias("_words"),
+        # A mark's place among the words: without the marks before it.
+        F.transform(marks, lambda mark, i: F.struct(mark["mark"].alias("mark"), (mark["at"] - i).alias("at"))).alias("_marks"),
+    )
+    n_words = F.size("_words")
+    paragraphs = F.filter("_marks", lambda mark: mark["mark"] == PARAGRAPH_END)["at"]
     passages = F.array_distinct(
-        F.concat(F.array("_text"), F.split("_text", "\\n[ \\t-\\r]*\\n"), F.split("_text", "\\n"))
+        F.concat(_spans(F.array().cast("array<int>"), n_words), _spans(paragraphs, n_words), _spans(F.col("_marks")["at"], n_words))
     )
-    worded = F.filter(
-        F.transform(passages, _words), lambda words: F.arrays_overlap(words, anchor_words)
+    paired = worded.select(
+        "doc_id",
+        F.transform(F.slice("_words", 2, F.greatest(n_words - 1, F.lit(0))), lambda word, i: F.concat_ws(" ", F.get("_words", i), word)).alias("_pairs"),
+        F.filter(
+            passages, lambda p: F.arrays_overlap(F.slice("_words", p["start"] + 1, p["end"] - p["start"]), anchor_words)
+        ).alias("_passages"),
     )
 
-    def pairs_of(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: F.concat_ws(" ", F.get(words, i), word))
-
-    # The whole text comes first among the passages; its pairs stay in order, for the runs around anchors.
-    sequences = F.transform(worded, pairs_of)
-    marked = marked.select("doc_id", F.when(F.col("_may"), sequences).otherwise(F.array()).alias("_sequences"))
-    ratio = likeness / (2 - likeness)
-
-    def hit(pairs: Column, template: Column) -> Column:
+    def hit(pairs: Column, template: Column, start: Column, end: Column) -> Column:
         common = F.size(F.array_intersect(pairs, template["pairs"]))
-        return F.struct((2.0 * common / (F.size(pairs) + F.size(template["pairs"]))).alias("likeness"), template["license"].alias("license"))
+        closeness = 2.0 * common / (F.size(pairs) + F.size(template["pairs"]))
+        return F.struct(start.alias("start"), end.alias("end"), closeness.alias("likeness"), template["license"].alias("license"))
 
-    def compare(pairs: Column) -> Column:
+    def compare(passage: Column) -> Column:
+        pairs = passage["pairs"]
         fitting = F.filter(
             known,
             lambda t: (F.size(pairs) >= F.size(t["pairs"]) * ratio) & (F.size(pairs) * ratio <= F.size(t["pairs"])),
         )
-        return F.transform(fitting, lambda t: hit(pairs, t))
+        return F.transform(fitting, lambda t: hit(pairs, t, passage["start"], passage["end"]))
 
     def compare_runs(sequence: Column) -> Column:
         anchored = F.filter(F.transform(sequence, lambda pair, i: F.when(pair.isin(*anchors), F.struct(pair.alias("pair"), i.alias("at")))), lambda a: a.isNotNull())
@@ -224,18 +317,26 @@ def scan_licenses(
         )
 
         def stretched(run: Column) -> Column:
-            start, template = (F.floor(run / len(rows)) + 1).cast("int"), known[(run % len(rows)).cast("int")]
+            start, template = F.floor(run / len(rows)).cast("int"), known[(run % len(rows)).cast("int")]
             lengths = F.array_distinct(F.array(*[F.round(template["length"] * stretch).cast("int") for stretch in STRETCHES]))
-            return F.transform(lengths, lambda n: hit(F.array_distinct(F.slice(sequence, start, n)), template))
+            return F.transform(
+                lengths,
+                lambda n: hit(F.array_distinct(F.slice(sequence, start + 1, n)), template, start, F.least(start + n, F.size(sequence)) + 1),
+            )
 
         return F.flatten(F.transform(F.array_distinct(runs), stretched))
 
-    small = F.filter(F.transform("_sequences", F.array_distinct), lambda pairs: F.size(pairs).between(1, most_words))
-    hits = F.concat(F.flatten(F.transform(small, compare)), F.flatten(F.transform(F.slice("_sequences", 1, 1), compare_runs)))
-    found = F.filter(hits, lambda hit: hit["likeness"] >= likeness)
-    return marked.select("doc_id", found.alias("_found")).select(
+    def with_pairs(passage: Column) -> Column:
+        pairs = F.slice("_pairs", passage["start"] + 1, F.greatest(passage["end"] - passage["start"] - 1, F.lit(0)))
+        return F.struct(passage["start"].alias("start"), passage["end"].alias("end"), F.array_distinct(pairs).alias("pairs"))
+
+    small = F.filter(F.transform("_passages", with_pairs), lambda p: F.size(p["pairs"]).between(1, most_pairs))
+    hits = F.concat(F.flatten(F.transform(small, compare)), compare_runs(F.col("_pairs")))
+    found = F.filter(hits, lambda hit: hit["likeness"] >= likeness).cast(f"array<{HIT}>")
+    best = F.array_max(F.transform("_found", lambda hit: F.struct(hit["likeness"].alias("likeness"), hit["license"].alias("license"))))
+    return paired.select("doc_id", found.alias("_found")).select(
         "doc_id",
-        F.array_sort(F.array_distinct(F.col("_found.license"))).alias("licenses"),
-        F.array_max("_found")["license"].alias("license"),
-        F.array_max("_found")["likeness"].alias("likeness"),
+        _closest(F.col("_found")).alias("licenses"),
+        best["license"].alias("license"),
+        best["likeness"].alias("likeness"),
     )

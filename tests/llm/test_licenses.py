@@ -12,21 +12,34 @@ def pairs(text):
 
 
 def plain(text, likeness=0.8):
-    text, found = text or "", set()
-    for passage in {text, *re.split(r"\n[ \t-\r]*\n", text), *text.split("\n")}:
-        for licence, template in TEMPLATES:
-            a, b = pairs(passage), pairs(template.lower())
-            if a and 2 * len(a & b) / (len(a) + len(b)) >= likeness:
-                found.add(licence)
+    """Every passage and every run of words against every template; the closest of competing hits are kept."""
+    text, hits = text or "", set()
     words = re.findall(r"[^\W_]+", text.lower())
+
+    def compare(start, end, licence, b):
+        a = set(zip(words[start : end - 1], words[start + 1 : end], strict=True))
+        if a and (score := 2 * len(a & b) / (len(a) + len(b))) >= likeness:
+            hits.add((score, end - start, licence, start, end))
+
+    spans = {(0, len(words))}
+    for pattern in (r"\n[ \t-\r]*\n", r"\n"):
+        at = 0
+        for part in re.split(pattern, text):
+            n = len(re.findall(r"[^\W_]+", part))
+            spans.add((at, at + n))
+            at += n
     for licence, template in TEMPLATES:
         size, b = len(re.findall(r"[^\W_]+", template)), pairs(template.lower())
+        for start, end in spans:
+            compare(start, end, licence, b)
         for n in {round((size - 1) * stretch) for stretch in STRETCHES}:
             for start in range(len(words) - 1 if set(words) & {"license", "licensed", "software"} else 0):
-                a = set(zip(words[start : start + n], words[start + 1 : start + n + 1], strict=False))
-                if 2 * len(a & b) / (len(a) + len(b)) >= likeness:
-                    found.add(licence)
-    return sorted(found)
+                compare(start, min(start + n + 1, len(words)), licence, b)
+    kept = []
+    for hit in sorted(hits, reverse=True):
+        if all(2 * (min(hit[4], k[4]) - max(hit[3], k[3])) <= max(hit[1], k[1]) for k in kept):
+            kept.append(hit)
+    return sorted({hit[2] for hit in kept})
 
 
 def test_matches_plain_scan(spark):
@@ -53,5 +66,19 @@ def test_licences_inside_longer_text(spark):
     assert got == {0: "MIT", 1: "ISC", 2: "BSD-3-Clause", 3: "MIT", 4: None, 5: "MPL-2.0"}
 
 
+def test_one_licence_for_each_notice(spark):
+    notices = {name: text for name, text in TEMPLATES if text.startswith("you can redistribute")}
+    names = sorted(notices)
+    texts = [f"{prose(i, 60)}\nThis program is free software: {notices[name]}\n{prose(i + 9, 60)}" for i, name in enumerate(names)]
+    expected = [[name] for name in names]
+    for name in ("BSD-3-Clause", "BSD-2-Clause"):
+        texts.append(max((t for n, t in TEMPLATES if n == name), key=len))
+        expected.append([name])
+    texts.append(f"{texts[0]}\n\n{texts[-2]} Released under the MIT License.")
+    expected.append(sorted([names[0], "BSD-3-Clause", "MIT"]))
+    got = {r.doc_id: r.licenses for r in scan_licenses(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(expected))
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
