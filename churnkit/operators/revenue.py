@@ -68,19 +68,41 @@ def _slot(us: Column) -> Column:
     return F.floor(us / F.lit(SLOT_US)).cast("long")
 
 
-def plan_periods(changes: DataFrame, until_us: int, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """``user_id, slot, since, next, plan, price``: from when to when terms were in force, cut by slot.
+def periods_in_force(versions: DataFrame, until_us: int, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """``user_id, slot, since, next, terms``: from when to when each version was in force, cut by slot.
 
-    Of several changes at one instant, the one with the greatest ``change_id`` holds.
+    ``versions`` holds one row per ``user_id`` and ``since`` with its ``terms``.
     """
-    terms = changes.groupBy("user_id", micros("changed_at").alias("since")).agg(
-        F.max_by(F.struct("plan", F.col("monthly_price").alias("price")), "change_id").alias("terms")
-    )
-    order = timeline(payment_times(changes, time="changed_at"), target_rows)
+    valid = versions.where("user_id is not null and since is not null")
+    order = timeline(valid.select("user_id", F.col("since").alias("t_us"), F.lit(1).cast("long").alias("n")), target_rows)
     order = order.select("user_id", F.col("t_us").alias("since"), F.col("next_us").alias("next"))
     end = F.least(F.lit(until_us), F.col("next") - 1)
     slots = F.explode(F.sequence(_slot(F.col("since")), _slot(end))).alias("slot")
-    return terms.join(order, ["user_id", "since"]).where(F.col("since") <= until_us).select("user_id", slots, "since", "next", "terms.*")
+    return valid.join(order, ["user_id", "since"]).where(F.col("since") <= until_us).select("user_id", slots, "since", "next", "terms")
+
+
+def plan_periods(changes: DataFrame, until_us: int, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """When each plan and price was in force; of several changes at one instant, that with the greatest ``change_id``."""
+    terms = F.max_by(F.struct("plan", F.col("monthly_price").alias("price")), "change_id").alias("terms")
+    return periods_in_force(changes.groupBy("user_id", micros("changed_at").alias("since")).agg(terms), until_us, target_rows)
+
+
+def with_terms(rows: DataFrame, time: str, periods: DataFrame, name: str) -> DataFrame:
+    """The rows with the terms in force at ``time`` as a struct ``name``, null where there are none."""
+    held = periods.select([F.col(c).alias(f"_{c}") for c in periods.columns])
+    t = F.col(time)
+    in_force = (F.col("_since") <= t) & (F.col("_next").isNull() | (t < F.col("_next")))
+    joined = rows.join(held, (F.col("user_id") == F.col("_user_id")) & (_slot(t) == F.col("_slot")) & in_force, "left")
+    return joined.select(*rows.columns, F.col("_terms").alias(name))
+
+
+def plan_name(plan: str) -> Column:
+    """A plan's name without regard to case and surrounding white space, or ``unknown``."""
+    return F.coalesce(F.nullif(F.lower(_trimmed(plan)), F.lit("")), F.lit("unknown"))
+
+
+def last_time(payments: DataFrame) -> int:
+    return payments.agg(F.coalesce(F.max(micros("date")), F.lit(0))).first()[0]
 
 
 def churn_by_plan_and_price(payments: DataFrame, changes: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
@@ -90,23 +112,14 @@ def churn_by_plan_and_price(payments: DataFrame, changes: DataFrame, target_rows
     where a price is missing; ``plan`` is ``unknown`` where none is in force.
     """
     pairs = labelled_times(payments, target_rows=target_rows)
-    until = payments.agg(F.coalesce(F.max(micros("date")), F.lit(0))).first()[0]
-    periods = plan_periods(changes, until, target_rows)
-
-    def at(rows: DataFrame, time: str, tag: str) -> DataFrame:
-        """The rows with the plan and price in force at ``time``, named with ``tag``."""
-        terms = periods.select([F.col(c).alias(f"{tag}_{c}") for c in periods.columns])
-        t = F.col(time)
-        in_force = (F.col(f"{tag}_since") <= t) & (F.col(f"{tag}_next").isNull() | (t < F.col(f"{tag}_next")))
-        return rows.join(terms, (F.col("user_id") == F.col(f"{tag}_user_id")) & (_slot(t) == F.col(f"{tag}_slot")) & in_force, "left")
-
-    rows = at(at(pairs.select("user_id", "t_us", "prev_us", "is_churn"), "t_us", "now"), "prev_us", "old")
-    plan = F.coalesce(F.nullif(F.lower(_trimmed("now_plan")), F.lit("")), F.lit("unknown"))
-    now, old = F.col("now_price"), F.col("old_price")
+    periods = plan_periods(changes, last_time(payments), target_rows)
+    rows = with_terms(pairs.select("user_id", "t_us", "prev_us", "is_churn"), "t_us", periods, "now")
+    rows = with_terms(rows, "prev_us", periods, "old")
+    now, old = F.col("now.price"), F.col("old.price")
     move = (
         F.when(F.col("prev_us").isNull(), "first").when(now > old, "up").when(now < old, "down").when(now == old, "same").otherwise("unknown")
     )
-    counts = rows.groupBy(plan.alias("plan"), move.alias("price_change")).agg(
+    counts = rows.groupBy(plan_name("now.plan").alias("plan"), move.alias("price_change")).agg(
         F.count(F.lit(1)).alias("pairs"), F.sum("is_churn").alias("churned")
     )
     return counts.withColumn("churn_rate", F.col("churned") / F.col("pairs"))

@@ -98,13 +98,18 @@ def approx_score_quantiles(scores: DataFrame, quantiles: list[float] | None = No
     )
 
 
-def compare_versions(scores: DataFrame, old: str, new: str) -> DataFrame:
-    """Both versions' latest scores on payments scored by both."""
+def paired_scores(scores: DataFrame, old: str, new: str) -> DataFrame:
+    """``user_id, payment_date, _old, _new``: the latest scores of payments that both versions have scored."""
     latest = latest_model_scores(scores).where(F.col("model_version").isin(old, new))
-    paired = latest.groupBy("user_id", "payment_date").agg(
+    return latest.groupBy("user_id", "payment_date").agg(
         F.max(F.when(F.col("model_version") == old, F.col("score"))).alias("_old"),
         F.max(F.when(F.col("model_version") == new, F.col("score"))).alias("_new"),
     ).where(F.col("_old").isNotNull() & F.col("_new").isNotNull())
+
+
+def compare_versions(scores: DataFrame, old: str, new: str) -> DataFrame:
+    """Both versions' latest scores on payments scored by both."""
+    paired = paired_scores(scores, old, new)
     return paired.agg(
         F.count(F.lit(1)).cast("long").alias("pairs"),
         F.avg("_old").alias("mean_old"),

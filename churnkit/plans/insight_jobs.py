@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.operators import churn, distributions, revenue
-from churnkit.plans.payment_jobs import CHURN_FEATURE_TABLE_SQL, CHURN_LABELS_SQL
+from churnkit.operators import churn, distributions, lifecycle, revenue
+from churnkit.plans.payment_jobs import CHURN_FEATURE_TABLE_SQL, CHURN_LABELS_SQL, SUBSCRIPTION_SPELLS_SQL
 from churnkit.sources.tables import read_examples, read_payments, read_profiles, read_table
 
 MONTHLY_REVENUE_MOVEMENTS_SQL = r"""
@@ -83,6 +83,50 @@ SELECT cohort, feature, band, count(*) AS users, sum(pairs)::BIGINT AS pairs, su
 FROM banded GROUP BY ALL
 """
 
+_TERMS_SQL = """SELECT user_id, changed_at, monthly_price,
+    coalesce(nullif(lower(regexp_replace(plan, '^\\s+|\\s+$', '', 'g')), ''), 'unknown') AS plan
+  FROM plan_changes QUALIFY row_number() OVER (PARTITION BY user_id, changed_at ORDER BY change_id DESC) = 1"""
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH labels_ AS ({CHURN_LABELS_SQL}),
+terms AS ({_TERMS_SQL}),
+versions AS (
+  SELECT * FROM user_profiles QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY
+    f_0 DESC NULLS LAST, f_1 DESC NULLS LAST, f_2 DESC NULLS LAST, f_3 DESC NULLS LAST, f_4 DESC NULLS LAST) = 1
+),
+times AS (SELECT DISTINCT user_id, date FROM payments WHERE user_id IS NOT NULL AND date IS NOT NULL),
+steps AS (
+  SELECT *, lag(date) OVER w AS before, min(date) OVER w AS signup, row_number() OVER w - 1 AS earlier
+  FROM times WINDOW w AS (PARTITION BY user_id ORDER BY date)
+),
+known AS (
+  SELECT *, sum(CASE WHEN date - before > INTERVAL 768 HOUR THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY date) AS breaks FROM steps
+)
+SELECT l.user_id, l.payment_date, f_0, f_1, f_2, f_3, f_4, coalesce(t.plan, 'unknown') AS plan, t.monthly_price,
+  date_diff('month', make_timestamp(epoch_us(signup)), make_timestamp(epoch_us(date))) AS months_since_signup,
+  earlier AS earlier_payments, breaks::BIGINT AS earlier_breaks,
+  (epoch_us(date) - epoch_us(before)) / 86400000000.0 AS days_since_previous, is_churn
+FROM labels_ l JOIN known k ON k.user_id = l.user_id AND k.date = l.payment_date
+ASOF LEFT JOIN versions v ON v.user_id = l.user_id AND l.payment_date >= v.updated_at
+ASOF LEFT JOIN terms t ON t.user_id = l.user_id AND l.payment_date >= t.changed_at
+"""
+
+SUBSCRIPTION_SURVIVAL_SQL = f"""
+WITH spells AS ({SUBSCRIPTION_SPELLS_SQL}),
+terms AS ({_TERMS_SQL}),
+x AS (
+  SELECT coalesce(t.plan, 'unknown') AS plan, spell_end <= (SELECT max(date) - INTERVAL 768 HOUR FROM payments) AS done,
+    date_diff('month', make_timestamp(epoch_us(spell_start)), make_timestamp(epoch_us(spell_end))) AS months
+  FROM spells s ASOF LEFT JOIN terms t ON t.user_id = s.user_id AND s.spell_start >= t.changed_at
+),
+k AS (SELECT plan, unnest(range(0, max(months) + 1)) AS months FROM x GROUP BY plan),
+r AS (
+  SELECT k.plan, k.months, count(*) AS at_risk, count(*) FILTER (done AND x.months = k.months) AS ended
+  FROM k JOIN x ON x.plan = k.plan AND x.months >= k.months GROUP BY ALL
+)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY plan ORDER BY months) AS survival FROM r
+"""
+
 _LONG = """SELECT {side} AS side, unnest(['f_0', 'f_1', 'f_2', 'f_3', 'f_4', 'months_since_signup', 'calendar_month',
     'signup_month', 'is_first_month']) AS feature, unnest([f_0, f_1, f_2, f_3, f_4, months_since_signup, calendar_month,
     signup_month, is_first_month]::DOUBLE[]) AS v FROM {table}"""
@@ -117,6 +161,18 @@ def churn_by_plan_and_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.churn_by_plan_and_price(read_payments(spark, base_dir), read_table(spark, base_dir, "plan_changes"))
 
 
+def point_in_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A training table without hindsight: what was known at each payment, and its churn label."""
+    return lifecycle.point_in_time_features(
+        read_payments(spark, base_dir), read_profiles(spark, base_dir), read_table(spark, base_dir, "plan_changes")
+    )
+
+
+def subscription_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long subscriptions last, by the plan they started on."""
+    return lifecycle.subscription_survival(read_payments(spark, base_dir), read_table(spark, base_dir, "plan_changes"))
+
+
 def cohort_churn_by_profile_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return distributions.cohort_churn_by_profile_band(read_payments(spark, base_dir), read_profiles(spark, base_dir))
 

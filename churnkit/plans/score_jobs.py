@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.operators import churn, scores
+from churnkit.operators import churn, scores, upgrades
 from churnkit.sources.tables import read_payments, read_risk_scores
 
 OLD_VERSION = "2023.11.0"
@@ -74,6 +74,36 @@ SELECT count(*) AS pairs, avg(so) AS mean_old, avg(sn) AS mean_new, avg(abs(sn -
 FROM j
 """
 
+MODEL_UPGRADE_TEST_SQL = _SCORED_LABELS_SQL + """,
+pair AS (
+  SELECT o.user_id, o.label, o.score AS so, n.score AS sn FROM scored o JOIN scored n USING (user_id, payment_date)
+  WHERE o.model_version = '2023.11.0' AND n.model_version = '2024.04.1'
+),
+s AS (SELECT unnest(range(-1, 20)) AS without),
+r AS (
+  SELECT without, 'old' AS version, so AS score, label FROM pair, s WHERE user_id % 20 <> without
+  UNION ALL SELECT without, 'new', sn, label FROM pair, s WHERE user_id % 20 <> without
+),
+g AS (SELECT without, version, score, sum(label) AS p, count(*) - sum(label) AS q FROM r GROUP BY ALL),
+c AS (SELECT *, sum(p) OVER w AS tp, sum(q) OVER w AS fp FROM g WINDOW w AS (PARTITION BY without, version ORDER BY score DESC)),
+m AS (
+  SELECT without, version, coalesce(sum(p * tp / (tp + fp)) / nullif(sum(p), 0), 0) AS average_precision,
+    sum(q * (tp - p / 2.0)) / nullif(sum(p) * sum(q), 0) AS roc_auc FROM c GROUP BY ALL
+),
+both_ AS (
+  SELECT s.without, k.metric,
+    CASE WHEN metric = 'roc_auc' THEN o.roc_auc ELSE coalesce(o.average_precision, 0) END AS old,
+    CASE WHEN metric = 'roc_auc' THEN n.roc_auc ELSE coalesce(n.average_precision, 0) END AS new
+  FROM s CROSS JOIN (SELECT unnest(['average_precision', 'roc_auc']) AS metric) k
+  LEFT JOIN m o ON o.without = s.without AND o.version = 'old' LEFT JOIN m n ON n.without = s.without AND n.version = 'new'
+)
+SELECT metric, (SELECT count(*) FROM pair) AS rows, (SELECT coalesce(sum(label), 0)::BIGINT FROM pair) AS positives,
+  round(any_value(old) FILTER (without = -1), 6) AS old, round(any_value(new) FILTER (without = -1), 6) AS new,
+  round(any_value(new - old) FILTER (without = -1), 6) AS difference,
+  round(CASE WHEN count(new - old) FILTER (without >= 0) = 20 THEN sqrt(19 * var_pop(new - old) FILTER (without >= 0)) END, 6) AS std_error
+FROM both_ GROUP BY metric
+"""
+
 TOP_RISK_USERS_SQL = """
 WITH latest AS (""" + LATEST_MODEL_SCORES_SQL + """),
 v AS (SELECT * FROM latest WHERE model_version = '2024.04.1'),
@@ -114,5 +144,11 @@ def compare_model_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.compare_versions(read_risk_scores(spark, base_dir), OLD_VERSION, NEW_VERSION)
 
 
+def model_upgrade_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the newer version ranks churners better than the older one, with the error of the difference."""
+    labels = churn.labelled_times(read_payments(spark, base_dir))
+    return upgrades.model_upgrade_test(read_risk_scores(spark, base_dir), labels, OLD_VERSION, NEW_VERSION)
+
+
 def top_risk_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.top_risk_users(read_risk_scores(spark, base_dir), NEW_VERSION)

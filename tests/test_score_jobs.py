@@ -5,10 +5,12 @@ import math
 
 import pytest
 
+from churnkit.operators import churn, upgrades
 from churnkit.operators.metrics import ranking_metrics
 from churnkit.operators.scores import approx_roc_auc
 from churnkit.plans import payment_jobs as pj
 from churnkit.plans import score_jobs as sj
+from churnkit.sources.tables import read_payments, read_risk_scores
 from tests.oracle import assert_same, duck_rows, data_dir
 
 CASES = [
@@ -16,6 +18,7 @@ CASES = [
     ("evaluate_stored_scores", sj.EVALUATE_STORED_SCORES_SQL),
     ("score_calibration", sj.SCORE_CALIBRATION_SQL),
     ("compare_model_versions", sj.COMPARE_MODEL_VERSIONS_SQL),
+    ("model_upgrade_test", sj.MODEL_UPGRADE_TEST_SQL),
     ("top_risk_users", sj.TOP_RISK_USERS_SQL),
 ]
 
@@ -104,3 +107,17 @@ def test_active_users_close_to_exact(spark, scale):
     for month, count in exact:
         bound = 1 if count < 50 else math.floor(0.02 * count)
         assert abs(got[month] - count) <= bound, (month, got[month], count)
+
+
+def test_upgrade_turns_its_sign_when_versions_change_places(spark):
+    base = data_dir("sf0.001")
+    labels = churn.labelled_times(read_payments(spark, base)).cache()
+    scores = read_risk_scores(spark, base)
+    there = {r.metric: r for r in upgrades.model_upgrade_test(scores, labels, sj.OLD_VERSION, sj.NEW_VERSION).collect()}
+    back = {r.metric: r for r in upgrades.model_upgrade_test(scores, labels, sj.NEW_VERSION, sj.OLD_VERSION).collect()}
+    for metric, r in there.items():
+        swapped = back[metric]
+        assert (r.old, r.new, r.std_error) == (swapped.new, swapped.old, swapped.std_error)
+        assert r.difference == -swapped.difference
+    nothing = {r.metric: tuple(r)[1:] for r in upgrades.model_upgrade_test(scores.limit(0), labels, "a", "b").collect()}
+    assert nothing == {"average_precision": (0, 0, 0.0, 0.0, 0.0, 0.0), "roc_auc": (0, 0, None, None, None, None)}
