@@ -4,9 +4,9 @@ For each language, trees of byte contexts of length 0 to ``ORDER`` hold how
 often each byte followed each context in the training texts.  A byte seen after
 the longest context gets its share there; any other byte pays the escape
 probability and is looked up after the next shorter context, and at last among
-all bytes alike.  The statistics are frozen after training, so each language's
-probabilities form one table, and the code length of a whole text is the sum of
-one look-up per byte.  The language with the shortest code wins.
+all bytes alike.  The statistics are frozen after training.  Only contexts that
+were seen are stored, each with its final code lengths in all languages, so most
+bytes of a text take one look-up.  The language with the shortest code wins.
 """
 
 from __future__ import annotations
@@ -21,18 +21,60 @@ from pyspark.sql import functions as F
 
 from churnkit.llm.words import Texts, row_sums, text_pieces
 
-ORDER = 2
+ORDER = 4
 UNKNOWN = "und"
 
 #: Letters in lower case; every other ASCII byte counts as a space.
 _FOLD = np.array([b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
 
+class Rows:
+    """The row number of each of many distinct keys, found by hashing."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.bits = max(4, int(4 * len(keys)).bit_length())
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        waiting, place = np.arange(len(keys), dtype=np.int32), self._first_slot(keys)
+        while len(waiting):
+            free = self.slots[place] < 0
+            self.slots[place[free]] = waiting[free]
+            left = self.slots[place] != waiting
+            waiting, place = waiting[left], self._next_slot(place[left])
+
+    def _first_slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _next_slot(self, place: np.ndarray) -> np.ndarray:
+        return (place + 1) & ((1 << self.bits) - 1)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Row numbers, -1 for keys that are not there."""
+        place = self._first_slot(wanted)
+        rows = self.slots[place]
+        other = np.flatnonzero((rows >= 0) & (self.keys[rows] != wanted))
+        while len(other):
+            place[other] = self._next_slot(place[other])
+            rows[other] = self.slots[place[other]]
+            other = other[(rows[other] >= 0) & (self.keys[rows[other]] != wanted[other])]
+        return rows
+
+
+@dataclass
+class Contexts:
+    """All contexts of one length, with code lengths per language."""
+
+    grams: Rows  # a context and the byte after it, as one number
+    bits: np.ndarray
+    contexts: Rows
+    escapes: np.ndarray  # what a byte costs that never followed the context, besides its cost after a shorter one
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
-    symbols: np.ndarray  # byte -> symbol; the last symbol stands for bytes never seen in training
-    bits: np.ndarray  # (context and byte as one number) x language -> code length
+    levels: list[Contexts]  # the longest contexts first
+    single: np.ndarray  # byte x language -> code length without a context
 
 
 def _folded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -45,12 +87,12 @@ def _folded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
-def _grams(symbols: np.ndarray, base: int) -> np.ndarray:
-    """Each symbol with the ``ORDER`` before it as one number; before the first lies symbol 0, the space."""
-    padded = np.concatenate([np.zeros(ORDER, np.int64), symbols.astype(np.int64)])
-    total = np.zeros(len(symbols), np.int64)
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Each byte with the ``ORDER`` before it as one number; a space is 0, and spaces lie before the first."""
+    padded = np.concatenate([np.zeros(ORDER, np.int64), (data ^ 32).astype(np.int64)])
+    total = np.zeros(len(data), np.int64)
     for k in range(ORDER + 1):
-        total = total * base + padded[k : k + len(symbols)]
+        total = total << 8 | padded[k : k + len(data)]
     return total
 
 
@@ -60,26 +102,60 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.filter(pa.compute.equal(batch.column("lang"), language))
             for texts in text_pieces(rows.column("text")):
                 data, _ = _folded(texts)
-                # Space is 0 here, so that the padding before a text reads as spaces.
-                grams, counts = np.unique(_grams(data ^ 32, 256), return_counts=True)
+                grams, counts = np.unique(_grams(data), return_counts=True)
                 yield pa.record_batch([pa.array([language.as_py()] * len(grams)), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 
 
-def _probabilities(counts: np.ndarray) -> np.ndarray:
-    """From counts of (context..., byte), the probability of each byte after each full context."""
-    size = counts.shape[-1]
-    lower = np.full(size, 1.0 / size)
-    for order in range(ORDER + 1):
-        seen = counts.sum(axis=tuple(range(ORDER - order))) if order < ORDER else counts
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        lower = np.broadcast_to(lower, seen.shape)
-        unseen = np.where(seen > 0, 0.0, lower).sum(-1, keepdims=True)
-        # Where every byte has been seen nothing can escape, and where none has been all of it does.
-        escape = np.where(unseen > 0, kinds / np.maximum(total + kinds, 1), 0.0)
-        escape = np.where(total == 0, 1.0, escape)
-        shared = seen / np.maximum(total, 1) * (1 - escape)
-        lower = np.where(seen > 0, shared, escape * lower / np.maximum(unseen, 1e-300))
-    return lower
+def _shares(counts: np.ndarray, lower: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of bytes after their contexts, and the factor for bytes not listed after a context.
+
+    ``counts`` and ``lower``, the probabilities after the next shorter context,
+    have a row per context and byte, and ``context`` numbers the contexts.
+    """
+    total, kinds, known = (np.zeros((context.max() + 1, counts.shape[1])) for _ in range(3))
+    np.add.at(total, context, counts)
+    np.add.at(kinds, context, counts > 0)
+    np.add.at(known, context, np.where(counts > 0, lower, 0.0))
+    # Where every byte has been seen nothing can escape, and where none has been all of it does.
+    escape = np.where(total > 0, np.where(kinds < 256, kinds / np.maximum(total + kinds, 1), 0.0), 1.0)
+    factor = escape / np.maximum(1 - known, 1e-12)
+    seen = counts / np.maximum(total, 1)[context] * (1 - escape)[context]
+    return np.where(counts > 0, seen, factor[context] * lower), factor
+
+
+def build_model(languages: list[str], language: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> LanguageModel:
+    """A model from how often each gram, a byte after ``ORDER`` others, occurs in each language (by number)."""
+    tables = np.zeros((256, len(languages)))
+    np.add.at(tables, (grams & 255, language), counts)
+    shares, _ = _shares(tables, np.full(tables.shape, 1 / 256), np.zeros(256, int))
+    single, levels, shorter = -np.log2(shares), [], np.arange(256)
+    for order in range(1, ORDER + 1):
+        keys, row = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        tables = np.zeros((len(keys), len(languages)))
+        np.add.at(tables, (row, language), counts)
+        contexts, context = np.unique(keys >> 8, return_inverse=True)
+        lower = shares[np.searchsorted(shorter, keys & ((1 << 8 * order) - 1))]
+        shares, factor = _shares(tables, lower, context)
+        escapes = -np.log2(np.maximum(factor, 1e-300))
+        levels.insert(0, Contexts(Rows(keys), -np.log2(shares).astype(np.float32), Rows(contexts), escapes.astype(np.float32)))
+        shorter = keys
+    return LanguageModel(languages, levels, single.astype(np.float32))
+
+
+def code_lengths(model: LanguageModel, grams: np.ndarray) -> np.ndarray:
+    """What each gram's last byte costs in each language, in bits."""
+    lengths = np.zeros((len(grams), len(model.languages)), np.float32)
+    left, rest = np.arange(len(grams)), grams
+    for order, level in zip(range(ORDER, 0, -1), model.levels, strict=True):
+        rest = rest & ((1 << 8 * (order + 1)) - 1)
+        row = level.grams.find(rest)
+        found = row >= 0
+        lengths[left[found]] += level.bits[row[found]]
+        left, rest = left[~found], rest[~found]
+        row = level.contexts.find(rest >> 8)
+        lengths[left[row >= 0]] += level.escapes[row[row >= 0]]
+    lengths[left] += model.single[rest & 255]
+    return lengths
 
 
 def train_languages(docs: DataFrame, max_docs: int = 2000) -> LanguageModel:
@@ -91,7 +167,7 @@ def train_languages(docs: DataFrame, max_docs: int = 2000) -> LanguageModel:
     labelled = docs.where("text is not null and lang is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(256, np.int64), np.zeros((1, 0), np.float32))
+        return LanguageModel([], [], np.zeros((256, 0), np.float32))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     limit = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, int(1_000_000 * max_docs / n) + 1)])
     sample = labelled.where(draw < limit[F.col("lang")])
@@ -99,21 +175,8 @@ def train_languages(docs: DataFrame, max_docs: int = 2000) -> LanguageModel:
     table = counted.toArrow().to_pandas()
 
     languages = sorted(sizes)
-    grams = table["gram"].to_numpy()
-    used = np.unique(grams & 255)
-    used = np.concatenate([[0], used[used != 0]])
-    symbols = np.full(256, len(used), np.int64)
-    symbols[used] = np.arange(len(used))
-    base = len(used) + 1
-    parts = [symbols[(grams >> (8 * k)) & 255] for k in range(ORDER, -1, -1)]
-    bits = np.empty((base ** (ORDER + 1), len(languages)), np.float32)
-    for i, language in enumerate(languages):
-        mine = (table["lang"] == language).to_numpy()
-        counts = np.zeros((base,) * (ORDER + 1))
-        np.add.at(counts, tuple(p[mine] for p in parts), table["n"].to_numpy()[mine])
-        bits[:, i] = -np.log2(_probabilities(counts)).reshape(-1)
-    by_byte = symbols[np.arange(256) ^ 32]
-    return LanguageModel(languages, by_byte, bits)
+    number = table["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int64)
+    return build_model(languages, number, table["gram"].to_numpy(), table["n"].to_numpy())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, whole_rows: bool = False) -> DataFrame:
@@ -136,9 +199,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, whole_rows: bool =
             docs = batch.column("doc")
             for texts in text_pieces(docs.field("text")):
                 data, bounds = _folded(texts)
-                lengths = row_sums(model.bits[_grams(model.symbols[data], int(model.symbols.max()) + 1)].astype(np.float64), bounds)
-                if not model.languages:
-                    lengths = np.zeros((len(lengths), 1))
+                if model.languages:
+                    lengths = row_sums(code_lengths(model, _grams(data)).astype(np.float64), bounds)
+                else:
+                    lengths = np.zeros((len(bounds) - 1, 1))
                 shortest = lengths.min(1)
                 best.append(lengths.argmin(1))
                 score.append(1 / np.exp2(np.minimum(shortest[:, None] - lengths, 0)).sum(1))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from churnkit.llm.language_id import _probabilities, identify_languages, train_languages
+from churnkit.llm.language_id import ORDER, build_model, code_lengths, identify_languages, train_languages
 from tests.llm.samples import ODD, documents
 
 SYLLABLES = {"aa": ["the", "ing", "and", "er", "wh"], "bb": ["ión", "que", "ado", "la", "er"], "cc": ["sch", "ung", "ß", "ein", "er"]}
@@ -35,6 +35,17 @@ def test_without_labels_everything_is_unknown(spark):
 
 
 def test_probabilities_add_up_after_every_context():
-    counts = np.random.default_rng(1).integers(0, 3, (5, 5, 5)).astype(float)
-    counts[1, 2], counts[3] = 0, 0
-    assert np.allclose(_probabilities(counts).sum(-1), 1)
+    rng = np.random.default_rng(1)
+    texts = rng.integers(0, 4, (2, 300)) * np.array([[1], [2]])
+    grams = [[int.from_bytes(bytes(t[i : i + ORDER + 1].tolist()), "big") for i in range(300 - ORDER)] for t in texts]
+    model = build_model(["a", "b"], np.repeat([0, 1], 300 - ORDER), np.concatenate(grams), np.ones(2 * (300 - ORDER), int))
+    for context in {g >> 8 for g in sum(grams, [])} | {0x09090909, 0x09090901, 0x09010201}:
+        lengths = code_lengths(model, (context << 8) + np.arange(256))
+        assert np.allclose(np.exp2(-lengths.astype(float)).sum(0), 1, atol=1e-3)
+
+
+def test_a_byte_after_a_long_context_has_its_share_there():
+    # "abcde" three times and "abcdf" once: 4 counts and 2 kinds, so e gets 3 / 4 of what does not escape.
+    grams = np.array([int.from_bytes(text.encode(), "big") for text in ("abcde", "abcdf")])
+    model = build_model(["a"], np.zeros(2, int), grams, np.array([3, 1]))
+    assert np.allclose(np.exp2(-code_lengths(model, grams)[:, 0]), [3 / 4 * 4 / 6, 1 / 4 * 4 / 6])
