@@ -26,6 +26,8 @@ from churnkit.llm.words import ALPHANUMERIC, Lookup, Words, hash_words, text_pie
 
 PASSAGE = 32
 RANK = 64
+#: Ranges of benchmark words whose sums are added up side by side.
+WORD_RANGES = 16
 #: Items are searched in blocks of this many, which bounds what one pass sends to the executors.
 ITEM_BLOCK = 20_000
 #: The share of a window's weight that the benchmark's words must carry, and then those of the item.
@@ -69,16 +71,23 @@ def read_items(rows: list) -> Items:
     return Items([rows[i][0] for i in kept], terms, [texts[i] for i in kept], [answers[i] for i in kept])
 
 
-def _pack(*arrays: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([a.tobytes()], pa.binary()) for a in arrays], ["passages", "counts", "product"])
+def _pack(part: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([part], pa.int32()), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)]
+    return pa.record_batch(columns, ["part", "passages", "counts", "product"])
 
 
 def fit_latent_space(docs: DataFrame, items: Items) -> np.ndarray:
-    """A vector per benchmark word: its weight times its place in the space of the leading directions."""
+    """A vector per benchmark word: its weight times its place in the space of the leading directions.
+
+    Tasks hand on their sums in ranges of words, and each range is added up in
+    one place, so a single copy of the product reaches the driver.
+    """
     spark, size = docs.sparkSession, len(items.terms)
     rank = min(RANK, size)
     random = np.random.Generator(np.random.PCG64(3)).standard_normal((size, rank)).astype(np.float32)
     shared = spark.sparkContext.broadcast((items, random))
+    edges = np.linspace(0, size, WORD_RANGES + 1).astype(int).tolist()
+    ranges = [slice(*edge) for edge in zip(edges, edges[1:], strict=False)]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, random = shared.value
@@ -107,21 +116,29 @@ def fit_latent_space(docs: DataFrame, items: Items) -> np.ndarray:
                 distinct = number[order][starts]
                 counts[distinct] += np.diff(np.append(starts, len(order)))
                 product[distinct] += np.add.reduceat(projected[place[order]], starts)
-        yield _pack(passages, counts, product)
+        for part, words in enumerate(ranges):
+            yield _pack(part, passages, counts[words], product[words])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(1), np.zeros(size), np.zeros(size * rank)]
+        totals: dict[int, list] = {}
         for batch in batches:
-            for i, column in enumerate(batch.columns):
-                for value in column:
-                    totals[i] += np.frombuffer(value.as_buffer())
-        yield _pack(*totals)
-
-    schema = "passages binary, counts binary, product binary"
-    sums = docs.select("text").mapInArrow(multiply, schema).repartition(16).mapInArrow(add, schema).collect()
-    passages, counts, product = (sum(np.frombuffer(r[i]) for r in sums) for i in range(3))
+            for part, *values in zip(*batch.columns, strict=True):
+                values = [np.frombuffer(v.as_buffer()) for v in values]
+                known = totals.get(part.as_py())
+                totals[part.as_py()] = values if known is None else [a + b for a, b in zip(known, values, strict=True)]
+        for part, values in totals.items():
+            yield _pack(part, *values)
+
+    schema = "part int, passages binary, counts binary, product binary"
+    sums = docs.select("text").mapInArrow(multiply, schema).repartition(WORD_RANGES, "part").mapInArrow(add, schema)
+    passages, counts, product = np.zeros(1), np.zeros(size), np.zeros((size, rank))
+    for row in sums.collect():
+        words = ranges[row["part"]]
+        passages = np.frombuffer(row["passages"])
+        counts[words] = np.frombuffer(row["counts"])
+        product[words] = np.frombuffer(row["product"]).reshape(-1, rank)
     weights = np.log((1 + passages) / (1 + counts)) + 1e-3
-    directions, _, _ = np.linalg.svd(weights[:, None] * product.reshape(size, rank), full_matrices=False)
+    directions, _, _ = np.linalg.svd(weights[:, None] * product, full_matrices=False)
     return (np.column_stack([weights, weights[:, None] * directions])).astype(np.float32)
 
 
