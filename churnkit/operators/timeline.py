@@ -12,11 +12,13 @@ partitions:
   equal numbers of times, at quantiles of their own times, so that a burst of
   payments is cut as finely as a steady flow.  The slice table holds one row
   per heavy user (their number is at most ``distinct times / target_rows``),
-  so the join that attaches it is a broadcast whenever adaptive execution sees
-  it is small, and a skew-split shuffle join otherwise.
-* A bucket table (one row per user and bucket) carries what crosses bucket
-  boundaries: the last time of the previous bucket, the first time of the
-  next, and the running number of payments before the bucket.
+  so it is broadcast, and no heavy user's rows meet in one task for the join.
+* An edge table (one row per heavy user and bucket, broadcast as well) carries
+  what crosses bucket boundaries: the last time of the previous bucket, the
+  first time of the next, and the running number of payments before the bucket.
+
+Rows of the log are therefore shuffled once by *(user, bucket)*, and tables
+with a few rows per user can follow them there; see :meth:`TimeSlices.spread`.
 
 All results are exact for every choice of ``target_rows``; the parameter only
 changes how the work is spread over tasks.
@@ -24,6 +26,7 @@ changes how the work is spread over tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import micros
 
-DEFAULT_TARGET_ROWS = 1 << 20
+DEFAULT_TARGET_ROWS = 1 << 17
 #: Slices that one user can have; their cuts are stored in groups, so that a row is compared with few of them.
 MAX_SLICES = 1000
 CUT_GROUP = 32
@@ -65,17 +68,22 @@ def repeat_rows(df: DataFrame, name: str, run: int = 10_000) -> DataFrame:
 class TimeSlices:
     """Where the timelines of users with more than ``target_rows`` times are cut."""
 
-    heavy: DataFrame  # user_id, _cuts: ascending times in groups of CUT_GROUP
+    heavy: DataFrame | None  # user_id, _cuts: ascending times in groups of CUT_GROUP; None without heavy users
 
     @classmethod
     def plan(cls, times: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> TimeSlices:
+        """Find the cuts at once; they are at most one for every ``target_rows`` times, so they pass through the driver."""
         if target_rows < 1:
             raise ValueError("target_rows must be positive")
-        sizes = times.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > F.lit(target_rows))
+        spark = times.sparkSession
         slices = F.least(F.ceil(F.col("_k") / F.lit(target_rows)), F.lit(MAX_SLICES)).cast("int")
+        counts = times.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > F.lit(target_rows))
+        sizes = counts.select("user_id", slices.alias("_nb")).collect()
+        if not sizes:
+            return cls(None)
         shares = F.array(*[F.lit(i / MAX_SLICES) for i in range(1, MAX_SLICES)])
         quantiles = (
-            times.join(F.broadcast(sizes.select("user_id", slices.alias("_nb"))), "user_id")
+            times.join(F.broadcast(spark.createDataFrame(sizes, "user_id long, _nb int")), "user_id")
             .groupBy("user_id", "_nb")
             .agg(F.percentile_approx("t_us", shares, 10 * MAX_SLICES).alias("_q"))
         )
@@ -83,43 +91,111 @@ class TimeSlices:
         groups = F.transform(
             F.sequence(F.lit(1), F.size("_all"), F.lit(CUT_GROUP)), lambda start: F.slice("_all", start, F.lit(CUT_GROUP))
         )
-        return cls(quantiles.select("user_id", cuts.alias("_all")).select("user_id", groups.alias("_cuts")))
+        heavy = quantiles.select("user_id", cuts.alias("_all")).select("user_id", groups.alias("_cuts")).collect()
+        return cls(spark.createDataFrame(heavy, "user_id long, _cuts array<array<long>>"))
 
     def with_bucket(self, df: DataFrame, time_col: str = "t_us") -> DataFrame:
         """Add ``bucket``: the number of cuts at or before the time, 0 for all other users."""
+        if self.heavy is None:
+            return df.withColumn("bucket", F.lit(0).cast("long"))
         time = F.col(time_col)
         group = F.size(F.filter("_cuts", lambda cuts: cuts[0] <= time))
         inside = F.size(F.filter(F.get("_cuts", F.col("_group") - 1), lambda cut: cut <= time))
         bucket = F.when(F.col("_group") > 0, (F.col("_group") - 1) * CUT_GROUP + inside).otherwise(0).cast("long")
-        grouped = df.join(self.heavy, "user_id", "left").withColumn("_group", F.when(F.col("_cuts").isNotNull(), group))
+        grouped = df.join(F.broadcast(self.heavy), "user_id", "left").withColumn("_group", F.when(F.col("_cuts").isNotNull(), group))
         return grouped.withColumn("bucket", bucket).drop("_cuts", "_group")
 
-
-def _bucket_table(df: DataFrame) -> DataFrame:
-    """Per (user, bucket): neighbours across bucket edges and running offsets."""
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Each row of a table with few rows per user once for every bucket of its user, in the column ``bucket``."""
+        if self.heavy is None:
+            return df.withColumn("bucket", F.lit(0).cast("long"))
+        last = F.coalesce(F.size(F.flatten("_cuts")), F.lit(0)).cast("long")
+        cut = df.join(F.broadcast(self.heavy), "user_id", "left")
+        return cut.withColumn("bucket", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("_cuts")
+
+    def join_edges(self, df: DataFrame, rows: DataFrame, edges: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+        """Add to ``df`` what ``edges`` finds in the ``rows`` of heavy users: a few rows per slice.  Others get NULL."""
+        if self.heavy is None:
+            empty = edges(rows.limit(0))
+            return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema if f.name not in keys])
+        found = edges(rows.join(F.broadcast(self.heavy.select("user_id")), "user_id", "left_semi"))
+        return df.join(F.broadcast(found), keys, "left")
+
+
+def _edges(rows: DataFrame) -> DataFrame:
+    """Per (user, bucket): neighbours across bucket edges, running offsets and totals of the user."""
     by_user = Window.partitionBy("user_id").orderBy("bucket")
     before = by_user.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("user_id")
     return (
-        df.groupBy("user_id", "bucket")
-        .agg(
-            F.min(F.when(F.col("_real"), F.col("t_us"))).alias("_bmin"),
-            F.max(F.when(F.col("_real"), F.col("t_us"))).alias("_bmax"),
-            F.sum("n").alias("_btotal"),
-        )
+        rows.groupBy("user_id", "bucket")
+        .agg(F.min("_rt").alias("_bmin"), F.max("_rt").alias("_bmax"), F.sum("n").alias("_btotal"))
         .select(
             "user_id",
             "bucket",
             F.expr("lag(_bmax) ignore nulls").over(by_user).alias("_prev_edge"),
             F.expr("lead(_bmin) ignore nulls").over(by_user).alias("_next_edge"),
             F.coalesce(F.sum("_btotal").over(before), F.lit(0)).alias("_offset"),
-            F.min("_bmin").over(whole).alias("first_us"),
-            F.max("_bmax").over(whole).alias("last_us"),
-            F.sum("_btotal").over(whole).alias("total_n"),
+            F.min("_bmin").over(whole).alias("_first"),
+            F.max("_bmax").over(whole).alias("_last"),
+            F.sum("_btotal").over(whole).alias("_total"),
         )
     )
 
 
+def _with_probes(times: DataFrame, offsets_us: list[int]) -> DataFrame:
+    """The times, numbered -1 in ``_probe``, and for offset ``i`` a row without payments at each time plus that offset."""
+    t, none = F.col("t_us"), F.lit(None).cast("long")
+
+    def row(at, n, real_time, probe):
+        return F.struct(at.alias("t_us"), n.alias("n"), real_time.alias("_rt"), F.lit(probe).alias("_probe"), t.alias("_origin"))
+
+    probes = [row(t + F.lit(d), F.lit(0).cast("long"), none, i) for i, d in enumerate(offsets_us)]
+    return times.select("user_id", F.inline(F.array(row(t, F.col("n"), t, -1), *probes)))
+
+
+def sliced_timeline(times: DataFrame, slices: TimeSlices, probe_offsets_us: list[int] | None = None) -> DataFrame:
+    """:func:`timeline` for given slices; without offsets, rows keep their ``bucket`` and are dealt by it."""
+    offsets = list(probe_offsets_us or [])
+    rows = _with_probes(times, offsets) if offsets else times.select("user_id", "t_us", "n", F.col("t_us").alias("_rt"), F.lit(-1).alias("_probe"))
+    rows = slices.with_bucket(rows)
+    # Real rows before probes at the same instant, so a probe at t + d counts
+    # payments at exactly t + d.
+    inside = Window.partitionBy("user_id", "bucket").orderBy("t_us", "_probe")
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    line = rows.select(
+        "*",
+        F.expr("lag(_rt) ignore nulls").over(inside).alias("_prev"),
+        F.expr("lead(_rt) ignore nulls").over(inside).alias("_next"),
+        F.min("_rt").over(whole).alias("_own_first"),
+        F.max("_rt").over(whole).alias("_own_last"),
+        F.sum("n").over(whole).alias("_own_total"),
+        F.sum("n").over(running).alias("_running"),
+    )
+    out = slices.join_edges(line, rows, _edges, ["user_id", "bucket"]).select(
+        "user_id",
+        "bucket",
+        "t_us",
+        "n",
+        F.coalesce("_first", "_own_first").alias("first_us"),
+        F.coalesce("_last", "_own_last").alias("last_us"),
+        F.coalesce("_total", "_own_total").alias("total_n"),
+        F.coalesce("_prev", "_prev_edge").alias("prev_us"),
+        F.coalesce("_next", "_next_edge").alias("next_us"),
+        (F.coalesce("_offset", F.lit(0)) + F.col("_running")).alias("cum_n"),
+        *(["_probe", "_origin"] if offsets else []),
+    )
+    if not offsets:
+        return out
+    real = F.col("_probe") == -1
+    kept = ["n", "first_us", "last_us", "total_n", "prev_us", "next_us", "cum_n"]
+    return out.groupBy("user_id", F.col("_origin").alias("t_us")).agg(
+        *[F.max(F.when(real, F.col(c))).alias(c) for c in kept],
+        *[F.max(F.when(F.col("_probe") == i, F.col("cum_n"))).alias(f"cum_n_{i}") for i in range(len(offsets))],
+    )
+
+
 def timeline(
     times: DataFrame,
     target_rows: int = DEFAULT_TARGET_ROWS,
@@ -137,48 +213,7 @@ def timeline(
       the user at or before ``t_us + d`` (so ``cum_n_0 - cum_n`` counts the
       payments in ``(t, t + d]``).
     """
-    slices = TimeSlices.plan(times, target_rows)
-    real = times.select("user_id", "t_us", "n", F.lit(True).alias("_real"), F.lit(-1).alias("_probe"), F.col("t_us").alias("_origin"))
-    rows = real
-    for i, d in enumerate(probe_offsets_us or []):
-        rows = rows.unionByName(
-            times.select(
-                "user_id",
-                (F.col("t_us") + F.lit(d)).alias("t_us"),
-                F.lit(0).cast("long").alias("n"),
-                F.lit(False).alias("_real"),
-                F.lit(i).alias("_probe"),
-                F.col("t_us").alias("_origin"),
-            )
-        )
-    rows = slices.with_bucket(rows)
-    table = _bucket_table(rows)
-    joined = rows.join(table, ["user_id", "bucket"])
-    # Real rows before probes at the same instant, so a probe at t + d counts
-    # payments at exactly t + d.
-    inside = Window.partitionBy("user_id", "bucket").orderBy("t_us", "_probe")
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn("_rt", F.when(F.col("_real"), F.col("t_us"))).select(
-        "user_id",
-        "t_us",
-        "n",
-        "_real",
-        "_probe",
-        "_origin",
-        "first_us",
-        "last_us",
-        "total_n",
-        F.coalesce(F.expr("lag(_rt) ignore nulls").over(inside), F.col("_prev_edge")).alias("prev_us"),
-        F.coalesce(F.expr("lead(_rt) ignore nulls").over(inside), F.col("_next_edge")).alias("next_us"),
-        (F.col("_offset") + F.sum("n").over(running)).alias("cum_n"),
-    )
-    base = out.where(F.col("_real")).drop("_real", "_probe", "_origin")
-    for i, _ in enumerate(probe_offsets_us or []):
-        probe = out.where(F.col("_probe") == F.lit(i)).select(
-            "user_id", F.col("_origin").alias("t_us"), F.col("cum_n").alias(f"cum_n_{i}")
-        )
-        base = base.join(probe, ["user_id", "t_us"])
-    return base
+    return sliced_timeline(times, TimeSlices.plan(times, target_rows), probe_offsets_us).drop("bucket")
 
 
 def is_churn_expr(horizon_us: int, t: str = "t_us", nxt: str = "next_us") -> Column:

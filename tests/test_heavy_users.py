@@ -43,3 +43,20 @@ def test_a_burst_is_cut_by_counts(spark):
     assert ordered == sorted(ordered)
     whole, sliced = (timeline(times, rows, [10**6]) for rows in (10**6, 100))
     assert whole.exceptAll(sliced).count() == 0 and whole.count() == sliced.count() == len(rows)
+
+
+def test_rows_of_heavy_users_are_not_shuffled_by_user(spark):
+    # Made-up payments of one heavy user, with joins of small tables by broadcast only where the job asks for them.
+    times = spark.createDataFrame([(1, k, 1) for k in range(100)] + [(2, 5, 1)], "user_id long, t_us long, n long")
+    profiles = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "user_id long, name string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        slices = TimeSlices.plan(times, 10)
+        cut = slices.with_bucket(times)
+        assert "SortMergeJoin" not in cut._jdf.queryExecution().executedPlan().toString()
+        copies = slices.spread(profiles)
+        assert copies.where("user_id = 2").count() == 1
+        assert copies.where("user_id = 1").count() == 2 * cut.where("user_id = 1").select("bucket").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
