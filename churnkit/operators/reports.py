@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import DAY_US, days_us, from_micros, micros, month_diff, utc_date, utc_month, utc_year_month
 from churnkit.operators.churn import DEFAULT_HORIZON_DAYS, cutoff_us, labelled_times
-from churnkit.operators.timeline import DEFAULT_TARGET_ROWS, payment_times, timeline
+from churnkit.operators.timeline import DEFAULT_TARGET_ROWS, TimeSlices, payment_times, timeline
 
 HORIZONS = [7, 14, 28, 30, 31, 32, 35, 45, 60, 90]
 
@@ -57,11 +57,6 @@ def churn_trend_by_month(
     )
 
 
-def _month_index(us_col: str):
-    d = utc_date(us_col)
-    return (F.year(d) * 12 + F.month(d) - 1).cast("long")
-
-
 def _month_label(idx):
     return F.format_string("%04d-%02d", (idx / 12).cast("long"), (idx % 12 + 1).cast("long"))
 
@@ -225,22 +220,54 @@ def approx_active_users_by_month(payments: DataFrame, rsd: float = 0.005) -> Dat
     )
 
 
+def first_followup_load(pairs: DataFrame, horizon_us: int, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """``(user_id, t_us, _load, _followup)``: the least ``_load`` of the user's times in ``(t, t + horizon]``, if any.
+
+    ``pairs`` holds distinct ``(user_id, t_us)`` with a number ``_load``.  Time
+    is cut into blocks of one horizon, so that range is the rest of the time's
+    own block and the next block up to ``t + horizon``.  Running minima, one
+    backwards and one forwards, give both, so the work grows with the number
+    of rows, however many payments a horizon holds.  Blocks of heavy users are
+    cut further, and a small table carries the minima over these cuts.
+    """
+    slices = TimeSlices.plan(pairs, target_rows)
+    t, block = F.col("t_us"), F.floor(F.col("t_us") / F.lit(horizon_us)).cast("long")
+    own = F.struct(t.alias("t_us"), block.alias("_block"), F.col("_load"), F.lit(0).alias("_end"), t.alias("_origin"))
+    end = F.struct((t + horizon_us).alias("t_us"), (block + 1).alias("_block"), F.lit(None).cast("long").alias("_load"), F.lit(1).alias("_end"), t.alias("_origin"))
+    rows = slices.with_bucket(pairs.select("user_id", F.inline(F.array(own, end))))
+
+    keys = ["user_id", "_block", "bucket"]
+    cuts = Window.partitionBy("user_id", "_block")
+    earlier, later = (cuts.orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in (F.asc("bucket"), F.desc("bucket")))
+
+    def edges(heavy: DataFrame) -> DataFrame:
+        least = heavy.groupBy(*keys).agg(F.min("_load").alias("_least"))
+        return least.select(*keys, F.min("_least").over(earlier).alias("_earlier"), F.min("_least").over(later).alias("_later"))
+
+    inside = Window.partitionBy(*keys)
+    up_to = inside.orderBy("t_us", "_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = inside.orderBy(F.desc("t_us"), F.desc("_end")).rowsBetween(Window.unboundedPreceding, -1)
+    minima = rows.select("*", F.min("_load").over(up_to).alias("_up_to"), F.min("_load").over(after).alias("_after"))
+    found = F.when(F.col("_end") == 1, F.least("_up_to", "_earlier")).otherwise(F.least("_after", "_later"))
+    return (
+        slices.join_edges(minima, rows, edges, keys)
+        .groupBy("user_id", F.col("_origin").alias("t_us"))
+        .agg(F.min("_load").alias("_load"), F.min(found).alias("_followup"))
+    )
+
+
 def late_label_revisions(
-    payments: DataFrame, horizon_days: float = DEFAULT_HORIZON_DAYS
+    payments: DataFrame, horizon_days: float = DEFAULT_HORIZON_DAYS, target_rows: int = DEFAULT_TARGET_ROWS
 ) -> DataFrame:
     """How often labels computed on monthly snapshots of the log are later revised.
 
     Snapshot ``M`` holds the rows loaded before month ``M + 1``.  For each
     distinct payment time the job finds when it first appears, from which
     snapshot it is observable, and the load month of its earliest follow-up
-    (a range minimum over ``(t, t + h]``).  A pair is then labelled in every
+    (:func:`first_followup_load`).  A pair is then labelled in every
     snapshot from its start month on, and revised in the snapshots before its
     first follow-up arrives; counts per month follow from +1/-1 events summed
     over the (small) month axis.
-
-    The range minimum runs in windows partitioned by user and a time bucket of
-    one horizon, with each row copied into the previous bucket as well, so a
-    heavy payer is split by time.
     """
     h = days_us(horizon_days)
     valid = payments.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
@@ -260,27 +287,20 @@ def late_label_revisions(
     # A snapshot without any dated row labels nothing: treat its cutoff as -inf.
     cut_arr = F.array(*[F.lit(c if c is not None else -(1 << 62)).cast("long") for c in cutoffs])
 
-    pairs = valid.groupBy("user_id", micros("date").alias("t_us")).agg(F.min(micros("loaded_at")).alias("_fl"))
-    bucket = F.floor(F.col("t_us") / F.lit(h)).cast("long")
-    copies = pairs.select("*", bucket.alias("_home"), F.explode(F.array(bucket, bucket - 1)).alias("_wb"))
-    frame = Window.partitionBy("user_id", "_wb").orderBy("t_us").rangeBetween(1, h)
-    with_ffl = copies.select("*", F.min("_fl").over(frame).alias("_ffl")).where(F.col("_wb") == F.col("_home"))
+    pairs = valid.groupBy("user_id", micros("date").alias("t_us")).agg(F.min(_month_index_from_ts("loaded_at")).alias("_load"))
     obs_month = F.lit(m0) + F.size(F.filter(cut_arr, lambda c: c < F.col("t_us")))
-    start = F.greatest(_month_index("_fl"), obs_month)
-    events = with_ffl.select(
-        start.alias("_start"),
-        F.when(F.col("_ffl").isNotNull(), _month_index("_ffl")).alias("_ffl_m"),
-    ).where(F.col("_start") <= F.lit(m1))
-    lab = events.groupBy(F.col("_start").alias("_m")).agg(F.count(F.lit(1)).alias("_dl"))
-    rev_on = events.where(F.col("_ffl_m") > F.col("_start")).groupBy(F.col("_start").alias("_m")).agg(F.count(F.lit(1)).alias("_dr"))
-    rev_off = events.where(F.col("_ffl_m") > F.col("_start")).groupBy(F.col("_ffl_m").alias("_m")).agg((-F.count(F.lit(1))).alias("_dr"))
-    spark = payments.sparkSession
-    axis = spark.range(m0, m1 + 1).select(F.col("id").alias("_m"))
-    deltas = (
-        axis.join(lab, "_m", "left")
-        .join(rev_on.unionByName(rev_off).groupBy("_m").agg(F.sum("_dr").alias("_dr")), "_m", "left")
-        .fillna(0, ["_dl", "_dr"])
+    events = (
+        first_followup_load(pairs, h, target_rows)
+        .groupBy(F.greatest("_load", obs_month).alias("_start"), "_followup")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_start") <= F.lit(m1))
     )
+    revised = F.when(F.col("_followup") > F.col("_start"), F.col("_n")).otherwise(0)
+    begins = F.struct(F.col("_start").alias("_m"), F.col("_n").alias("_dl"), revised.alias("_dr"))
+    ends = F.struct(F.col("_followup").alias("_m"), F.lit(0).cast("long").alias("_dl"), (-revised).alias("_dr"))
+    changes = events.select(F.inline(F.array(begins, ends))).groupBy("_m").agg(F.sum("_dl").alias("_dl"), F.sum("_dr").alias("_dr"))
+    axis = payments.sparkSession.range(m0, m1 + 1).select(F.col("id").alias("_m"))
+    deltas = axis.join(changes, "_m", "left").fillna(0, ["_dl", "_dr"])
     # The month axis is bounded by the log's time span, so one ordered window is cheap.
     w = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
     out = deltas.select(

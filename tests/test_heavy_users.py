@@ -45,6 +45,21 @@ def test_a_burst_is_cut_by_counts(spark):
     assert whole.exceptAll(sliced).count() == 0 and whole.count() == sliced.count() == len(rows)
 
 
+def test_label_revisions_of_cut_users_match_sql(spark):
+    base = data_dir("odd")
+    assert_same(reports.late_label_revisions(read_payments(spark, base), target_rows=3), base, pj.LATE_LABEL_REVISIONS_SQL)
+
+
+def test_first_followup_load_of_a_dense_user(spark):
+    # Made-up payments: most lie within one horizon of each other, and loads come in no order.
+    rows = [(u, 3 * k, (k * 7919) % 101) for u, n in ((1, 400), (2, 5)) for k in range(n)] + [(1, -50, 3), (1, 5000, 1)]
+    pairs = spark.createDataFrame(rows, "user_id long, t_us long, _load long")
+    expected = {(u, t): min((m for v, s, m in rows if v == u and t < s <= t + 100), default=None) for u, t, _ in rows}
+    for target in (10**6, 7):
+        found = reports.first_followup_load(pairs, 100, target)
+        assert {(r.user_id, r.t_us): r._followup for r in found.collect()} == expected
+
+
 def test_rows_of_heavy_users_are_not_shuffled_by_user(spark):
     # Made-up payments of one heavy user, with joins of small tables by broadcast only where the job asks for them.
     times = spark.createDataFrame([(1, k, 1) for k in range(100)] + [(2, 5, 1)], "user_id long, t_us long, n long")
