@@ -10,11 +10,15 @@ are 24 hours and calendar fields are UTC.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.timefns import days_us, from_micros, micros, month_diff, utc_month
-from churnkit.operators.timeline import DEFAULT_TARGET_ROWS, is_churn_expr, payment_times, repeat_rows, timeline
+from churnkit.operators.timeline import DEFAULT_TARGET_ROWS, TimeSlices, is_churn_expr, payment_times, repeat_rows, sliced_timeline, timeline
 
 DEFAULT_HORIZON_DAYS = 32
 FEATURES = ["f_0", "f_1", "f_2", "f_3", "f_4"]
@@ -97,9 +101,40 @@ def churn_feature_table(
     profile gets NULL attributes.  ``is_first_month`` is 1 on exactly one
     payment row per user, the first copy at the earliest time.
     """
-    lt = labelled_times(payments, horizon_days, target_rows, cutoff)
-    prof = profiles.select("user_id", *FEATURES)
-    with_profile = lt.join(prof, "user_id", "left")
+    if cutoff is None:
+        cutoff = cutoff_us(payments, horizon_days)
+    return features_of_times(payment_times(payments), profiles, cutoff, horizon_days, target_rows)
+
+
+@contextmanager
+def stored_feature_table(payments: DataFrame, profiles: DataFrame, horizon_days: float = DEFAULT_HORIZON_DAYS, **kw) -> Iterator[DataFrame]:
+    """:func:`churn_feature_table` for a job that writes it: the log is read once, and its distinct times are kept until the job is done.
+
+    The table needs the times in several passes, and dates in text are slow to read.
+    """
+    counts = payments.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        times = counts.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select("user_id", micros("date").alias("t_us"), "n")
+        yield features_of_times(times, profiles, cutoff_us(counts, horizon_days), horizon_days, **kw)
+    finally:
+        counts.unpersist()
+
+
+def features_of_times(
+    times: DataFrame,
+    profiles: DataFrame,
+    cutoff: int | None,
+    horizon_days: float = DEFAULT_HORIZON_DAYS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """:func:`churn_feature_table` from distinct payment times ``(user_id, t_us, n)``.
+
+    Profiles are copied to every time slice of their user, so the rows of a
+    heavy user meet them in many tasks and are not shuffled again.
+    """
+    slices = TimeSlices.plan(times, target_rows)
+    lt = _observable(sliced_timeline(times, slices), cutoff).withColumn("is_churn", is_churn_expr(days_us(horizon_days)))
+    with_profile = lt.join(slices.spread(profiles.select("user_id", *FEATURES)), ["user_id", "bucket"], "left")
     rows = repeat_rows(with_profile, "_copy")
     first_row = (F.col("t_us") == F.col("first_us")) & (F.col("_copy") == 1)
     return rows.select(
@@ -122,7 +157,16 @@ def churn_labels(
     cutoff: int | None = None,
 ) -> DataFrame:
     """``(user_id, payment_date, is_churn, status)`` per observable distinct time."""
-    lt = labelled_times(payments, horizon_days, target_rows, cutoff)
+    if cutoff is None:
+        cutoff = cutoff_us(payments, horizon_days)
+    return labels_of_times(payment_times(payments), cutoff, horizon_days, target_rows)
+
+
+def labels_of_times(
+    times: DataFrame, cutoff: int | None, horizon_days: float = DEFAULT_HORIZON_DAYS, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
+    """:func:`churn_labels` from distinct payment times ``(user_id, t_us, n)``."""
+    lt = _observable(timeline(times, target_rows), cutoff).withColumn("is_churn", is_churn_expr(days_us(horizon_days)))
     return lt.select(
         "user_id",
         from_micros("t_us").alias("payment_date"),

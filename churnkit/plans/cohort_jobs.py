@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators import churn, encoding, splitting
+from churnkit.session import checkpointed
 from churnkit.sources.tables import read_examples, read_payments, read_profiles
 
 # Users ranked by signup, ties by id, and their cohort; boundaries in doubles.
@@ -159,11 +160,20 @@ def feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payments_split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Split the feature table built from the log and describe each cohort."""
+    """Split the feature table built from the log and describe each cohort.
+
+    Rows are counted per user first, so the table is built once and no user's
+    rows are brought together to learn their cohort.
+    """
     table = churn.churn_feature_table(read_payments(spark, base_dir), read_profiles(spark, base_dir))
-    split = splitting.time_ordered_split(table)
-    per_rows = split.tag(table).groupBy("split").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"), F.count_if(F.col("is_churn") == 1).cast("long").alias("positives")
+    per_user = checkpointed(
+        table.groupBy("user_id").agg(
+            F.min("payment_date").alias("payment_date"), F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_churn") == 1).alias("positives")
+        )
+    )
+    split = splitting.time_ordered_split(per_user)
+    per_rows = split.tag(per_user).groupBy("split").agg(
+        F.sum("rows").cast("long").alias("rows"), F.sum("positives").cast("long").alias("positives")
     )
     per_users = split.users.groupBy("split").agg(
         F.count(F.lit(1)).cast("long").alias("users"), F.min("signup").alias("first_signup"), F.max("signup").alias("last_signup")
