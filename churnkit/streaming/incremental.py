@@ -32,9 +32,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.functions.timefns import days_us, from_micros, micros
+from churnkit.functions.timefns import days_us, micros
 from churnkit.operators import churn
-from churnkit.operators.timeline import repeat_rows
 from churnkit.session import path_exists
 
 BUCKETS = 64
@@ -92,7 +91,7 @@ class UserTableMaintainer:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         before = self._max_us(spark, batch_id - 1)
-        batch = batch.persist()
+        batch = batch.select("user_id", "date").persist()
         times = (
             batch.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
             .groupBy("user_id", micros("date").alias("t_us"))
@@ -117,27 +116,22 @@ class UserTableMaintainer:
             return
         cutoff = None if after is None else after - self.horizon
         scope = history.where(F.col("bucket").isin(affected))
-        merged = scope.groupBy("user_id", "t_us").agg(F.sum("n").alias("n"))
+        merged = scope.groupBy("user_id", "t_us").agg(F.sum("n").alias("n")).persist()
         rows = self.build(merged, cutoff).withColumn("bucket", user_bucket(buckets=self.buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(self.output)
-
-
-def _payments_from_times(times: DataFrame) -> DataFrame:
-    """Payment rows (user, date) regenerated from stored ``(user, time, count)``."""
-    return repeat_rows(times, "_copy").select("user_id", from_micros("t_us").alias("date"))
+        merged.unpersist()
 
 
 def label_builder(horizon_days: float = churn.DEFAULT_HORIZON_DAYS) -> Callable[[DataFrame, int | None], DataFrame]:
     def build(times: DataFrame, cutoff: int | None) -> DataFrame:
-        return churn.churn_labels(_payments_from_times(times), horizon_days, cutoff=cutoff if cutoff is not None else -(1 << 62))
+        return churn.labels_of_times(times, cutoff, horizon_days)
 
     return build
 
 
 def feature_builder(profiles: DataFrame, horizon_days: float = churn.DEFAULT_HORIZON_DAYS) -> Callable[[DataFrame, int | None], DataFrame]:
     def build(times: DataFrame, cutoff: int | None) -> DataFrame:
-        payments = _payments_from_times(times)
-        return churn.churn_feature_table(payments, profiles, horizon_days, cutoff=cutoff if cutoff is not None else -(1 << 62))
+        return churn.features_of_times(times, profiles, cutoff, horizon_days)
 
     return build
 
