@@ -251,8 +251,9 @@ def publish_feature_table(log: DataFrame, profiles: DataFrame, name: str, path:
     Text without a zone is UTC, and text that is no time fails the job before
     the table changes.  Rows are stored ordered by user, then payment time.
     """
-    payments = log.withColumn("date", parse_instant(F.col("date")))
-    return publish_table(churn.churn_feature_table(payments, profiles), name, path, ["user_id", "payment_date"])
+    payments = log.select("user_id", parse_instant(F.col("date")).alias("date"))
+    with churn.stored_feature_table(payments, profiles) as table:
+        return publish_table(table, name, path, ["user_id", "payment_date"])
 
 
 def build_feature_table(spark: SparkSession, base_dir: str, out_path: str | None = None, **kw) -> DataFrame:

@@ -56,3 +56,17 @@ def test_a_missing_column_is_named(spark, tmp_path):
     replace_table(spark.range(2).toDF("user_id"), path)
     with pytest.raises(MissingColumnsError, match="payment_date"):
         load_feature_table(spark, path)
+
+
+def test_publishing_reads_each_text_date_once(spark, tmp_path):
+    # Made-up log; the accumulator counts how often its dates are read.
+    reads = spark.sparkContext.accumulator(0)
+
+    def date(day):
+        reads.add(1)
+        return f"2024-01-{day:02d} 10:00:00"
+
+    log = spark.range(1, 21).select((F.col("id") % 3).alias("user_id"), F.udf(date)("id").alias("date"))
+    profiles = spark.createDataFrame([], "user_id long, f_0 double, f_1 double, f_2 double, f_3 double, f_4 double")
+    publish_feature_table(log, profiles, f"read_once_{tmp_path.name}", str(tmp_path / "once"))
+    assert reads.value == 20
