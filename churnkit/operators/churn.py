@@ -126,14 +126,20 @@ def features_of_times(
     cutoff: int | None,
     horizon_days: float = DEFAULT_HORIZON_DAYS,
     target_rows: int = DEFAULT_TARGET_ROWS,
+    signups: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`churn_feature_table` from distinct payment times ``(user_id, t_us, n)``.
 
+    ``signups`` gives each user's first time ``first_us`` where ``times`` are only
+    a part of the history.
+
     Profiles are copied to every time slice of their user, so the rows of a
     heavy user meet them in many tasks and are not shuffled again.
     """
     slices = TimeSlices.plan(times, target_rows)
     lt = _observable(sliced_timeline(times, slices), cutoff).withColumn("is_churn", is_churn_expr(days_us(horizon_days)))
+    if signups is not None:
+        lt = lt.drop("first_us").join(slices.spread(signups.select("user_id", "first_us")), ["user_id", "bucket"])
     with_profile = lt.join(slices.spread(profiles.select("user_id", *FEATURES)), ["user_id", "bucket"], "left")
     rows = repeat_rows(with_profile, "_copy")
     first_row = (F.col("t_us") == F.col("first_us")) & (F.col("_copy") == 1)
